@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # IPv4 in dotted-decimal form: four numbers 0-255 without leading zeros.
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -58,13 +59,13 @@ def is_ip_address(col: Column) -> Column:
     return F.coalesce(col.rlike(IP_ADDRESS_PATTERN), F.lit(False))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC composition, Arrow-batched; NULL stays NULL."""
     return values.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_author_name(values: pd.Series) -> pd.Series:
     """NFC, trim surrounding white space, then full Unicode lower-casing."""
     return values.map(
@@ -72,7 +73,7 @@ def normalize_author_name(values: pd.Series) -> pd.Series:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def normalize_category_title(values: pd.Series) -> pd.Series:
     """NFC, trim surrounding white space, spaces to underscores, first character upper-cased."""
 

@@ -59,7 +59,7 @@ def current_last_author(spark: SparkSession, data_dir: str, table_path: str | No
     """
     t = WikiTables(spark, data_dir)
     source = t.path("lastauthor")
-    path = table_path or job_path(spark, "tables", "current_last_author")
+    path = table_path or job_path(spark, "tables", "current_last_author", data_dir)
     write_batch(authors.current_last_author(t.lastauthor), path, batch_key(source))
     return authors.current_last_author(read_log(spark, path))
 
