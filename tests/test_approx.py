@@ -102,3 +102,34 @@ def test_similar_categories_recall_and_precision(spark, folder):
     assert len(wanted & set(got)) >= 0.9 * len(wanted)
     for p, j in got.items():
         assert exact[p] >= 0.2 and abs(j - exact[p]) <= 0.1
+
+
+def test_exact_similarity_join_finds_every_pair(spark):
+    import itertools
+    import random
+
+    from wikilens.operators.similarity import similar_sets_exact
+
+    # Made-up small sets over a skewed universe: "hot" is in most sets.
+    rng = random.Random(11)
+    rows = []
+    sets = {}
+    for s in range(120):
+        k = rng.randint(1, 6)
+        elems = set(rng.sample([f"e{j}" for j in range(15)], k))
+        if rng.random() < 0.7:
+            elems.add("hot")
+        sets[s] = elems
+        rows += [(s, e) for e in elems]
+    df = spark.createDataFrame(rows, "s long, e string")
+    for t in (0.3, 0.5, 0.8):
+        got = {(r.a, r.b): r.jaccard for r in similar_sets_exact(df, "s", "e", t, min_size=2).collect()}
+        want = {}
+        for a, b in itertools.combinations(sorted(sets), 2):
+            x, y = sets[a], sets[b]
+            if len(x) >= 2 and len(y) >= 2:
+                j = len(x & y) / len(x | y)
+                if j >= t:
+                    want[(a, b)] = j
+        assert set(got) == set(want)
+        assert all(abs(got[p] - want[p]) < 1e-12 for p in want)

@@ -11,7 +11,7 @@ probing the larger, so reported similarities are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikilens.operators.sketches import minhash_signatures
@@ -83,3 +83,47 @@ def similar_sets(
     pairs, sizes = distinct_members(members, set_col, elem_col, min_size)
     scored = exact_overlap(candidate_pairs(pairs, bands, rows_per_band), pairs, sizes)
     return scored.where(F.col("jaccard") >= threshold)
+
+
+def _min_overlap(fraction: float, size: F.Column) -> F.Column:
+    # ceil(fraction * size), guarded against floating-point noise just above an integer.
+    return F.ceil(F.lit(fraction) * size - F.lit(1e-9))
+
+
+def similar_sets_exact(
+    members: DataFrame, set_col: str, elem_col: str, threshold: float, min_size: int = 1
+) -> DataFrame:
+    """All pairs of sets ``(a, b)``, ``a < b``, with Jaccard at least ``threshold``, exactly.
+
+    Prefix filtering (Chaudhuri et al. 2006; Bayardo et al. 2007; the
+    probe/index split of PPJoin, Xiao et al. 2008). Elements are ordered
+    rarest first. If ``J(x, y) >= t`` with ``|x| <= |y|``, the overlap is at
+    least ``t/(1+t) * (|x| + |y|)``, hence at least ``2t/(1+t) * |x|`` and at
+    least ``t * |y|``; then the first ``|x| - ceil(2t/(1+t)|x|) + 1`` elements
+    of ``x`` (its probe prefix) meet the first ``|y| - ceil(t|y|) + 1``
+    elements of ``y`` (its index prefix). Only such pairs are scored, so no
+    similar pair is missed. A very common element sits at the end of every
+    order and is almost never in a probe prefix, so it does not pair up the
+    many sets holding it. Suited to small sets such as an article's categories.
+    """
+    pairs, sizes = distinct_members(members, set_col, elem_col, min_size)
+    frequency = pairs.groupBy("elem").agg(F.count(F.lit(1)).alias("freq"))
+    w = Window.partitionBy("set").orderBy(F.col("freq"), F.col("elem"))
+    ranked = pairs.join(frequency, "elem").withColumn("pos", F.row_number().over(w)).join(sizes, "set")
+    t = threshold
+    probe = ranked.where(F.col("pos") <= F.col("size") - _min_overlap(2 * t / (1 + t), F.col("size")) + 1)
+    index = ranked.where(F.col("pos") <= F.col("size") - _min_overlap(t, F.col("size")) + 1)
+    p = probe.select(F.col("set").alias("a"), F.col("size").alias("size_a"), "elem")
+    i = index.select(F.col("set").alias("b"), F.col("size").alias("size_b"), "elem")
+    smaller_first = (F.col("size_a") < F.col("size_b")) | (
+        (F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b"))
+    )
+    # Size filter: J >= t needs |y| <= |x| / t.
+    candidates = (
+        p.join(i, "elem")
+        .where(smaller_first & (F.col("size_b") * F.lit(t) <= F.col("size_a") + F.lit(1e-9)))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
+    scored = exact_overlap(candidates, pairs, sizes)
+    return scored.where(F.col("jaccard") >= threshold)

@@ -4,8 +4,8 @@
   over author x category edit counts; each author gets the best-scored
   categories they have not edited.
 * ``category_suggestions_for_pages`` - articles with similar category sets
-  (MinHash LSH, checked exactly) vote for each other's categories; an article
-  gets the categories its neighbours hold and it lacks.
+  (an exact prefix-filtering similarity join) vote for each other's
+  categories; an article gets the categories its neighbours hold and it lacks.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikilens.operators.ranking import top_k_per_group, with_global_position
-from wikilens.operators.similarity import similar_sets
+from wikilens.operators.similarity import similar_sets_exact
 from wikilens.plans.links import ARTICLE_NAMESPACE
 
 DEFAULT_RECOMMENDATIONS = 5
@@ -113,7 +113,7 @@ def category_suggestions_for_pages(
         .join(articles, "page_id", "left_semi")
         .distinct()
     )
-    similar = similar_sets(memberships, "page_id", "category", threshold, min_categories)
+    similar = similar_sets_exact(memberships, "page_id", "category", threshold, min_categories)
     edges = similar.select(F.col("a").alias("page_id"), F.col("b").alias("neighbour"), "jaccard").unionByName(
         similar.select(F.col("b").alias("page_id"), F.col("a").alias("neighbour"), "jaccard")
     )
