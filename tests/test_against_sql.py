@@ -62,6 +62,8 @@ CASES = {
     "input_null_audit": (table_jobs.input_null_audit, audits.INPUT_NULL_AUDIT_SQL),
     "edit_line_rejects": (table_jobs.edit_line_rejects, audits.EDIT_LINE_REJECTS_SQL),
     "category_co_membership": (approx_jobs.category_co_membership, members.CATEGORY_CO_MEMBERSHIP_SQL),
+    "daily_category_edits": (table_jobs.daily_category_edits, authors.DAILY_CATEGORY_EDITS_SQL),
+    "category_member_counts": (table_jobs.category_member_counts, members.CATEGORY_MEMBER_COUNTS_SQL),
 }
 
 ORDERED = {"top_leaf_categories_stored", "top_leaf_categories_derived"}
@@ -80,14 +82,6 @@ def test_query_matches_sql(spark, tmp_dir, name, folder):
         assert same_rows(actual, expected)
 
 
-def test_daily_category_edits_plan_matches_sql(spark):
-    from wikilens.sources.tables import WikiTables
-
-    path = data_dir("odd")
-    actual = rows_of(authors.daily_category_edits(WikiTables(spark, path).lastauthor))
-    assert same_rows(actual, duck(path).execute(authors.DAILY_CATEGORY_EDITS_SQL).fetchall())
-
-
 def test_childless_ranking_starts_with_top_five(spark):
     from wikilens.sources.tables import WikiTables
 

@@ -222,3 +222,11 @@ def edit_line_rejects(spark: SparkSession, data_dir: str, quarantine_path: str |
     path = quarantine_path or job_path(spark, "quarantine", "edit_lines", t.path("edit_lines"))
     write_table(rejected_edit_lines(t.edit_lines), path)
     return audits.edit_line_rejects(t.edit_lines)
+
+
+def daily_category_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return authors.daily_category_edits(WikiTables(spark, data_dir).lastauthor)
+
+
+def category_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return members.category_member_counts(WikiTables(spark, data_dir).categoryrebuilt)
