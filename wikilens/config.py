@@ -68,4 +68,5 @@ def materialize(df: DataFrame, label: str = "work") -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known; passing it skips inference from file footers.
+    return spark.read.schema(df.schema).parquet(path)

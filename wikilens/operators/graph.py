@@ -11,21 +11,38 @@ Edges are ``(src, dst)`` with ``BIGINT`` node ids and no repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikilens.config import materialize
+from wikilens.config import materialize, scratch_path
 
 
 def _materialize(df: DataFrame) -> DataFrame:
     return materialize(df, "graph")
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+class _LevelStore:
+    """Levels of a walk as partitions ``<level_col>=<n>`` of one parquet folder."""
+
+    def __init__(self, spark: SparkSession, label: str, level_col: str, columns: list[tuple[str, str]]):
+        self.spark = spark
+        self.path = scratch_path(spark, label)
+        self.level_col = level_col
+        self.columns = [c for c, _ in columns]
+        self.row_schema = ", ".join(f"{c} {t}" for c, t in columns)
+        self.schema = f"{self.row_schema}, {level_col} int"
+
+    def add(self, level: int, rows: DataFrame) -> DataFrame:
+        """Write one level and return it read back (without the level column)."""
+        target = posixpath.join(self.path, f"{self.level_col}={level}")
+        rows.select(*self.columns).write.parquet(target)
+        return self.spark.read.schema(self.row_schema).parquet(target)
+
+    def known(self) -> DataFrame:
+        """All levels written so far, with the level column."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
 
 def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataFrame:
@@ -33,28 +50,27 @@ def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataF
 
     Semi-naive breadth-first search: the pairs first found at level d are
     extended by one edge; those not yet known have shortest distance d + 1.
+    Levels are stored as partitions ``distance=d`` of one folder, so the pairs
+    known so far are a single scan however many levels there are.
     ``max_levels`` bounds the number of levels only when given; by default the
     walk runs until the closure is complete.
     """
-    step = edges.select(F.col("src").alias("mid"), F.col("dst").alias("next"))
-    frontier = _materialize(edges.select("src", "dst", F.lit(1).alias("distance")))
-    levels = [frontier]
-    while max_levels is None or len(levels) < max_levels:
+    step = _materialize(edges.select(F.col("src").alias("mid"), F.col("dst").alias("next")))
+    walk = _LevelStore(edges.sparkSession, "closure", "distance", [("src", "bigint"), ("dst", "bigint")])
+    frontier = walk.add(1, edges.select("src", "dst"))
+    level = 1
+    while max_levels is None or level < max_levels:
         extended = (
             frontier.join(step, frontier["dst"] == step["mid"])
             .select("src", F.col("next").alias("dst"))
             .distinct()
         )
-        # Each level is written once; earlier levels are only read back.
-        known = _union([lv.select("src", "dst") for lv in levels])
-        new = _materialize(
-            extended.join(known, ["src", "dst"], "left_anti").withColumn("distance", F.lit(len(levels) + 1))
-        )
+        new = walk.add(level + 1, extended.join(walk.known().select("src", "dst"), ["src", "dst"], "left_anti"))
         if new.isEmpty():
             break
-        levels.append(new)
         frontier = new
-    return _union(levels)
+        level += 1
+    return walk.known()
 
 
 def distance_to_sources(nodes: DataFrame, edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -63,20 +79,18 @@ def distance_to_sources(nodes: DataFrame, edges: DataFrame, sources: DataFrame)
     Multi-source breadth-first search backwards from the sources. Returns
     ``(node, distance)`` for every node of ``nodes``; unreachable nodes get NULL.
     """
-    back = edges.select(F.col("dst").alias("node"), F.col("src").alias("prev"))
-    frontier = _materialize(sources.select("node").distinct().withColumn("distance", F.lit(0)))
-    levels = [frontier]
+    back = _materialize(edges.select(F.col("dst").alias("node"), F.col("src").alias("prev")))
+    walk = _LevelStore(edges.sparkSession, "distance", "distance", [("node", "bigint")])
+    frontier = walk.add(0, sources.select("node").distinct())
+    level = 0
     while True:
         candidates = frontier.join(back, "node").select(F.col("prev").alias("node")).distinct()
-        known = _union([lv.select("node") for lv in levels])
-        new = _materialize(
-            candidates.join(known, "node", "left_anti").withColumn("distance", F.lit(len(levels)))
-        )
+        new = walk.add(level + 1, candidates.join(walk.known().select("node"), "node", "left_anti"))
         if new.isEmpty():
             break
-        levels.append(new)
         frontier = new
-    return nodes.select("node").join(_union(levels), "node", "left")
+        level += 1
+    return nodes.select("node").join(walk.known(), "node", "left")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -30,5 +30,8 @@ def not_in(left: DataFrame, left_key: str, right: DataFrame, right_key: str) ->
     ).scalar()
     distinct_keys = keys.where(F.col("__key").isNotNull()).distinct()
     unmatched = left.join(distinct_keys, left[left_key] == distinct_keys["__key"], "left_anti")
-    keep = (state == F.lit(_EMPTY)) | ((state == F.lit(_NO_NULL)) & F.col(left_key).isNotNull())
+    # One reference to the scalar subquery, so it runs once: pick the rule by state.
+    keep = F.element_at(
+        F.array(F.lit(True), F.lit(False), F.col(left_key).isNotNull()), state + F.lit(1)
+    )
     return unmatched.where(keep)
