@@ -9,9 +9,10 @@ import pytest
 
 from tests.conftest import data_dir, duck, rows_of, same_rows
 from wikilens.jobs import approx as approx_jobs
+from wikilens.jobs import operations as operation_jobs
 from wikilens.jobs import reports as report_jobs
 from wikilens.jobs import tables as table_jobs
-from wikilens.plans import audits, authors, leaves, links, members
+from wikilens.plans import audits, authors, leaves, links, members, operations
 
 CASES = {
     "top_categories_per_author": (report_jobs.top_categories_per_author, authors.TOP_CATEGORIES_PER_AUTHOR_SQL),
@@ -66,7 +67,31 @@ CASES = {
     "category_member_counts": (table_jobs.category_member_counts, members.CATEGORY_MEMBER_COUNTS_SQL),
 }
 
-ORDERED = {"top_leaf_categories_stored", "top_leaf_categories_derived"}
+OPERATIONS = {
+    "scan_table": operations.SCAN_TABLE_SQL,
+    "scan_tsv": operations.SCAN_TSV_SQL,
+    "write_report": authors.TOP_CATEGORIES_PER_AUTHOR_SQL,
+    "project_by_position": operations.PROJECT_BY_POSITION_SQL,
+    "project_named": operations.PROJECT_NAMED_SQL,
+    "filter_childless": operations.FILTER_CHILDLESS_SQL,
+    "filter_subcat_links": operations.FILTER_SUBCAT_LINKS_SQL,
+    "join_links_to_pages": operations.JOIN_LINKS_TO_PAGES_SQL,
+    "anti_join_parents": operations.ANTI_JOIN_PARENTS_SQL,
+    "join_members_to_leaves": operations.JOIN_MEMBERS_TO_LEAVES_SQL,
+    "distinct_subcategories": operations.DISTINCT_SUBCATEGORIES_SQL,
+    "group_values": operations.GROUP_VALUES_SQL,
+    "count_author_category": authors.AUTHOR_CATEGORY_COUNTS_SQL,
+    "count_pages_per_leaf": operations.COUNT_PAGES_PER_LEAF_SQL,
+    "top_k_per_group": operations.TOP_K_PER_GROUP_SQL,
+    "sort_desc": operations.SORT_DESC_SQL,
+    "top_k": operations.TOP_K_SQL,
+    "cast_columns": operations.CAST_COLUMNS_SQL,
+    "format_report_line": operations.FORMAT_REPORT_LINE_SQL,
+    "split_fields": operations.SPLIT_FIELDS_SQL,
+}
+CASES.update({name: (getattr(operation_jobs, name), sql) for name, sql in OPERATIONS.items()})
+
+ORDERED = {"top_leaf_categories_stored", "top_leaf_categories_derived", "sort_desc", "top_k"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
