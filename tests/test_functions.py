@@ -73,3 +73,13 @@ def test_null_audit_rejects_moved_columns(spark):
     bad = spark.createDataFrame([(1, "t", 3, "x", "c")], "page_id long, page_title string, rev_id long, category string, author string")
     with pytest.raises(ValueError, match="lastauthor"):
         audits.input_null_audit({"lastauthor": bad})
+
+
+def test_cluster_settings_scale_partitions():
+    from wikilens.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**2, total_cores=8)
+    big = cluster_settings(100 * 1024**4, total_cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "24"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

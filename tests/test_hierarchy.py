@@ -222,3 +222,23 @@ def test_not_in_is_not_a_broadcast_nested_loop(spark, capsys):
     not_in(l_df, "k", r_df, "k").explain()
     plan = capsys.readouterr().out
     assert "BroadcastNestedLoopJoin" not in plan and "LeftAnti" in plan
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_cycles_on_random_graph(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    # A made-up dense category graph: many overlapping cycles, self-links, chains.
+    n = 40
+    pages = [(i, f"C{i}", 14) for i in range(1, n + 1)]
+    links = []
+    for _ in range(70):
+        a, b = rng.randint(1, n), rng.randint(1, n)
+        links.append((a, f"C{b}", "subcat"))
+    page = spark.createDataFrame(pages, PAGE_DDL)
+    link = spark.createDataFrame(links, LINKS_DDL)
+    nodes, edges = python_graph(pages, links)
+    got = {tuple(r) for r in hierarchy.category_cycles(page, link).collect()}
+    assert got == expected_cycles(nodes, edges)
+    assert len(got) > 5

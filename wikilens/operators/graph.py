@@ -128,16 +128,78 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = updated
 
 
-def mutual_reachability(closure: DataFrame) -> DataFrame:
-    """Strongly connected groups from a closure: for each node on a cycle, its group.
+def _forward_min_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(node, color)``: the smallest node id from which each node can be reached (itself included).
 
-    ``u`` and ``v`` are in one group when each reaches the other. A node that
-    reaches itself lies on a cycle (or has a self-loop). Returns
-    ``(node, group_size, group_id)`` with ``group_id`` the smallest member.
+    Min-label propagation along ``src -> dst`` with shortcutting: the color of a
+    node's color also reaches the node, so a node may jump to it.
     """
-    pairs = closure.select("src", "dst")
-    back = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    mutual = pairs.join(back, ["src", "dst"], "left_semi")
-    return mutual.groupBy(F.col("src").alias("node")).agg(
-        F.count(F.lit(1)).alias("group_size"), F.min("dst").alias("group_id")
-    ).join(pairs.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node")), "node", "left_semi")
+    labels = _materialize(nodes.select("node", F.col("node").alias("color")))
+    while True:
+        offered = labels.join(edges, labels["node"] == edges["src"]).select(F.col("dst").alias("node"), "color")
+        hop = labels.unionByName(offered).groupBy("node").agg(F.min("color").alias("color"))
+        jump = hop.alias("h").join(
+            hop.select(F.col("node").alias("via"), F.col("color").alias("via_color")),
+            F.col("h.color") == F.col("via"),
+            "left",
+        )
+        updated = _materialize(
+            jump.select("node", F.least(F.col("color"), F.coalesce("via_color", F.col("color"))).alias("color"))
+        )
+        moved = updated.join(labels.withColumnRenamed("color", "old"), "node").where(F.col("color") < F.col("old"))
+        if moved.isEmpty():
+            return updated
+        labels = updated
+
+
+def strongly_connected_groups(edges: DataFrame) -> DataFrame:
+    """Strongly connected groups by forward/backward colouring (Orzan 2004).
+
+    Each round colours every remaining node with the smallest id that reaches
+    it; a node whose colour is itself is a root, and the root's group is the
+    nodes of its colour that reach it back, found by a backward walk inside
+    the colour. Found groups are removed, as are edges between colours (no
+    group spans two colours), and the rest repeats. Every step is a join over
+    the remaining edges; nothing pairs nodes up. Returns
+    ``(node, group_id, group_size)`` for every node that has an edge, with
+    ``group_id`` the smallest member.
+    """
+    active = _materialize(edges.select("src", "dst").distinct())
+    found = []
+    while not active.isEmpty():
+        nodes = active.select(F.col("src").alias("node")).unionByName(active.select(F.col("dst").alias("node"))).distinct()
+        colors = _forward_min_labels(nodes, active)
+        src_c = colors.select(F.col("node").alias("src"), F.col("color").alias("src_color"))
+        dst_c = colors.select(F.col("node").alias("dst"), F.col("color").alias("dst_color"))
+        inside = _materialize(
+            active.join(src_c, "src").join(dst_c, "dst").where(F.col("src_color") == F.col("dst_color"))
+            .select("src", "dst", F.col("src_color").alias("color"))
+        )
+        # Backward walk from each root along edges of its own colour.
+        back = inside.select(F.col("dst").alias("node"), F.col("src").alias("prev"), "color")
+        walk = _LevelStore(edges.sparkSession, "scc", "step", [("node", "bigint"), ("color", "bigint")])
+        frontier = walk.add(0, colors.where(F.col("node") == F.col("color")))
+        step = 0
+        while True:
+            reached = frontier.join(back, ["node", "color"]).select(F.col("prev").alias("node"), "color").distinct()
+            new = walk.add(step + 1, reached.join(walk.known().select("node"), "node", "left_anti"))
+            if new.isEmpty():
+                break
+            frontier = new
+            step += 1
+        groups = _materialize(walk.known().select("node", F.col("color").alias("group_id")))
+        found.append(groups)
+        done = groups.select("node")
+        active = _materialize(
+            inside.join(done.withColumnRenamed("node", "src"), "src", "left_anti")
+            .join(done.withColumnRenamed("node", "dst"), "dst", "left_anti")
+            .select("src", "dst")
+        )
+    if not found:
+        schema = "node bigint, group_id bigint, group_size bigint"
+        return edges.sparkSession.createDataFrame([], schema)
+    members = found[0]
+    for more in found[1:]:
+        members = members.unionByName(more)
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return members.join(sizes, "group_id").select("node", "group_id", "group_size")

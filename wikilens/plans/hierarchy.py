@@ -15,7 +15,7 @@ from wikilens.config import materialize
 from wikilens.operators.graph import (
     connected_components,
     distance_to_sources,
-    mutual_reachability,
+    strongly_connected_groups,
     transitive_closure,
 )
 from wikilens.plans.leaves import filter_subcat_links
@@ -90,13 +90,17 @@ def category_subtree_page_counts(page: DataFrame, links: DataFrame, members: Dat
 def category_cycles(page: DataFrame, links: DataFrame) -> DataFrame:
     """Categories on a cycle of parent links, with their strongly connected group.
 
-    Only nodes with both an incoming and an outgoing edge can lie on a cycle,
-    so those are peeled off repeatedly before the closure is built.
+    Nodes that lose all in- or out-edges are peeled off repeatedly first (they
+    cannot lie on a cycle); groups are then found by forward/backward
+    colouring. A node is reported when its group has two or more members or
+    it links to itself.
     """
     nodes, edges = category_graph(page, links)
     core = _cycle_core(edges)
-    groups = mutual_reachability(transitive_closure(core))
-    return nodes.join(groups, "node").select(
+    groups = strongly_connected_groups(core)
+    self_loops = core.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct()
+    on_cycle = groups.where(F.col("group_size") >= 2).unionByName(groups.join(self_loops, "node", "left_semi"))
+    return nodes.join(on_cycle.distinct(), "node").select(
         F.col("node").alias("page_id"),
         F.col("title").alias("page_title"),
         F.col("group_size").alias("cycle_size"),
