@@ -62,6 +62,8 @@ CASES = {
     "page_category_counts": (table_jobs.page_category_counts, members.PAGE_CATEGORY_COUNTS_SQL),
     "input_null_audit": (table_jobs.input_null_audit, audits.INPUT_NULL_AUDIT_SQL),
     "edit_line_rejects": (table_jobs.edit_line_rejects, audits.EDIT_LINE_REJECTS_SQL),
+    "category_title_variants": (table_jobs.category_title_variants, audits.CATEGORY_TITLE_VARIANTS_SQL),
+    "author_name_variants": (table_jobs.author_name_variants, authors.AUTHOR_NAME_VARIANTS_SQL),
     "category_co_membership": (approx_jobs.category_co_membership, members.CATEGORY_CO_MEMBERSHIP_SQL),
     "daily_category_edits": (table_jobs.daily_category_edits, authors.DAILY_CATEGORY_EDITS_SQL),
     "category_member_counts": (table_jobs.category_member_counts, members.CATEGORY_MEMBER_COUNTS_SQL),

@@ -93,3 +93,13 @@ INPUT_NULL_AUDIT_SQL = "\nUNION ALL\n".join(
     for table, cols in AUDITED_COLUMNS.items()
     for col in cols
 )
+
+CATEGORY_TITLE_VARIANTS_SQL = """
+WITH s AS (SELECT cat_title AS t FROM category UNION SELECT cl_to FROM categorylinks
+           UNION SELECT category FROM categoryrebuilt),
+     n AS (SELECT t, replace(trim(nfc_normalize(t),
+                  chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160)), ' ', '_') AS u
+           FROM s WHERE t IS NOT NULL)
+SELECT upper(left(u, 1)) || substr(u, 2) AS normalized, LIST(t ORDER BY t) AS variants
+FROM n GROUP BY 1 HAVING COUNT(*) >= 2
+"""

@@ -307,3 +307,13 @@ def daily_category_edits(lastauthor: DataFrame) -> DataFrame:
     )
 
 ANONYMOUS_EDIT_SHARE_SQL = ANONYMOUS_EDIT_SHARE_SQL_TEMPLATE.format(pattern=IP_ADDRESS_PATTERN)
+
+# White space trimmed around names: space, tab, line feed, vertical tab, form feed,
+# carriage return, next line and no-break space.
+_WHITE_SPACE_SQL = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(133) || chr(160)"
+
+AUTHOR_NAME_VARIANTS_SQL = f"""
+WITH s AS (SELECT DISTINCT author FROM lastauthor WHERE author IS NOT NULL)
+SELECT lower(trim(nfc_normalize(author), {_WHITE_SPACE_SQL})) AS normalized, LIST(author ORDER BY author) AS variants
+FROM s GROUP BY 1 HAVING COUNT(*) >= 2
+"""
