@@ -81,3 +81,13 @@ def test_awkward_values_round_trip(spark, tmp_dir):
     write_report(df, path, ("Category", "NumOfPages"))
     back = sorted(tuple(r) for r in read_report(spark, path, SCHEMA).collect())
     assert back == sorted((v, i) for i, v in enumerate(values))
+
+
+def test_text_files_keep_carriage_returns(spark, tmp_dir):
+    # Made-up raw export: CRLF endings, a blank line, a short line and a tab inside a title.
+    path = os.path.join(tmp_dir, "edits.tsv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("1\tP1\tStoria\t1\tanna\r\n\n2\tP2\n3\tP\t3\tArte\t3\tbo\n4\tP4\tStoria\t4\tanna\r\n")
+    out = os.path.join(tmp_dir, "report")
+    got = reports.top_categories_per_author_from_text_files(spark, path, out).collect()
+    assert sorted(tuple(r) for r in got) == [("3", "3", 1), ("anna\r", "Storia", 2)]

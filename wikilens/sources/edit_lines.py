@@ -16,8 +16,12 @@ TAB = "\t"
 
 
 def scan_tsv(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as one ``value`` row per line (no header, no parsing)."""
-    return spark.read.text(path)
+    """Read text files as one ``value`` row per line (no header, no parsing).
+
+    Lines end at ``\n`` only, so a carriage return before it stays part of
+    the last field, as the export wrote it.
+    """
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def _fields(value: Column) -> Column:
