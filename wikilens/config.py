@@ -36,12 +36,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
-def ensure_context_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable by pointing the context at the root."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(posixpath.join(checkpoint_root(spark), "rdd"))
-
-
 def job_path(spark: SparkSession, kind: str, name: str, *inputs: str) -> str:
     """A stable folder for one job's output or state, keyed by its inputs.
 

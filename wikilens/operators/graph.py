@@ -3,7 +3,7 @@
 All walks are level-synchronous joins between a frontier and the edge list,
 repeated until nothing new appears. Each level is written as parquet under
 the session's checkpoint folder and read back, which cuts the lineage (a lost executor
-recomputes one level, not the whole walk) and keeps plans small. The driver
+recomputes one level, not the whole walk) and keeps plans small. The Spark driver
 only sees one boolean or count per level.
 
 Edges are ``(src, dst)`` with ``BIGINT`` node ids and no repeats.
