@@ -106,3 +106,15 @@ def test_member_counts_stream(spark, tmp_dir):
     jobs.start_category_member_counts(spark, landing, schema, table, ckpt, files_per_batch=1).awaitTermination()
     expected = members.category_member_counts(spark.createDataFrame(rows, ddl)).collect()
     assert same_rows(jobs.read_category_member_counts(spark, table).collect(), expected)
+
+
+def test_daily_stream_with_watermark_matches_batch_without_late_rows(spark, tmp_dir):
+    landing, table, ckpt = (os.path.join(tmp_dir, n) for n in ("landing", "table", "checkpoint"))
+    # Made-up rows in time order across two files, none later than the watermark.
+    first = [(1, "P1", "Arte", 1, "anna", ts(1)), (2, "P2", "Arte", 2, "bo", ts(1, 13))]
+    second = [(3, "P3", "Arte", 3, "anna", ts(2)), (4, "P4", "Storia", 4, None, ts(3))]
+    for rows in (first, second):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    run(spark, jobs.start_daily_category_edits, landing, table, ckpt, watermark="30 days")
+    expected = authors.daily_category_edits(spark.createDataFrame(first + second, SCHEMA)).collect()
+    assert same_rows(jobs.read_daily_category_edits(spark, table).collect(), expected)

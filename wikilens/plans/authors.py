@@ -8,7 +8,7 @@ spaces, empty strings and Unicode composition all make different values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikilens.functions.nulls import apply_null_policy
@@ -231,18 +231,15 @@ def merge_last_author(current: DataFrame, incoming: DataFrame) -> DataFrame:
 def stale_lastauthor_rows(lastauthor: DataFrame) -> DataFrame:
     """Rows whose (page_id, category) group holds a higher rev_id, with that rev_id.
 
-    The group maximum comes from an aggregate joined back on the key with
-    null-safe equality (a NULL category is a group of its own).
+    The group maximum is a window over (page_id, category), NULL category a
+    group of its own; the de-duplication that follows keeps the same
+    partitioning, so the query shuffles once.
     """
     rows = lastauthor.select("page_id", "category", "rev_id", "author")
-    latest = rows.groupBy("page_id", "category").agg(F.max("rev_id").alias("current_rev_id"))
-    joined = rows.alias("r").join(
-        latest.alias("l"),
-        (F.col("r.page_id") == F.col("l.page_id")) & F.col("r.category").eqNullSafe(F.col("l.category")),
-    )
+    current = F.max("rev_id").over(Window.partitionBy("page_id", "category"))
     return (
-        joined.where(F.col("r.rev_id") < F.col("l.current_rev_id"))
-        .select("r.page_id", "r.category", "r.rev_id", "r.author", "l.current_rev_id")
+        rows.withColumn("current_rev_id", current)
+        .where(F.col("rev_id") < F.col("current_rev_id"))
         .distinct()
     )
 
