@@ -54,21 +54,25 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("compact_every", [0, 1, 2], ids=["no-snapshots", "snapshot-each", "snapshot-every-2"])
 @pytest.mark.parametrize("start, read, batch", CASES, ids=["counts", "daily", "upsert", "top-k"])
-def test_stream_restart_equals_batch(spark, tmp_dir, start, read, batch):
+def test_stream_restart_equals_batch(spark, tmp_dir, start, read, batch, compact_every):
     landing, table, ckpt = (os.path.join(tmp_dir, n) for n in ("landing", "table", "checkpoint"))
     land(spark, landing, 0)
-    run(spark, start, landing, table, ckpt)
+    run(spark, start, landing, table, ckpt, compact_every=compact_every)
     assert same_rows(read(spark, table).collect(), batch(all_rows(spark, 1)).collect())
     # Stop, let two more files arrive, restart from the same checkpoint.
     land(spark, landing, 1)
     land(spark, landing, 2)
-    run(spark, start, landing, table, ckpt)
+    run(spark, start, landing, table, ckpt, compact_every=compact_every)
     expected = batch(all_rows(spark, 3)).collect()
     assert same_rows(read(spark, table).collect(), expected)
     # A restart with nothing new changes nothing.
-    run(spark, start, landing, table, ckpt)
+    run(spark, start, landing, table, ckpt, compact_every=compact_every)
     assert same_rows(read(spark, table).collect(), expected)
+    if compact_every:
+        assert os.path.isdir(os.path.join(table, jobs.RANKING if start is jobs.start_top_categories_per_author else "",
+                                          "_snapshots"))
 
 
 def test_top_k_stream_publishes_after_each_batch(spark, tmp_dir):
@@ -86,6 +90,20 @@ def test_top_k_stream_publishes_after_each_batch(spark, tmp_dir):
     assert anna == [("Arte", 3), ("Cinema", 1), ("Musica", 2), ("Sport", 1), ("Storia", 1)]
 
 
+def test_replay_after_compaction_starts_from_earlier_state(spark, tmp_dir):
+    from wikilens.sinks.upsert import compact, read_log, write_batch
+
+    table = os.path.join(tmp_dir, "table")
+    ddl = "author string, category string, num_edits long"
+    write_batch(spark.createDataFrame([("a", "x", 1)], ddl), table, 0)
+    write_batch(spark.createDataFrame([("a", "x", 2)], ddl), table, 1)
+    compact(jobs.read_author_category_counts(spark, table), table, 1)
+    # Batch 1 replayed: its starting state is batch 0 only, not the snapshot taken at 1.
+    before = {tuple(r) for r in read_log(spark, table, before=1).drop("batch_id").collect()}
+    assert before == {("a", "x", 1)}
+    assert [tuple(r) for r in jobs.read_author_category_counts(spark, table).collect()] == [("a", "x", 2)]
+
+
 def test_replayed_batch_is_not_counted_twice(spark, tmp_dir):
     from wikilens.sinks.upsert import write_batch
 

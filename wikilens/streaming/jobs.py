@@ -5,7 +5,6 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,10 +13,13 @@ from pyspark.sql.types import StructType
 from wikilens.functions.time import utc_date
 from wikilens.operators.ranking import top_k_per_group
 from wikilens.plans.authors import DEFAULT_K, current_last_author
-from wikilens.sinks.upsert import BATCH_COL, latest_per_key, read_log, write_batch
+from wikilens.sinks.upsert import BATCH_COL, compact, latest_per_key, read_log, read_log_or_none, write_batch
 
 COUNTS = "counts"
 RANKING = "ranking"
+# Every this many batches a stream stores its resolved table as a snapshot, so
+# reading the current table never scans more than this many batches past it.
+COMPACT_EVERY = 100
 
 
 def _source(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
@@ -44,18 +46,27 @@ def _run(
     return writer.start()
 
 
-def _log_writer(table: str) -> Callable[[DataFrame, int], None]:
+def _log_writer(
+    table: str, resolve: Callable[[DataFrame], DataFrame], compact_every: int = COMPACT_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """Write each batch into the log; every ``compact_every`` batches, snapshot the resolved table."""
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table, batch_id)
+        _maybe_compact(batch.sparkSession, table, resolve, batch_id, compact_every)
 
     return sink
 
 
-def _read_log_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return read_log(spark, path)
-    except AnalysisException:
-        return None
+def _maybe_compact(
+    spark: SparkSession, table: str, resolve: Callable[[DataFrame], DataFrame], batch_id: int, every: int
+) -> None:
+    if every and batch_id > 0 and batch_id % every == 0:
+        compact(resolve(read_log(spark, table, before=batch_id + 1)), table, batch_id)
+
+
+def _counts_resolver(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
+    return lambda log: latest_per_key(log, keys, values)
 
 
 # Running counts per (author, category).
@@ -69,6 +80,7 @@ def start_author_category_counts(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Running last-edit rows per exact (author, category), NULL a value of its own."""
     counts = (
@@ -76,7 +88,8 @@ def start_author_category_counts(
         .groupBy("author", "category")
         .agg(F.count(F.lit(1)).alias("num_edits"))
     )
-    return _run(counts, _log_writer(table), checkpoint, "author_category_counts", available_now)
+    sink = _log_writer(table, _counts_resolver(["author", "category"], ["num_edits"]), compact_every)
+    return _run(counts, sink, checkpoint, "author_category_counts", available_now)
 
 
 def read_author_category_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -94,6 +107,7 @@ def start_category_member_counts(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Running membership rows per non-NULL category."""
     counts = (
@@ -102,7 +116,8 @@ def start_category_member_counts(
         .groupBy("category")
         .agg(F.count(F.lit(1)).alias("num_rows"))
     )
-    return _run(counts, _log_writer(table), checkpoint, "category_member_counts", available_now)
+    sink = _log_writer(table, _counts_resolver(["category"], ["num_rows"]), compact_every)
+    return _run(counts, sink, checkpoint, "category_member_counts", available_now)
 
 
 def read_category_member_counts(spark: SparkSession, table: str) -> DataFrame:
@@ -121,6 +136,7 @@ def start_daily_category_edits(
     files_per_batch: int | None = None,
     available_now: bool = True,
     watermark: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Running rows per (category, UTC day, author); days stay open for late rows.
 
@@ -138,7 +154,8 @@ def start_daily_category_edits(
     triples = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_edits"))
     if watermark:
         triples = triples.drop("w")
-    return _run(triples, _log_writer(table), checkpoint, "daily_category_edits", available_now)
+    sink = _log_writer(table, _counts_resolver(["category", "day", "author"], ["num_edits"]), compact_every)
+    return _run(triples, sink, checkpoint, "daily_category_edits", available_now)
 
 
 def read_daily_category_edits(spark: SparkSession, table: str) -> DataFrame:
@@ -159,6 +176,7 @@ def start_last_author_upsert(
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Upsert streamed rows into the current last-author table, latest revision wins.
 
@@ -178,7 +196,8 @@ def start_last_author_upsert(
         F.col("b.author").alias("author"),
         F.col("b.rev_timestamp").alias("rev_timestamp"),
     )
-    return _run(rows, _log_writer(table), checkpoint, "last_author_upsert", available_now)
+    sink = _log_writer(table, lambda log: current_last_author(log.drop(BATCH_COL)), compact_every)
+    return _run(rows, sink, checkpoint, "last_author_upsert", available_now)
 
 
 def read_last_author(spark: SparkSession, table: str) -> DataFrame:
@@ -197,6 +216,7 @@ def start_top_categories_per_author(
     k: int = DEFAULT_K,
     files_per_batch: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep each author's top-k categories current and publish them after every batch.
 
@@ -218,10 +238,10 @@ def start_top_categories_per_author(
         session = batch.sparkSession
         write_batch(batch, counts_table, batch_id)
         updated = session.read.parquet(counts_table).where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
-        previous = _read_log_or_none(session, ranking_table)
+        previous = read_log_or_none(session, ranking_table, before=batch_id)
         candidates = updated
         if previous is not None:
-            earlier = _latest_ranking(previous.where(F.col(BATCH_COL) < batch_id))
+            earlier = _latest_ranking(previous)
             touched = updated.select("author").distinct()
             kept = earlier.join(touched, "author", "left_semi").join(
                 updated.select("author", "category"), ["author", "category"], "left_anti"
@@ -229,6 +249,9 @@ def start_top_categories_per_author(
             candidates = updated.unionByName(kept.select("author", "category", "num_edits"))
         ranked = top_k_per_group(candidates, ["author"], [F.col("num_edits").desc(), F.col("category")], k)
         write_batch(ranked, ranking_table, batch_id)
+        count_rule = _counts_resolver(["author", "category"], ["num_edits"])
+        _maybe_compact(session, counts_table, count_rule, batch_id, compact_every)
+        _maybe_compact(session, ranking_table, _latest_ranking, batch_id, compact_every)
 
     return _run(counts, sink, checkpoint, "top_categories_per_author", available_now)
 
