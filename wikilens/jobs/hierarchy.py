@@ -9,25 +9,30 @@ from wikilens.sources.tables import WikiTables
 
 
 def category_ancestor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (descendant, ancestor) pair with the fewest parent steps between them."""
     t = WikiTables(spark, data_dir)
     return hierarchy.category_ancestor_pairs(t.page, t.categorylinks)
 
 
 def category_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fewest parent steps from each category to a root; NULL when no root is reachable."""
     t = WikiTables(spark, data_dir)
     return hierarchy.category_depth(t.page, t.categorylinks)
 
 
 def category_subtree_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct articles in each category or anywhere beneath it (zero included)."""
     t = WikiTables(spark, data_dir)
     return hierarchy.category_subtree_page_counts(t.page, t.categorylinks, t.categoryrebuilt)
 
 
 def category_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories on a cycle of parent links, with their strongly connected group."""
     t = WikiTables(spark, data_dir)
     return hierarchy.category_cycles(t.page, t.categorylinks)
 
 
 def category_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undirected connected groups: smallest member id and group size per category."""
     t = WikiTables(spark, data_dir)
     return hierarchy.category_components(t.page, t.categorylinks)

@@ -14,38 +14,47 @@ from wikilens.sources.tables import WikiTables
 
 
 def author_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (author, category) pair with its number of last-edit rows, no cut."""
     return authors.author_category_counts(WikiTables(spark, data_dir).lastauthor)
 
 
 def author_category_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author, the sorted categories of all its rows, repeats kept."""
     return authors.author_category_lists(WikiTables(spark, data_dir).lastauthor)
 
 
 def author_edit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: rows, distinct articles and distinct non-NULL categories."""
     return authors.author_edit_totals(WikiTables(spark, data_dir).lastauthor)
 
 
 def category_author_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: rows, distinct non-NULL authors and distinct articles."""
     return authors.category_author_breadth(WikiTables(spark, data_dir).lastauthor)
 
 
 def top_authors_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's five authors with the most rows; ties by author, hard cut."""
     return authors.top_authors_per_category(WikiTables(spark, data_dir).lastauthor)
 
 
 def anonymous_edit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how many rows come from editors identified by an IP address."""
     return authors.anonymous_edit_share(WikiTables(spark, data_dir).lastauthor)
 
 
 def edits_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC month of the last revision: rows, distinct articles, distinct authors."""
     return authors.edits_per_month(WikiTables(spark, data_dir).lastauthor)
 
 
 def stale_lastauthor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose (page_id, category) group holds a higher rev_id, with that rev_id."""
     return authors.stale_lastauthor_rows(WikiTables(spark, data_dir).lastauthor)
 
 
 def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of distinct author spellings equal after NFC, trimming and lower-casing."""
     return authors.author_name_variants(WikiTables(spark, data_dir).lastauthor)
 
 
@@ -68,30 +77,36 @@ def current_last_author(spark: SparkSession, data_dir: str, table_path: str | No
 
 
 def leaf_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derived leaves as distinct ``(category_id, category)``."""
     t = WikiTables(spark, data_dir)
     return leaves.leaf_categories(t.categorylinks, t.page)
 
 
 def leaf_category_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Membership rows per derived leaf title; a title held by two leaf ids counts twice."""
     t = WikiTables(spark, data_dir)
     return leaves.leaf_category_page_counts(t.categorylinks, t.page, t.categoryrebuilt)
 
 
 def childless_categories_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored leaf with its position by page count, title, then id."""
     return leaves.childless_categories_ranked(WikiTables(spark, data_dir).category)
 
 
 def duplicate_title_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf titles held by two or more leaf ids, with those ids sorted."""
     t = WikiTables(spark, data_dir)
     return leaves.duplicate_title_leaves(t.categorylinks, t.page)
 
 
 def leaf_definition_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles that are leaves by exactly one of the two definitions."""
     t = WikiTables(spark, data_dir)
     return leaves.leaf_definition_mismatch(t.category, t.categorylinks, t.page)
 
 
 def empty_leaf_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored leaves whose title has no membership row at all."""
     t = WikiTables(spark, data_dir)
     return leaves.empty_leaf_categories(t.category, t.categoryrebuilt)
 
@@ -105,69 +120,83 @@ def subcat_edges(spark: SparkSession, data_dir: str, table_path: str | None = No
 
 
 def link_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per link type as written: rows and distinct member pages."""
     return links.link_type_summary(WikiTables(spark, data_dir).categorylinks)
 
 
 def links_added_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links added per UTC month and link type."""
     return links.links_added_per_month(WikiTables(spark, data_dir).categorylinks)
 
 
 def isolated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category pages with no subcat link from them and none to their title."""
     t = WikiTables(spark, data_dir)
     return links.isolated_categories(t.page, t.categorylinks)
 
 
 def root_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category pages with children but no parent link (a self-link counts as a parent)."""
     t = WikiTables(spark, data_dir)
     return links.root_categories(t.page, t.categorylinks)
 
 
 def self_linked_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages with a subcat link to their own title (repeated links give one row)."""
     t = WikiTables(spark, data_dir)
     return links.self_linked_categories(t.page, t.categorylinks)
 
 
 def dangling_category_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links from page ids that do not exist, grouped by (cl_from, cl_to, cl_type)."""
     t = WikiTables(spark, data_dir)
     return links.dangling_category_links(t.categorylinks, t.page)
 
 
 def wanted_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles used by links or memberships that have no category page."""
     t = WikiTables(spark, data_dir)
     return links.wanted_categories(t.categorylinks, t.categoryrebuilt, t.page)
 
 
 def redirects_in_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redirect pages that still have category links, with their link count."""
     t = WikiTables(spark, data_dir)
     return links.redirects_in_categories(t.page, t.categorylinks)
 
 
 def uncategorized_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-redirect articles with no category link of any type."""
     t = WikiTables(spark, data_dir)
     return links.uncategorized_pages(t.page, t.categorylinks)
 
 
 def category_parent_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category page with subcat links: its distinct parent titles, sorted."""
     t = WikiTables(spark, data_dir)
     return links.category_parent_lists(t.page, t.categorylinks)
 
 
 def category_rows_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category pages whose title has no row in the category table."""
     t = WikiTables(spark, data_dir)
     return links.category_rows_missing(t.page, t.category)
 
 
 def category_page_counter_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored page counter vs distinct page and subcat members linked to the title."""
     t = WikiTables(spark, data_dir)
     return links.category_page_counter_drift(t.category, t.categorylinks)
 
 
 def category_subcat_counter_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored subcategory counter vs distinct subcat links to the title."""
     t = WikiTables(spark, data_dir)
     return links.category_subcat_counter_drift(t.category, t.categorylinks)
 
 
 def category_file_counter_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored file counter vs distinct file links to the title."""
     t = WikiTables(spark, data_dir)
     return links.category_file_counter_drift(t.category, t.categorylinks)
 
@@ -184,19 +213,23 @@ def rebuild_category_membership(spark: SparkSession, data_dir: str, table_path:
 
 
 def category_membership_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: membership rows and distinct member articles."""
     return members.category_membership_totals(WikiTables(spark, data_dir).categoryrebuilt)
 
 
 def duplicate_membership_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that occur more than once (NULL equal to NULL), with their copy count."""
     return members.duplicate_membership_rows(WikiTables(spark, data_dir).categoryrebuilt)
 
 
 def membership_title_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Membership (page_id, title) pairs whose page is missing or titled differently."""
     t = WikiTables(spark, data_dir)
     return members.membership_title_mismatch(t.categoryrebuilt, t.page)
 
 
 def page_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many non-redirect articles have 0, 1, 2, ... distinct categories."""
     t = WikiTables(spark, data_dir)
     return members.page_category_counts(t.page, t.categoryrebuilt)
 
@@ -205,11 +238,13 @@ def page_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def input_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and NULLs of every column of every table, one scan per table."""
     t = WikiTables(spark, data_dir)
     return audits.input_null_audit({name: t.read(name) for name in audits.AUDITED_TABLES})
 
 
 def category_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct title spellings that meet after normalisation, grouped."""
     t = WikiTables(spark, data_dir)
     return audits.category_title_variants(t.category, t.categorylinks, t.categoryrebuilt)
 
@@ -225,8 +260,10 @@ def edit_line_rejects(spark: SparkSession, data_dir: str, quarantine_path: str |
 
 
 def daily_category_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and UTC day of the revision: rows and distinct non-NULL authors."""
     return authors.daily_category_edits(WikiTables(spark, data_dir).lastauthor)
 
 
 def category_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Membership rows per non-NULL category, repeats included."""
     return members.category_member_counts(WikiTables(spark, data_dir).categoryrebuilt)
