@@ -70,3 +70,21 @@ def test_stored_and_derived_leaves_agree_on_clean_trees(spark):
         assert stored == derived
 
     check()
+
+
+def test_global_position_across_partitions(spark):
+    import random
+
+    from wikilens.operators.ranking import with_global_position
+
+    rng = random.Random(5)
+    rows = [(i, rng.randint(0, 20), rng.choice(["a", "b", None])) for i in range(1000)]
+    df = spark.createDataFrame(rows, "id long, score int, tag string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = with_global_position(df, [F.col("score").desc(), F.col("tag").asc_nulls_first(), F.col("id")])
+        got = {r.id: r.position for r in ranked.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    order = sorted(rows, key=lambda r: (-r[1], r[2] is not None, r[2] or "", r[0]))
+    assert got == {r[0]: i + 1 for i, r in enumerate(order)}
