@@ -66,6 +66,7 @@ CASES = {
     "author_name_variants": (table_jobs.author_name_variants, authors.AUTHOR_NAME_VARIANTS_SQL),
     "category_co_membership": (approx_jobs.category_co_membership, members.CATEGORY_CO_MEMBERSHIP_SQL),
     "daily_category_edits": (table_jobs.daily_category_edits, authors.DAILY_CATEGORY_EDITS_SQL),
+    "author_activity_sessions": (table_jobs.author_activity_sessions, authors.AUTHOR_ACTIVITY_SESSIONS_SQL),
     "category_member_counts": (table_jobs.category_member_counts, members.CATEGORY_MEMBER_COUNTS_SQL),
 }
 

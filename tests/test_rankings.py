@@ -115,3 +115,25 @@ def test_stored_and_derived_agree_on_clean_tree(spark):
     stored = ordered(leaves.top_leaf_categories_stored(category))
     derived = ordered(leaves.top_leaf_categories_derived(links, page, members))
     assert stored == derived == [("B", 3), ("C", 1)]
+
+
+def test_activity_sessions_gap_boundary(spark):
+    import datetime as dt
+
+    def at(y, m, d, h=12):
+        return dt.datetime(y, m, d, h, tzinfo=dt.timezone.utc)
+
+    # Made-up revisions: a 30-day silence continues a streak, 31 days starts a new one.
+    rows = [
+        (1, "P1", "A", 1, "anna", at(2020, 1, 1)), (2, "P2", "A", 2, "anna", at(2020, 1, 1, 23)),
+        (3, "P3", "A", 3, "anna", at(2020, 1, 31)), (4, "P4", "A", 4, "anna", at(2020, 3, 2)),
+        (5, "P5", "A", 5, None, at(2020, 1, 1)),
+    ]
+    df = spark.createDataFrame(
+        rows, "page_id BIGINT, page_title STRING, category STRING, rev_id BIGINT, author STRING, rev_timestamp TIMESTAMP"
+    )
+    got = sorted(tuple(r) for r in authors.author_activity_sessions(df).collect())
+    assert got == [
+        ("anna", dt.date(2020, 1, 1), dt.date(2020, 1, 31), 2, 3),
+        ("anna", dt.date(2020, 3, 2), dt.date(2020, 3, 2), 1, 1),
+    ]

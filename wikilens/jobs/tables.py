@@ -267,3 +267,8 @@ def daily_category_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Membership rows per non-NULL category, repeats included."""
     return members.category_member_counts(WikiTables(spark, data_dir).categoryrebuilt)
+
+
+def author_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's streaks of last revisions, split by silences over 30 days."""
+    return authors.author_activity_sessions(WikiTables(spark, data_dir).lastauthor)

@@ -314,3 +314,49 @@ WITH s AS (SELECT DISTINCT author FROM lastauthor WHERE author IS NOT NULL)
 SELECT lower(trim(nfc_normalize(author), {_WHITE_SPACE_SQL})) AS normalized, LIST(author ORDER BY author) AS variants
 FROM s GROUP BY 1 HAVING COUNT(*) >= 2
 """
+
+
+SESSION_GAP_DAYS = 30
+
+
+def author_activity_sessions(lastauthor: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:
+    """Each author's streaks of last revisions: runs of active days with no gap over ``gap_days``.
+
+    Rows are first counted per (author, UTC day), so sessionising an author
+    orders at most one row per calendar day (about 8,400 over 23 years), even
+    for a bot holding a tenth of all rows. A new session starts on an author's
+    first day and after every silence longer than ``gap_days`` days. Returns
+    ``(author, session_start, session_end, num_days, num_rows)``; NULL authors
+    are left out.
+    """
+    from wikilens.functions.time import utc_date
+
+    days = (
+        lastauthor.where(F.col("author").isNotNull())
+        .select("author", utc_date(F.col("rev_timestamp")).alias("day"))
+        .groupBy("author", "day")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    by_day = Window.partitionBy("author").orderBy("day")
+    starts = days.withColumn(
+        "starts",
+        F.coalesce((F.datediff("day", F.lag("day").over(by_day)) > gap_days).cast("int"), F.lit(1)),
+    ).withColumn("session", F.sum("starts").over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    return starts.groupBy("author", "session").agg(
+        F.min("day").alias("session_start"),
+        F.max("day").alias("session_end"),
+        F.count(F.lit(1)).alias("num_days"),
+        F.sum("n").alias("num_rows"),
+    ).drop("session")
+
+
+AUTHOR_ACTIVITY_SESSIONS_SQL = """
+WITH d AS (SELECT author, CAST(rev_timestamp AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS n
+           FROM lastauthor WHERE author IS NOT NULL GROUP BY 1, 2),
+     s AS (SELECT *, SUM(CASE WHEN prev IS NULL OR day - prev > 30 THEN 1 ELSE 0 END)
+                       OVER (PARTITION BY author ORDER BY day ROWS UNBOUNDED PRECEDING) AS session
+           FROM (SELECT *, LAG(day) OVER (PARTITION BY author ORDER BY day) AS prev FROM d) x)
+SELECT author, MIN(day) AS session_start, MAX(day) AS session_end, COUNT(*) AS num_days,
+       CAST(SUM(n) AS BIGINT) AS num_rows
+FROM s GROUP BY author, session
+"""
