@@ -23,3 +23,13 @@ def test_query_to_parquet(spark, tmp_dir):
     out = os.path.join(tmp_dir, "wanted")
     assert main(["query", "wanted_categories", "--data-dir", data_dir("sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).columns == ["category", "num_links", "num_members"]
+
+
+def test_text_report(spark, tmp_dir):
+    text = os.path.join(tmp_dir, "edits.tsv")
+    with open(text, "w", encoding="utf-8") as fh:
+        fh.write("1\tP1\tStoria\t1\tanna\n2\tP2\n")
+    assert main(["report", "authors-from-text", "--text", text, "--out", tmp_dir]) == 0
+    parts = glob.glob(os.path.join(tmp_dir, "FirstQueryResults", "part-*"))
+    body = "".join(open(p, encoding="utf-8").read() for p in parts)
+    assert "Autore\tCategoria\tNum modifiche\n" in body and "anna\tStoria\t1\n" in body

@@ -3,6 +3,7 @@
     python -m wikilens report authors --table default.lastauthor --out /reports
     spark-submit --py-files wikilens.zip wikilens/__main__.py report stored-leaves --table default.category --out /reports
     python -m wikilens report derived-leaves --out /reports
+    python -m wikilens report authors-from-text --text /exports/edits.tsv --out /reports
     python -m wikilens query wanted_categories --data-dir /exports/2026-12 --out /results/wanted
 
 ``report`` writes the tab-separated reports (``FirstQueryResults``,
@@ -38,9 +39,10 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
 
     rep = sub.add_parser("report", help="write one of the three ranking reports from catalog tables")
-    rep.add_argument("which", choices=["authors", "stored-leaves", "derived-leaves"])
+    rep.add_argument("which", choices=["authors", "authors-from-text", "stored-leaves", "derived-leaves"])
     rep.add_argument("--out", required=True, help="folder that receives the report folder")
     rep.add_argument("--table", help="input table (authors, stored-leaves)")
+    rep.add_argument("--text", help="raw tab-separated edit lines, files or folder (authors-from-text)")
     rep.add_argument("--links", default="categorylinks")
     rep.add_argument("--page", default="page")
     rep.add_argument("--members", default="categoryrebuilt")
@@ -62,6 +64,11 @@ def main(argv: list[str] | None = None) -> int:
             reports.run_top_categories_per_author(
                 spark, path, args.table or "lastauthor", args.k, args.on_null, args.mode
             )
+        elif args.which == "authors-from-text":
+            if not args.text:
+                parser.error("authors-from-text needs --text")
+            path = posixpath.join(args.out, reports.AUTHOR_REPORT)
+            reports.top_categories_per_author_from_text_files(spark, args.text, path)
         elif args.which == "stored-leaves":
             path = posixpath.join(args.out, reports.STORED_REPORT)
             reports.run_top_leaf_categories_stored(spark, path, args.table or "category", args.k, args.on_null, args.mode)

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wikilens.jobs import reports
 from wikilens.plans import authors, leaves, operations
 from wikilens.sources.edit_lines import parse_edit_lines
-from wikilens.sources.tables import WikiTables, register_parquet_tables, scan_table as read_catalog_table
+from wikilens.sources.tables import WikiTables, export_view_prefix, register_parquet_tables
+from wikilens.sources.tables import scan_table as read_catalog_table
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``category`` from the session catalog by name."""
-    register_parquet_tables(spark, data_dir, ["category"])
-    return read_catalog_table(spark, "category")
+    views = register_parquet_tables(spark, data_dir, ["category"], export_view_prefix(data_dir))
+    return read_catalog_table(spark, views["category"])
 
 
 def scan_tsv(spark: SparkSession, data_dir: str) -> DataFrame:

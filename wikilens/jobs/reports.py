@@ -21,7 +21,13 @@ from wikilens.plans import authors as author_plans
 from wikilens.plans import leaves as leaf_plans
 from wikilens.sinks.report import read_report, write_report
 from wikilens.sources.edit_lines import parse_edit_lines, scan_tsv
-from wikilens.sources.tables import WikiTables, project_by_position, register_parquet_tables, scan_table
+from wikilens.sources.tables import (
+    WikiTables,
+    export_view_prefix,
+    project_by_position,
+    register_parquet_tables,
+    scan_table,
+)
 
 AUTHOR_REPORT = "FirstQueryResults"
 AUTHOR_HEADER = ("Autore", "Categoria", "Num modifiche")
@@ -122,9 +128,9 @@ def run_top_leaf_categories_derived(
 
 def top_categories_per_author(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Per-author top-5 categories report from ``lastauthor``."""
-    register_parquet_tables(spark, data_dir, ["lastauthor"])
+    views = register_parquet_tables(spark, data_dir, ["lastauthor"], export_view_prefix(data_dir))
     path = _report_path(spark, report_dir, AUTHOR_REPORT, data_dir, "lastauthor")
-    return run_top_categories_per_author(spark, path)
+    return run_top_categories_per_author(spark, path, table=views["lastauthor"])
 
 
 def top_categories_per_author_from_text(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
@@ -140,13 +146,17 @@ def top_categories_per_author_from_text_files(spark: SparkSession, text_path: st
 
 def top_leaf_categories_stored(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Top-5 stored leaves report from ``category``."""
-    register_parquet_tables(spark, data_dir, ["category"])
+    views = register_parquet_tables(spark, data_dir, ["category"], export_view_prefix(data_dir))
     path = _report_path(spark, report_dir, STORED_REPORT, data_dir)
-    return run_top_leaf_categories_stored(spark, path)
+    return run_top_leaf_categories_stored(spark, path, table=views["category"])
 
 
 def top_leaf_categories_derived(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Top-5 derived leaves report from ``categorylinks``, ``page`` and ``categoryrebuilt``."""
-    register_parquet_tables(spark, data_dir, ["categorylinks", "page", "categoryrebuilt"])
+    views = register_parquet_tables(
+        spark, data_dir, ["categorylinks", "page", "categoryrebuilt"], export_view_prefix(data_dir)
+    )
     path = _report_path(spark, report_dir, DERIVED_REPORT, data_dir)
-    return run_top_leaf_categories_derived(spark, path)
+    return run_top_leaf_categories_derived(
+        spark, path, views["categorylinks"], views["page"], views["categoryrebuilt"]
+    )

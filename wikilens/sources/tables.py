@@ -1,13 +1,15 @@
 """The six wiki inputs and how jobs reach them.
 
 Jobs read tables from the session catalog by name, as a warehouse job would.
-``register_parquet_tables`` exposes a folder of ``<name>.parquet`` exports under
-those names, and ``WikiTables`` reads them directly when no catalog is wanted.
+``register_parquet_tables`` exposes a folder of ``<name>.parquet`` exports as
+temp views (optionally under a prefix, so they shadow no catalog table), and
+``WikiTables`` reads them directly when no catalog is wanted.
 Scans stay lazy so Catalyst prunes columns and pushes filters into parquet.
 """
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 from collections.abc import Iterable
 
@@ -36,11 +38,23 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def register_parquet_tables(
-    spark: SparkSession, data_dir: str, names: Iterable[str] = WIKI_TABLES
-) -> None:
-    """Expose ``<data_dir>/<name>.parquet`` as temp views named ``<name>``."""
+    spark: SparkSession, data_dir: str, names: Iterable[str] = WIKI_TABLES, prefix: str = ""
+) -> dict[str, str]:
+    """Expose ``<data_dir>/<name>.parquet`` as temp views named ``<prefix><name>``.
+
+    Returns the view name of each table.
+    """
+    views = {}
     for name in names:
-        spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet")).createOrReplaceTempView(name)
+        view = f"{prefix}{name}"
+        spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet")).createOrReplaceTempView(view)
+        views[name] = view
+    return views
+
+
+def export_view_prefix(data_dir: str) -> str:
+    """A view-name prefix unique to an export folder, so its views shadow no catalog table."""
+    return "wikilens_" + hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:10] + "_"
 
 
 class WikiTables:
