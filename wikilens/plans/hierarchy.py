@@ -111,6 +111,7 @@ def category_cycles(page: DataFrame, links: DataFrame) -> DataFrame:
 def _cycle_core(edges: DataFrame) -> DataFrame:
     """Edges that survive repeatedly dropping nodes without in- or out-edges."""
     current = materialize(edges, "core")
+    size = current.count()
     while True:
         has_out = current.select(F.col("src").alias("n")).distinct()
         has_in = current.select(F.col("dst").alias("n")).distinct()
@@ -121,9 +122,10 @@ def _cycle_core(edges: DataFrame) -> DataFrame:
             .select("src", "dst"),
             "core",
         )
-        if trimmed.count() == current.count():
+        trimmed_size = trimmed.count()
+        if trimmed_size == size:
             return trimmed
-        current = trimmed
+        current, size = trimmed, trimmed_size
 
 
 def category_components(page: DataFrame, links: DataFrame) -> DataFrame:
