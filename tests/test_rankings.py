@@ -137,3 +137,21 @@ def test_activity_sessions_gap_boundary(spark):
         ("anna", dt.date(2020, 1, 1), dt.date(2020, 1, 31), 2, 3),
         ("anna", dt.date(2020, 3, 2), dt.date(2020, 3, 2), 1, 1),
     ]
+
+
+def test_merge_last_author_keeps_latest_revision(spark):
+    import datetime as dt
+
+    ddl = "page_id BIGINT, category STRING, rev_id BIGINT, author STRING, rev_timestamp TIMESTAMP"
+    t1, t2 = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)
+    current = spark.createDataFrame([(1, "A", 5, "anna", t1), (2, None, 7, "bo", t1)], ddl)
+    # A stale row, a newer revision, a tie on rev_id decided by time, and a NULL author.
+    incoming = spark.createDataFrame(
+        [(1, "A", 4, "old", t2), (2, None, 8, None, t1), (3, "B", 1, "x", t1), (3, "B", 1, "y", t2)], ddl
+    )
+    merged = sorted(
+        (tuple(r) for r in authors.merge_last_author(current, incoming).collect()), key=lambda r: r[0]
+    )
+    assert merged == [(1, "A", 5, "anna", t1), (2, None, 8, None, t1), (3, "B", 1, "y", t2)]
+    again = authors.merge_last_author(authors.merge_last_author(current, incoming), incoming)
+    assert sorted((tuple(r) for r in again.collect()), key=lambda r: r[0]) == merged
