@@ -242,3 +242,24 @@ def test_cycles_on_random_graph(spark, seed):
     got = {tuple(r) for r in hierarchy.category_cycles(page, link).collect()}
     assert got == expected_cycles(nodes, edges)
     assert len(got) > 5
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_subtree_page_counts_on_exports(spark, folder):
+    t = WikiTables(spark, data_dir(folder))
+    pages = [tuple(r) for r in t.page.select("page_id", "page_title", "page_namespace").collect()]
+    links = [tuple(r) for r in t.categorylinks.select("cl_from", "cl_to", "cl_type").collect()]
+    members = [tuple(r) for r in t.categoryrebuilt.select("page_id", "category").collect()]
+    nodes, edges = python_graph(pages, links)
+    by_title = defaultdict(set)
+    for pid, cat in members:
+        if cat is not None:
+            by_title[cat].add(pid)
+    direct = {v: by_title.get(title, set()) for v, title in nodes.items()}
+    below = defaultdict(set)
+    for u in nodes:
+        for v in set(bfs(u, edges)) | {u}:
+            below[v] |= direct[u]
+    expected = {(v, nodes[v], len(below[v])) for v in nodes}
+    got = {tuple(r) for r in hierarchy.category_subtree_page_counts(t.page, t.categorylinks, t.categoryrebuilt).collect()}
+    assert got == expected
