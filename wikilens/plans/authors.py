@@ -252,7 +252,7 @@ def current_last_author(lastauthor: DataFrame) -> DataFrame:
 
 
 CURRENT_LAST_AUTHOR_SQL = """
-SELECT page_id, category, rev_id, author, rev_timestamp
+SELECT page_id, category, rev_id, author, rev_timestamp AT TIME ZONE 'UTC' AS rev_timestamp
 FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY page_id, category
                                    ORDER BY rev_id DESC, rev_timestamp DESC, author DESC NULLS LAST) AS pos
       FROM lastauthor) t
