@@ -73,3 +73,39 @@ def test_category_suggestions_fill_missing_category(spark):
     got = recommend.category_suggestions_for_pages(members, page).collect()
     assert [(r.page_id, r.category, r.position) for r in got] == [(99, "C", 1)]
     assert got[0].num_neighbours == 10
+
+
+def test_category_suggestions_match_brute_force(spark):
+    import itertools
+    from collections import defaultdict
+    from fractions import Fraction
+
+    from tests.conftest import data_dir
+    from wikilens.sources.tables import WikiTables
+
+    t = WikiTables(spark, data_dir("sf0.01"))
+    articles = {r.page_id for r in t.page.where("page_namespace = 0 AND NOT page_is_redirect").collect()}
+    sets = defaultdict(set)
+    for r in t.categoryrebuilt.collect():
+        if r.category is not None and r.page_id in articles:
+            sets[r.page_id].add(r.category)
+    holders = defaultdict(list)
+    for page_id, cats in sets.items():
+        if len(cats) >= 2:
+            holders[frozenset(cats)].append(page_id)
+    votes = defaultdict(lambda: defaultdict(lambda: [Fraction(0), 0]))
+    for a, b in itertools.combinations(list(holders), 2):
+        j = Fraction(len(a & b), len(a | b))
+        if j >= Fraction(1, 2):
+            for mine, theirs in ((a, b), (b, a)):
+                for cat in theirs - mine:
+                    vote = votes[mine][cat]
+                    vote[0] += j * len(holders[theirs])
+                    vote[1] += len(holders[theirs])
+    expected = set()
+    for mine, cats in votes.items():
+        best = sorted(cats.items(), key=lambda kv: (-kv[1][0], kv[0]))[:3]
+        for position, (cat, (_, neighbours)) in enumerate(best, 1):
+            expected |= {(p, cat, neighbours, position) for p in holders[mine]}
+    got = recommend.category_suggestions_for_pages(t.categoryrebuilt, t.page).collect()
+    assert {(r.page_id, r.category, r.num_neighbours, r.position) for r in got} == expected

@@ -103,6 +103,12 @@ def category_suggestions_for_pages(
     summed similarity of the neighbours holding it. Returns
     ``(page_id, category, score, num_neighbours, position)``, at most ``k``
     per article, best first.
+
+    Many articles share exactly the same set (a stub category plus a
+    maintenance category, say), and an identical neighbour has nothing to
+    offer. So the similarity join runs over distinct sets, each weighted by
+    the number of articles holding it; suggestions are computed per set and
+    handed to that set's articles. No pair of articles is ever formed.
     """
     articles = page.where(
         (F.col("page_namespace") == ARTICLE_NAMESPACE) & ~F.col("page_is_redirect")
@@ -113,15 +119,40 @@ def category_suggestions_for_pages(
         .join(articles, "page_id", "left_semi")
         .distinct()
     )
-    similar = similar_sets_exact(memberships, "page_id", "category", threshold, min_categories)
-    edges = similar.select(F.col("a").alias("page_id"), F.col("b").alias("neighbour"), "jaccard").unionByName(
-        similar.select(F.col("b").alias("page_id"), F.col("a").alias("neighbour"), "jaccard")
+    # Each distinct category set is named by the smallest article id holding it
+    # (found by grouping on the sorted titles), so later joins use a number.
+    article_sets = memberships.groupBy("page_id").agg(
+        F.to_json(F.sort_array(F.collect_list("category"))).alias("titles")
+    )
+    named = article_sets.groupBy("titles").agg(
+        F.min("page_id").alias("set_id"), F.count(F.lit(1)).alias("articles")
+    )
+    holders = article_sets.join(named, "titles").select("page_id", "set_id")
+    weights = named.select("set_id", "articles")
+    set_members = memberships.join(weights.select(F.col("set_id").alias("page_id")), "page_id", "left_semi").select(
+        F.col("page_id").alias("set_id"), "category"
+    )
+    similar = similar_sets_exact(set_members, "set_id", "category", threshold, min_categories)
+    edges = similar.select(F.col("a").alias("set_id"), F.col("b").alias("neighbour"), "jaccard").unionByName(
+        similar.select(F.col("b").alias("set_id"), F.col("a").alias("neighbour"), "jaccard")
+    )
+    weighted = edges.join(weights.withColumnRenamed("set_id", "neighbour"), "neighbour")
+    offered = weighted.join(set_members.withColumnRenamed("set_id", "neighbour"), "neighbour")
+    fresh = offered.join(set_members, ["set_id", "category"], "left_anti")
+    # Scores are summed as decimals, so equal scores stay equal whatever the
+    # order of summation and ties always fall to the category title.
+    exact_jaccard = F.col("jaccard").cast("decimal(20,18)")
+    votes = fresh.groupBy("set_id", "category").agg(
+        F.sum(exact_jaccard * F.col("articles")).alias("exact_score"),
+        F.sum("articles").alias("num_neighbours"),
+    )
+    best = top_k_per_group(
+        votes, ["set_id"], [F.col("exact_score").desc(), F.col("category")], k, rank_col="position"
     )
-    offered = edges.join(memberships.withColumnRenamed("page_id", "neighbour"), "neighbour")
-    fresh = offered.join(memberships, ["page_id", "category"], "left_anti")
-    votes = fresh.groupBy("page_id", "category").agg(
-        F.sum("jaccard").alias("score"), F.count(F.lit(1)).alias("num_neighbours")
+    return holders.join(best, "set_id").select(
+        "page_id",
+        "category",
+        F.col("exact_score").cast("double").alias("score"),
+        "num_neighbours",
+        F.col("position").cast("long"),
     )
-    return top_k_per_group(
-        votes, ["page_id"], [F.col("score").desc(), F.col("category")], k, rank_col="position"
-    ).withColumn("position", F.col("position").cast("long"))
