@@ -109,3 +109,21 @@ def test_category_suggestions_match_brute_force(spark):
             expected |= {(p, cat, neighbours, position) for p in holders[mine]}
     got = recommend.category_suggestions_for_pages(t.categoryrebuilt, t.page).collect()
     assert {(r.page_id, r.category, r.num_neighbours, r.position) for r in got} == expected
+
+
+def test_wide_author_gets_only_unedited_categories(spark):
+    # Made-up data: 150 categories, one author who edited 140 of them, and light
+    # authors who each edited a few, so the wide author lands in its own degree bucket.
+    rows, i = [], 0
+    cats = [f"k{j:03d}" for j in range(150)]
+    for cat in cats[:140]:
+        i += 1
+        rows.append((i, f"P{i}", cat, i, "wide"))
+    for a in range(40):
+        for cat in (cats[a % 150], cats[(a * 7) % 150], cats[140 + a % 10]):
+            i += 1
+            rows.append((i, f"P{i}", cat, i, f"light{a}"))
+    recs = recommend.author_category_recommendations(spark.createDataFrame(rows, LA), k=3)
+    wide = sorted((r.position, r.category) for r in recs.where(F.col("author") == "wide").collect())
+    assert [p for p, _ in wide] == [1, 2, 3]
+    assert all(c in cats[140:] for _, c in wide)

@@ -19,10 +19,9 @@ from wikilens.operators.similarity import similar_sets_exact
 from wikilens.plans.links import ARTICLE_NAMESPACE
 
 DEFAULT_RECOMMENDATIONS = 5
-# Authors with at most this many edited categories are scored in one pass that
-# asks ALS for k + LIGHT_DEGREE items each; heavier authors are asked for
-# k + their own degree, so every author can receive k unedited categories.
-LIGHT_DEGREE = 50
+# Authors with at most this many edited categories share one candidate request
+# of k + LIGHT_DEGREE items; heavier authors are grouped by degree (see below).
+LIGHT_DEGREE = 64
 
 
 def _dense_ids(values: DataFrame, col: str, id_col: str) -> DataFrame:
@@ -70,14 +69,25 @@ def author_category_recommendations(
         seed=seed,
     ).fit(ratings)
 
+    # An author needs k + (its own degree) candidates to be sure of k unedited
+    # ones. Authors are grouped by degree into power-of-two buckets, and each
+    # bucket asks for k + its upper bound, so the candidates kept stay within
+    # twice the number of edited pairs plus k per author. The loop runs over
+    # the handful of buckets, not over authors.
     degree = ratings.groupBy("uid").agg(F.count(F.lit(1)).alias("degree"))
-    light = degree.where(F.col("degree") <= LIGHT_DEGREE).select("uid")
-    heavy = degree.where(F.col("degree") > LIGHT_DEGREE)
-    heavy_need = heavy.agg(F.max("degree")).first()[0]
-    parts = [model.recommendForUserSubset(light, k + LIGHT_DEGREE)]
-    if heavy_need is not None:
-        parts.append(model.recommendForUserSubset(heavy.select("uid"), k + int(heavy_need)))
-    recs = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    bucketed = degree.withColumn(
+        "bound",
+        F.when(F.col("degree") <= LIGHT_DEGREE, F.lit(LIGHT_DEGREE)).otherwise(
+            F.pow(F.lit(2), F.ceil(F.log2(F.col("degree")))).cast("long")
+        ),
+    )
+    bounds = sorted(r.bound for r in bucketed.select("bound").distinct().collect())
+    parts = [
+        model.recommendForUserSubset(bucketed.where(F.col("bound") == b).select("uid"), k + int(b)) for b in bounds
+    ]
+    recs = parts[0]
+    for more in parts[1:]:
+        recs = recs.unionByName(more)
 
     scored = recs.select("uid", F.explode("recommendations").alias("r")).select(
         "uid", F.col("r.iid").alias("iid"), F.col("r.rating").cast("double").alias("score")
