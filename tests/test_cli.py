@@ -31,5 +31,8 @@ def test_text_report(spark, tmp_dir):
         fh.write("1\tP1\tStoria\t1\tanna\n2\tP2\n")
     assert main(["report", "authors-from-text", "--text", text, "--out", tmp_dir]) == 0
     parts = glob.glob(os.path.join(tmp_dir, "FirstQueryResults", "part-*"))
-    body = "".join(open(p, encoding="utf-8").read() for p in parts)
+    body = ""
+    for part in parts:
+        with open(part, encoding="utf-8") as fh:
+            body += fh.read()
     assert "Autore\tCategoria\tNum modifiche\n" in body and "anna\tStoria\t1\n" in body
