@@ -15,6 +15,9 @@ Layout:
 * ``plans``     - the queries, as lazy DataFrame -> DataFrame functions.
 * ``jobs``      - entry points taking ``(spark, data_dir)``: read, run, write.
 * ``streaming`` - Structured Streaming versions of the running counts.
+* ``session``   - settings for large clusters (AQE, skew joins, partition sizes).
+
+``python -m wikilens`` runs the reports or any query from the command line.
 """
 
 __version__ = "0.1.0"
