@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from wikilens.operators.joins import not_in
-from wikilens.plans import hierarchy
+from wikilens.plans import hierarchy, leaves
 from wikilens.sources.tables import WikiTables
 
 PAGE_DDL = "page_id BIGINT, page_title STRING, page_namespace INT"
@@ -263,3 +263,36 @@ def test_subtree_page_counts_on_exports(spark, folder):
     expected = {(v, nodes[v], len(below[v])) for v in nodes}
     got = {tuple(r) for r in hierarchy.category_subtree_page_counts(t.page, t.categorylinks, t.categoryrebuilt).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_leaf_history_matches_leaves_of_each_month(spark, folder):
+    from wikilens.functions.time import utc_month
+
+    t = WikiTables(spark, data_dir(folder))
+    history = dict(
+        (r.month, r.num_leaves) for r in leaves.category_leaf_history(t.categorylinks, t.page).collect()
+    )
+    months = sorted(history)
+    sample = sorted({months[0], months[len(months) // 3], months[len(months) // 2], months[-2], months[-1]})
+    dated = t.categorylinks.where(F.col("cl_timestamp").isNotNull()).withColumn("m", utc_month(F.col("cl_timestamp")))
+    for month in sample:
+        present = dated.where(F.col("m") <= month).drop("m")
+        assert history[month] == leaves.leaf_categories(present, t.page).count(), month
+
+
+def test_leaf_history_small(spark):
+    import datetime as dt
+
+    def at(month):
+        return dt.datetime(2020, month, 15, tzinfo=dt.timezone.utc)
+
+    page = spark.createDataFrame([(1, "R"), (2, "A"), (3, "B"), (4, "S")], "page_id BIGINT, page_title STRING")
+    # Made-up link history: A under R (Jan), B under A (Mar, so A stops being a leaf),
+    # S links to itself (Feb, never a leaf), an undated link is ignored.
+    links = spark.createDataFrame(
+        [(2, "R", "subcat", at(1)), (4, "S", "subcat", at(2)), (3, "A", "subcat", at(3)), (3, "R", "subcat", None)],
+        "cl_from BIGINT, cl_to STRING, cl_type STRING, cl_timestamp TIMESTAMP",
+    )
+    got = [tuple(r) for r in leaves.category_leaf_history(links, page).collect()]
+    assert got == [("2020-01", 1), ("2020-02", 1), ("2020-03", 1)]

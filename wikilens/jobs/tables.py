@@ -272,3 +272,9 @@ def category_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's streaks of last revisions, split by silences over 30 days."""
     return authors.author_activity_sessions(WikiTables(spark, data_dir).lastauthor)
+
+
+def category_leaf_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derived leaf categories at the end of each month, from when subcat links were added."""
+    t = WikiTables(spark, data_dir)
+    return leaves.category_leaf_history(t.categorylinks, t.page)

@@ -13,10 +13,11 @@ They differ on purpose and are never merged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikilens.functions.nulls import apply_null_policy
+from wikilens.functions.time import utc_date
 from wikilens.operators.joins import not_in
 from wikilens.operators.ranking import top_k, with_global_position
 
@@ -236,3 +237,52 @@ FROM category c
 WHERE cat_subcats = 0 AND cat_title IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM categoryrebuilt m WHERE m.category = c.cat_title)
 """
+
+
+def category_leaf_history(links: DataFrame, page: DataFrame) -> DataFrame:
+    """Derived leaf categories at the end of each UTC month, from when links were added.
+
+    A subcat link counts from the month of its ``cl_timestamp`` on (links
+    without a time are left out, since when they appeared is unknown). At the
+    end of month M a page is a leaf under the rules of ``leaf_categories``
+    applied to the links present by then: it is the child of such a link and
+    its title is the parent of none, and once a link with a NULL parent title
+    is present there are no leaves. Each page is a leaf over one run of
+    months, from its first child link to its first parent link (or the first
+    NULL-parent link), so the count is a running sum of +1/-1 changes over the
+    month axis; no month recomputes the graph. Returns ``(month, num_leaves)``
+    for every month from the first to the last dated subcat link.
+    """
+    dated = filter_subcat_links(links).where(F.col("cl_timestamp").isNotNull()).select(
+        "cl_from", "cl_to", F.trunc(utc_date(F.col("cl_timestamp")), "month").alias("month")
+    )
+    child_since = dated.groupBy(F.col("cl_from").alias("page_id")).agg(F.min("month").alias("start"))
+    parent_since = (
+        dated.where(F.col("cl_to").isNotNull())
+        .groupBy(F.col("cl_to").alias("page_title"))
+        .agg(F.min("month").alias("parent_start"))
+    )
+    no_leaves_since = dated.where(F.col("cl_to").isNull()).agg(F.min("month").alias("m")).scalar()
+    pages = page.where(F.col("page_title").isNotNull()).select("page_id", "page_title").distinct()
+    spans = (
+        pages.join(child_since, "page_id")
+        .join(parent_since, "page_title", "left")
+        .select("start", F.least("parent_start", no_leaves_since).alias("end"))
+        .where(F.col("end").isNull() | (F.col("start") < F.col("end")))
+    )
+    changes = (
+        spans.select(F.col("start").alias("month"), F.lit(1).alias("delta"))
+        .unionByName(spans.where(F.col("end").isNotNull()).select(F.col("end").alias("month"), F.lit(-1).alias("delta")))
+        .groupBy("month")
+        .agg(F.sum("delta").alias("delta"))
+    )
+    # The month axis has one row per calendar month of the link history.
+    axis = dated.agg(
+        F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    running = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        axis.join(changes, "month", "left")
+        .withColumn("num_leaves", F.sum(F.coalesce("delta", F.lit(0))).over(running).cast("long"))
+        .select(F.date_format("month", "yyyy-MM").alias("month"), "num_leaves")
+    )
