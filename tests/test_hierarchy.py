@@ -296,3 +296,27 @@ def test_leaf_history_small(spark):
     )
     got = [tuple(r) for r in leaves.category_leaf_history(links, page).collect()]
     assert got == [("2020-01", 1), ("2020-02", 1), ("2020-03", 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_subtree_top_authors_on_exports(spark, folder):
+    from collections import Counter
+
+    t = WikiTables(spark, data_dir(folder))
+    pages = [tuple(r) for r in t.page.select("page_id", "page_title", "page_namespace").collect()]
+    links = [tuple(r) for r in t.categorylinks.select("cl_from", "cl_to", "cl_type").collect()]
+    nodes, edges = python_graph(pages, links)
+    per_title = defaultdict(Counter)
+    for r in t.lastauthor.select("category", "author").collect():
+        if r.category is not None and r.author is not None:
+            per_title[r.category][r.author] += 1
+    totals = defaultdict(Counter)
+    for u, title in nodes.items():
+        for v in set(bfs(u, edges)) | {u}:
+            totals[v].update(per_title.get(title, Counter()))
+    expected = set()
+    for v, counter in totals.items():
+        best = sorted(counter.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+        expected |= {(v, nodes[v], a, n) for a, n in best}
+    got = {tuple(r) for r in hierarchy.category_subtree_top_authors(t.page, t.categorylinks, t.lastauthor).collect()}
+    assert got == expected

@@ -36,3 +36,9 @@ def category_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undirected connected groups: smallest member id and group size per category."""
     t = WikiTables(spark, data_dir)
     return hierarchy.category_components(t.page, t.categorylinks)
+
+
+def category_subtree_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each category, the five authors with the most last-edit rows in it or beneath it."""
+    t = WikiTables(spark, data_dir)
+    return hierarchy.category_subtree_top_authors(t.page, t.categorylinks, t.lastauthor)

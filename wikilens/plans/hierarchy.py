@@ -18,6 +18,7 @@ from wikilens.operators.graph import (
     strongly_connected_groups,
     transitive_closure,
 )
+from wikilens.operators.ranking import top_k_per_group
 from wikilens.plans.leaves import filter_subcat_links
 from wikilens.plans.links import category_pages
 
@@ -136,3 +137,41 @@ def category_components(page: DataFrame, links: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select(
         F.col("node").alias("page_id"), F.col("component").alias("component_id"), "component_size"
     )
+
+
+def category_subtree_top_authors(
+    page: DataFrame, links: DataFrame, lastauthor: DataFrame, k: int = 5
+) -> DataFrame:
+    """For each category, the ``k`` authors with the most last-edit rows in it or beneath it.
+
+    Rows are counted per (category title, author) first, so the walk up the
+    hierarchy moves one row per pair instead of one per edit; each count then
+    reaches the category itself and every ancestor once (however many paths
+    lead there) and is summed per (ancestor, author). Ties go to the author
+    name; NULL authors and categories are left out. Returns
+    ``(page_id, page_title, author, num_edits)``.
+    """
+    nodes, edges = category_graph(page, links)
+    closure = transitive_closure(edges)
+    within = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")).unionByName(
+        closure.select("src", "dst")
+    ).distinct()
+    counts = (
+        lastauthor.where(F.col("author").isNotNull() & F.col("category").isNotNull())
+        .groupBy(F.col("category").alias("title"), "author")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(nodes, "title")
+        .select(F.col("node").alias("src"), "author", "n")
+    )
+    totals = (
+        counts.join(within, "src")
+        .groupBy(F.col("dst").alias("node"), "author")
+        .agg(F.sum("n").alias("num_edits"))
+    )
+    best = top_k_per_group(totals, ["node"], [F.col("num_edits").desc(), F.col("author")], k)
+    return best.join(nodes, "node").select(
+        F.col("node").alias("page_id"),
+        F.col("title").alias("page_title"),
+        "author",
+        F.col("num_edits").cast("long").alias("num_edits"),
+    )
