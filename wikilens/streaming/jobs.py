@@ -241,11 +241,11 @@ def start_top_categories_per_author(
         previous = read_log_or_none(session, ranking_table, before=batch_id)
         candidates = updated
         if previous is not None:
-            earlier = _latest_ranking(previous)
+            # Only the authors this batch touched are re-ranked, so only their
+            # previous rankings are resolved.
             touched = updated.select("author").distinct()
-            kept = earlier.join(touched, "author", "left_semi").join(
-                updated.select("author", "category"), ["author", "category"], "left_anti"
-            )
+            earlier = _latest_ranking(previous.join(touched, "author", "left_semi"))
+            kept = earlier.join(updated.select("author", "category"), ["author", "category"], "left_anti")
             candidates = updated.unionByName(kept.select("author", "category", "num_edits"))
         ranked = top_k_per_group(candidates, ["author"], [F.col("num_edits").desc(), F.col("category")], k)
         write_batch(ranked, ranking_table, batch_id)
