@@ -11,6 +11,7 @@ from wikilens.functions.text import is_ip_address, normalize_author_name, normal
 from wikilens.functions.time import utc_date, utc_month
 from wikilens.plans import audits, authors
 
+# Addresses made up for the test, mostly from the documentation ranges.
 IPS = [
     "192.0.2.1", "255.255.255.255", "0.0.0.0", "2001:DB8:0:D86E:0:0:0:32D", "2001:db8::1", "::1", "::",
     "fe80::", "1:2:3:4:5:6:7:8", "1::8", "::ffff:192.0.2.128", "64:ff9b::192.0.2.33", "1:2:3:4:5:6:1.2.3.4",
