@@ -320,3 +320,19 @@ def test_subtree_top_authors_on_exports(spark, folder):
         expected |= {(v, nodes[v], a, n) for a, n in best}
     got = {tuple(r) for r in hierarchy.category_subtree_top_authors(t.page, t.categorylinks, t.lastauthor).collect()}
     assert got == expected
+
+
+def test_queries_on_empty_link_table(spark):
+    page = spark.createDataFrame([(1, "A", 14), (2, "B", 14), (3, "x", 0)], PAGE_DDL)
+    links = spark.createDataFrame([], "cl_from BIGINT, cl_to STRING, cl_type STRING, cl_timestamp TIMESTAMP")
+    members = spark.createDataFrame([], "page_id BIGINT, page_title STRING, category STRING")
+    assert hierarchy.category_ancestor_pairs(page, links).count() == 0
+    assert {(r.page_id, r.depth) for r in hierarchy.category_depth(page, links).collect()} == {(1, 0), (2, 0)}
+    assert hierarchy.category_cycles(page, links).count() == 0
+    assert {(r.page_id, r.component_size) for r in hierarchy.category_components(page, links).collect()} == {
+        (1, 1),
+        (2, 1),
+    }
+    assert {tuple(r)[2] for r in hierarchy.category_subtree_page_counts(page, links, members).collect()} == {0}
+    assert leaves.leaf_categories(links, page).count() == 0
+    assert leaves.category_leaf_history(links, page).count() == 0
