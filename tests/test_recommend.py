@@ -127,3 +127,12 @@ def test_wide_author_gets_only_unedited_categories(spark):
     wide = sorted((r.position, r.category) for r in recs.where(F.col("author") == "wide").collect())
     assert [p for p, _ in wide] == [1, 2, 3]
     assert all(c in cats[140:] for _, c in wide)
+
+
+def test_recommenders_on_empty_input(spark):
+    edits = spark.createDataFrame([(1, "P1", None, 1, "anna")], LA)
+    recs = recommend.author_category_recommendations(edits)
+    assert recs.count() == 0 and recs.columns == ["author", "category", "score", "position"]
+    members = spark.createDataFrame([], "page_id BIGINT, page_title STRING, category STRING")
+    page = spark.createDataFrame([], "page_id BIGINT, page_title STRING, page_namespace INT, page_is_redirect BOOLEAN")
+    assert recommend.category_suggestions_for_pages(members, page).count() == 0

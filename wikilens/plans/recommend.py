@@ -56,6 +56,10 @@ def author_category_recommendations(
         .join(categories, "category")
         .select("uid", "iid", F.log1p("num_edits").alias("confidence"))
     )
+    if ratings.isEmpty():
+        return lastauthor.sparkSession.createDataFrame(
+            [], "author string, category string, score double, position bigint"
+        )
     model = ALS(
         rank=rank,
         maxIter=max_iter,
