@@ -136,3 +136,13 @@ def test_daily_stream_with_watermark_matches_batch_without_late_rows(spark, tmp_
     run(spark, jobs.start_daily_category_edits, landing, table, ckpt, watermark="30 days")
     expected = authors.daily_category_edits(spark.createDataFrame(first + second, SCHEMA)).collect()
     assert same_rows(jobs.read_daily_category_edits(spark, table).collect(), expected)
+
+
+@pytest.mark.parametrize(
+    "read",
+    [jobs.read_author_category_counts, jobs.read_category_member_counts, jobs.read_daily_category_edits,
+     jobs.read_last_author, jobs.read_top_categories_per_author],
+)
+def test_reading_before_the_first_batch_gives_an_empty_table(spark, tmp_dir, read):
+    df = read(spark, os.path.join(tmp_dir, "not-yet-written"))
+    assert df.count() == 0 and df.columns

@@ -92,8 +92,16 @@ def start_author_category_counts(
     return _run(counts, sink, checkpoint, "author_category_counts", available_now)
 
 
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
 def read_author_category_counts(spark: SparkSession, table: str) -> DataFrame:
-    return latest_per_key(read_log(spark, table), ["author", "category"], ["num_edits"])
+    """Current counts; empty until the first batch is written."""
+    log = read_log_or_none(spark, table)
+    if log is None:
+        return _empty(spark, "author string, category string, num_edits bigint")
+    return latest_per_key(log, ["author", "category"], ["num_edits"])
 
 
 # Running membership rows per category.
@@ -121,7 +129,11 @@ def start_category_member_counts(
 
 
 def read_category_member_counts(spark: SparkSession, table: str) -> DataFrame:
-    return latest_per_key(read_log(spark, table), ["category"], ["num_rows"])
+    """Current counts; empty until the first batch is written."""
+    log = read_log_or_none(spark, table)
+    if log is None:
+        return _empty(spark, "category string, num_rows bigint")
+    return latest_per_key(log, ["category"], ["num_rows"])
 
 
 # Daily edits per category, late rows included.
@@ -159,7 +171,11 @@ def start_daily_category_edits(
 
 
 def read_daily_category_edits(spark: SparkSession, table: str) -> DataFrame:
-    triples = latest_per_key(read_log(spark, table), ["category", "day", "author"], ["num_edits"])
+    """Current daily counts; empty until the first batch is written."""
+    log = read_log_or_none(spark, table)
+    if log is None:
+        return _empty(spark, "category string, day date, num_edits bigint, num_authors bigint")
+    triples = latest_per_key(log, ["category", "day", "author"], ["num_edits"])
     return triples.groupBy("category", "day").agg(
         F.sum("num_edits").alias("num_edits"), F.count("author").alias("num_authors")
     )
@@ -201,7 +217,13 @@ def start_last_author_upsert(
 
 
 def read_last_author(spark: SparkSession, table: str) -> DataFrame:
-    return current_last_author(read_log(spark, table).drop(BATCH_COL))
+    """The current last-author table; empty until the first batch is written."""
+    log = read_log_or_none(spark, table)
+    if log is None:
+        return _empty(
+            spark, "page_id bigint, category string, rev_id bigint, author string, rev_timestamp timestamp"
+        )
+    return current_last_author(log.drop(BATCH_COL))
 
 
 # Per-author top-k ranking kept current.
@@ -263,5 +285,8 @@ def _latest_ranking(log: DataFrame) -> DataFrame:
 
 
 def read_top_categories_per_author(spark: SparkSession, table: str) -> DataFrame:
-    ranking = _latest_ranking(read_log(spark, posixpath.join(table, RANKING)))
-    return ranking.select("author", "category", "num_edits")
+    """The current ranking; empty until the first batch is written."""
+    log = read_log_or_none(spark, posixpath.join(table, RANKING))
+    if log is None:
+        return _empty(spark, "author string, category string, num_edits bigint")
+    return _latest_ranking(log).select("author", "category", "num_edits")
