@@ -1,14 +1,15 @@
 """Where jobs keep their own files: checkpoints, reports and derived tables.
 
 Everything lives under the session's ``spark.checkpoint.dir``, which on a
-cluster names a shared, fault-tolerant folder. The library never invents a
-machine-local folder; callers that run without one (tests) set it first.
+cluster names a shared, fault-tolerant folder. Only a single-machine session
+without one gets a temporary folder of its own; on a cluster it must be set.
 """
 
 from __future__ import annotations
 
 import hashlib
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,20 +21,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Falls back to the folder the SparkContext was given with
-    ``setCheckpointDir``. Raises if neither is set, because iterative jobs and
-    streams need a reliable place to cut lineage and keep state.
+    ``setCheckpointDir``. A single-machine (``local``) session with neither,
+    such as a test or a notebook, gets a fresh temporary folder, since the
+    machine's own disk is all it has. A cluster session with neither fails:
+    iterative jobs and streams need a shared, reliable place to cut lineage
+    and keep state.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if sc_dir:
-        # getCheckpointDir() returns a per-context sub-folder; use its parent so
-        # that restarted contexts find the same stream checkpoints.
-        return posixpath.dirname(sc_dir.rstrip("/"))
-    raise RuntimeError(
-        f"{CHECKPOINT_CONF} is not set; point it at a shared folder before running wikilens jobs"
-    )
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a shared folder before running wikilens jobs"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="wikilens-"))
+    # getCheckpointDir() returns a per-context sub-folder; use its parent so
+    # that restarted contexts find the same stream checkpoints.
+    return posixpath.dirname(sc.getCheckpointDir().rstrip("/"))
 
 
 def job_path(spark: SparkSession, kind: str, name: str, *inputs: str) -> str:
