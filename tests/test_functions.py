@@ -84,3 +84,41 @@ def test_cluster_settings_scale_partitions():
     assert small["spark.sql.shuffle.partitions"] == "24"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+class _Conf:
+    def __init__(self, value):
+        self.value = value
+
+    def get(self, key, default=None):
+        return self.value if key == "spark.checkpoint.dir" else default
+
+
+class _Context:
+    def __init__(self, master, folder=None):
+        self.master = master
+        self.folder = folder
+
+    def getCheckpointDir(self):
+        return self.folder
+
+    def setCheckpointDir(self, path):
+        self.folder = path.rstrip("/") + "/context-id"
+
+
+class _Session:
+    def __init__(self, conf_value, master, folder=None):
+        self.conf = _Conf(conf_value)
+        self.sparkContext = _Context(master, folder)
+
+
+def test_checkpoint_root_rules():
+    from wikilens.config import checkpoint_root
+
+    assert checkpoint_root(_Session("hdfs:///shared/wl/", "yarn")) == "hdfs:///shared/wl"
+    assert checkpoint_root(_Session(None, "yarn", "hdfs:///ck/abc")) == "hdfs:///ck"
+    with pytest.raises(RuntimeError):
+        checkpoint_root(_Session(None, "yarn"))
+    local = _Session(None, "local[4]")
+    root = checkpoint_root(local)
+    assert local.sparkContext.getCheckpointDir().startswith(root) and checkpoint_root(local) == root
