@@ -18,6 +18,7 @@ set of tables over its remaining bits, which is exact for the same reason.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -83,11 +84,11 @@ def _near(members: np.ndarray, one: np.ndarray, radius: int) -> np.ndarray:
 
 def _bucket_edges(members: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Edges that connect exactly the members joined by links; about one per member."""
-    left = members
+    left = np.sort(members)  # buckets that share members then share edges too
     while len(left) > 1:
-        frontier, left = [left[0]], left[1:]
+        frontier, left = deque([left[0]]), left[1:]
         while frontier and len(left):
-            one = frontier.pop()
+            one = frontier.popleft()
             near = _near(left, one, radius)
             if near.any():
                 found = left[near]
