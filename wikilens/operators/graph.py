@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikilens.config import materialize, scratch_path
@@ -96,36 +96,33 @@ def distance_to_sources(nodes: DataFrame, edges: DataFrame, sources: DataFrame)
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its undirected component.
 
-    Min-label propagation with shortcutting: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label (which lies in the same component). Rounds stop when no label moves.
-    Returns ``(node, component)``.
+    Each round a node moves to its smallest neighbour, if that is smaller, and on
+    to the place that one moves to. Edges follow their ends, and those whose ends
+    meet are dropped, so every round works on far fewer edges than the one before
+    and a node with most of the edges soon has none. Returns ``(node, component)``.
     """
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
-    neighbours = _materialize(both)
-    labels = _materialize(nodes.select("node", F.col("node").alias("label")))
-    while True:
-        offered = labels.join(neighbours, labels["node"] == neighbours["src"]).select(
-            F.col("dst").alias("node"), "label"
-        )
-        hop = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        jump = hop.alias("h").join(
-            hop.select(F.col("node").alias("target"), F.col("label").alias("target_label")),
-            F.col("h.label") == F.col("target"),
-            "left",
+
+    def between(a: str, b: str) -> tuple[Column, Column]:
+        return F.greatest(a, b).alias("src"), F.least(a, b).alias("dst")
+
+    left = _materialize(edges.where("src <> dst").select(*between("src", "dst")).distinct())
+    labels = nodes.select("node", F.col("node").alias("component"))
+    while not left.isEmpty():
+        both = left.unionByName(left.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        step = _materialize(
+            both.groupBy(F.col("src").alias("from")).agg(F.min("dst").alias("next")).select("from", F.least("from", "next").alias("to"))
         )
-        updated = _materialize(
-            jump.select("node", F.least(F.col("label"), F.coalesce("target_label", F.col("label"))).alias("label"))
+        onward = step.select(F.col("from").alias("to"), F.col("to").alias("end"))
+        moves = _materialize(step.join(onward, "to").select("from", F.col("end").alias("to")))
+        src = moves.select(F.col("from").alias("src"), F.col("to").alias("a"))
+        dst = moves.select(F.col("from").alias("dst"), F.col("to").alias("b"))
+        left = _materialize(left.join(src, "src").join(dst, "dst").where("a <> b").select(*between("a", "b")).distinct())
+        labels = _materialize(
+            labels.join(moves, F.col("component") == F.col("from"), "left").select(
+                "node", F.coalesce("to", "component").alias("component")
+            )
         )
-        moved = updated.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old"))
-        if moved.isEmpty():
-            return updated.withColumnRenamed("label", "component")
-        labels = updated
+    return labels
 
 
 def _forward_min_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
