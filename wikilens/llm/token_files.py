@@ -23,9 +23,11 @@ that the writing tasks return, so leftovers of repeated tasks are never read.
 
 from __future__ import annotations
 
+import functools
 import os
 import posixpath
 import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -44,11 +46,24 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 ESCAPE = 15
 BLOCK = 1024
+PACK_BLOCKS = 512
 MARK = 0x3142385349444954
 FILE_IDS = 16_000_000  # ids after which a task starts another file
 MANIFEST = "part int, file int, uri string, n_docs long, n_ids long"
 
 
+def pack_all(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``pack`` in runs of ``PACK_BLOCKS`` blocks, which bounds the memory it takes."""
+    run = PACK_BLOCKS * BLOCK
+    parts, n_words, n_wide = [pack(ids[:0])], 0, 0
+    for i in range(0, len(ids), run):
+        words, offsets, wide = pack(ids[i : i + run])
+        words[words & np.uint64(15) == ESCAPE] += np.uint64(n_wide << 4)
+        parts.append((words, offsets + np.uint64(n_words), wide))
+        n_words, n_wide = n_words + len(words), n_wide + len(wide)
+    return tuple(np.concatenate(p) for p in zip(*parts, strict=True))
+
+
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Code ids; returns the words, each block's first word and the wide ids.
 
@@ -62,9 +77,10 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     blocks = -(-n // BLOCK)
     wide = ids >> np.uint64(60) > 0
     # Per id: the most ids from here on that fit one word, as a selector. Ids past the end count as zeros.
-    need = np.searchsorted(np.array([1 << int(b) for b in BITS], np.uint64), ids, "right")  # first selector wide enough
+    limits = np.array([1 << int(b) for b in BITS], np.uint64)
+    need = np.searchsorted(limits, ids, "right").astype(np.uint8)  # first selector wide enough
     padded = np.concatenate((need, np.zeros(COUNTS[0], need.dtype)))
-    best = np.full(n, -1)
+    best = np.full(n, -1, np.int8)
     longest, reach = padded, 1
     for s in range(len(COUNTS) - 1, -1, -1):  # from one wide id to sixty narrow ones
         count = int(COUNTS[s])
@@ -125,7 +141,7 @@ def unpack(words: np.ndarray, offsets: np.ndarray, wide: np.ndarray, n: int) ->
 
 def write_ids(uri: str, doc_ids: list[int | None], lengths: np.ndarray, ids: np.ndarray) -> None:
     """Write one file; documents without an id must come first."""
-    words, offsets, wide = pack(ids)
+    words, offsets, wide = pack_all(ids)
     none = sum(d is None for d in doc_ids)
     numbers = [len(words), len(offsets), len(wide), len(doc_ids), none, len(ids), BLOCK, MARK]
     names = np.array([0 if d is None else d for d in doc_ids], "<i8")
@@ -169,7 +185,7 @@ class CachedTokenizer:
 
     CUT = re.compile(r" (?=\S)")
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are plain text
         self.max_words = max_words
@@ -186,7 +202,7 @@ class CachedTokenizer:
         new = list(set().union(*pieces).difference(self.known))
         # A first piece's key is a space and its text; a key that starts otherwise had its space cut off.
         found = self.tokenizer.encode_batch_fast([w[1:] if w[:1] == " " else " " + w for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found), strict=True))
+        self.known.update(zip(new, (struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found), strict=True))
         end = end_id.to_bytes(4, "little")
         return [b"".join(map(self.known.__getitem__, p)) + end for p in pieces]
 
@@ -195,7 +211,13 @@ def tokenizer_file(spark: SparkSession, path: str) -> Callable[[], CachedTokeniz
     """Send a tokenizer's file to every executor once; tasks call the result to open it."""
     spark.sparkContext.addFile(path)
     name = path.rsplit("/", 1)[-1]
-    return lambda: CachedTokenizer(SparkFiles.get(name))
+    return lambda: _cached_tokenizer(SparkFiles.get(name))
+
+
+@functools.cache
+def _cached_tokenizer(path: str) -> CachedTokenizer:
+    """One per worker process, so later tasks know the words of earlier ones."""
+    return CachedTokenizer(path)
 
 
 def write_tokens(
