@@ -107,13 +107,19 @@ def _cut(long_texts: DataFrame, pattern: str, chunk: int, overlap: int) -> DataF
     heads = chunks.where("start > 0").select("key", "start", "head")
     tails = chunks.select("key", (F.col("start") + chunk).alias("start"), "tail")
     cuts = heads.join(tails, ["key", "start"]).select("key", "start", F.array_min(F.array_intersect("head", "tail")).alias("cut"))
-    unmet = cuts.where("cut IS NULL").select("key").distinct().withColumn("unmet", F.lit(True))
-    begins = cuts.withColumnRenamed("cut", "begin")
-    ends = cuts.select("key", (F.col("start") - chunk).alias("start"), F.col("cut").alias("end"))
-    placed = chunks.select("key", "start", "text").join(begins, ["key", "start"], "left").join(ends, ["key", "start"], "left").join(unmet, "key", "left")
+    # Each cut ends one chunk's piece and begins the next one's. The texts move once, to meet these numbers.
+    sides = F.explode(F.array(
+        F.struct("start", F.col("cut").alias("begin"), F.lit(None).cast("long").alias("end")),
+        F.struct((F.col("start") - chunk).alias("start"), F.lit(None).cast("long").alias("begin"), F.col("cut").alias("end")),
+    ))
+    unmet = cuts.groupBy("key").agg(F.bool_or(F.col("cut").isNull()).alias("unmet"))
+    bounds = cuts.select("key", sides.alias("side")).groupBy("key", "side.start").agg(
+        F.max("side.begin").alias("begin"), F.max("side.end").alias("end")
+    )
+    placed = chunks.select("key", "start", "text").join(bounds.join(unmet, "key"), ["key", "start"])
     begin = F.coalesce("begin", "start")
     piece = F.substring("text", (begin - F.col("start") + 1).cast("int"), F.coalesce(F.col("end") - begin, F.length("text")).cast("int"))
-    pieces = placed.where("unmet IS NULL").select("key", "start", piece.alias("text"))
+    pieces = placed.where("NOT unmet").select("key", "start", piece.alias("text"))
     part = F.struct("start", F.substring("text", F.lit(1), F.lit(chunk)).alias("text"))
     whole = placed.where("unmet").groupBy("key").agg(F.sort_array(F.collect_list(part)).alias("parts")).select(
         "key", F.lit(0).cast("long").alias("start"), F.concat_ws("", F.col("parts.text")).alias("text")
@@ -134,7 +140,7 @@ def encode(
     short = _encode(texts.where(~is_long), ranks, "doc_id", id_type)
     long_texts = materialize(texts.where(is_long).withColumn("key", F.monotonically_increasing_id()), "long-texts")
     pieces = _cut(long_texts.select("key", "text"), ranks.pattern, chunk, overlap)
-    place = pieces.select(F.struct("key", "start").alias("place"), "text").repartition("place")
+    place = pieces.select(F.struct("key", "start").alias("place"), "text")
     encoded = _encode(place, ranks, "place", "struct<key:bigint,start:bigint>")
     joined = encoded.groupBy("place.key").agg(
         F.sort_array(F.collect_list(F.struct("place.start", "ids"))).alias("pieces")  # one document's ids
