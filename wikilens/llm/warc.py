@@ -123,22 +123,25 @@ def write_archives(
     folder = folder or scratch_path(spark, "warc")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     html = F.coalesce("html", F.lit(""))
-    marked = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("sha1"))
+    marked = pages.select("page_id", F.octet_length(html).alias("size"), F.sha1(html.cast("binary")).alias("payload"))
     # Only payloads that occur again need a pointer; counts meet before the shuffle.
     first = (
-        marked.where(F.octet_length("html") >= min_revisit_bytes)
-        .groupBy("sha1")
-        .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
+        marked.where(F.col("size") >= min_revisit_bytes)
+        .groupBy("payload")
+        .agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1 AND refers_to IS NOT NULL")
         .drop("n")
     )
-    linked = marked.join(first, "sha1", "left").select(
-        "page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id")).alias("refers_to")
-    )
+    # A revisit's pointer is a small row that sorts just before its page, so the payloads move only once.
+    pointers = marked.join(first, "payload").where("page_id IS NULL OR page_id <> refers_to").select(
+        "page_id", "payload", "refers_to"
+    ).distinct()
+    rows = pages.select("page_id", "url", html.alias("html")).unionByName(pointers, allowMissingColumns=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, number, out = TaskContext.get().partitionId(), 0, None
         row: dict = {}
+        near, refers_to = None, {}  # pointers of the current page id, by payload digest
 
         def close() -> pa.RecordBatch:
             out.commit()
@@ -147,10 +150,17 @@ def write_archives(
         for batch in batches:
             for rows in slices(batch, "html", 4 << 20):
                 for page in rows.to_pylist():
+                    if page["page_id"] != near:
+                        near, refers_to = page["page_id"], {}
+                    if page["refers_to"] is not None:
+                        refers_to[page["payload"]] = page["refers_to"]
+                        continue
+                    payload = page["html"].encode()
+                    original = refers_to.get(hashlib.sha1(payload).hexdigest()) if refers_to else None
                     if out is None:
                         uri = posixpath.join(folder, f"pages-{part:05d}-{number:05d}.warc.gz")
                         out, row = PendingFile(uri), {"uri": uri, "n_records": 0, "n_bytes": 0, "sha1": hashlib.sha1()}
-                    data = record_bytes(page["page_id"], page["url"], page["html"].encode(), page["refers_to"], date)
+                    data = record_bytes(page["page_id"], page["url"], payload, original, date)
                     out.write(data)
                     row["sha1"].update(data)
                     row["n_records"] += 1
@@ -161,7 +171,7 @@ def write_archives(
         if out is not None:
             yield close()
 
-    ordered = linked.repartitionByRange(parts, "page_id").sortWithinPartitions("page_id", "url", "html")
+    ordered = rows.repartitionByRange(parts, "page_id").sortWithinPartitions("page_id", F.col("refers_to").isNull(), "url", "html")
     return materialize(ordered.mapInArrow(run, MANIFEST), "warc-files")
 
 
