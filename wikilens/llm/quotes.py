@@ -98,19 +98,20 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
     places = links.select(
         "message_id", F.coalesce("reply_to", "message_id").alias("up"), F.col("reply_to").isNotNull().cast("int").alias("depth")
     )
-    while True:
-        above = places.select(F.col("message_id").alias("up"), F.col("up").alias("top"), F.col("depth").alias("more"))
-        places = materialize(
-            places.join(above, "up").select("message_id", F.col("top").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "more"),
+    placed, moving = places.where("depth = 0"), places.where("depth > 0")
+    while not moving.isEmpty():
+        above = placed.unionByName(moving).select(F.col("message_id").alias("up"), F.col("up").alias("top"), F.col("depth").alias("more"))
+        moved = materialize(
+            moving.join(above, "up").select("message_id", F.col("top").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), "more"),
             "places",
         )
-        if places.where("more > 0").isEmpty():
-            break
-        places = places.drop("more")
+        # What points to the top of its conversation is done and moves no more.
+        placed = placed.unionByName(moved.where("more = 0").drop("more"))
+        moving = moved.where("more > 0").drop("more")
     return (
         parsed.select("message_id", "text")
         .join(links, "message_id")
-        .join(places.select("message_id", F.col("up").alias("conversation_id"), "depth"), "message_id")
+        .join(placed.select("message_id", F.col("up").alias("conversation_id"), "depth"), "message_id")
         .select("conversation_id", "depth", "message_id", "reply_to", "text")
         .orderBy("conversation_id", "depth", "message_id")
     )
