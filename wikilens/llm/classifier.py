@@ -69,7 +69,7 @@ def word_table(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(ROWS * WIDTH, np.int64)
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", 8 << 20):
                 add_contexts(rows.column("text"), table)
         if table.any():
             parts = [pa.compress(x.tobytes(), codec="zstd", asbytes=True) for x in np.split(table, BLOCKS)]
