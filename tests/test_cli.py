@@ -36,3 +36,11 @@ def test_text_report(spark, tmp_dir):
         with open(part, encoding="utf-8") as fh:
             body += fh.read()
     assert "Autore\tCategoria\tNum modifiche\n" in body and "anna\tStoria\t1\n" in body
+
+
+def test_query_names_resolve_to_entry_points():
+    from wikilens.__main__ import find_query
+    from wikilens.jobs import operations
+
+    for name in ("scan_table", "scan_tsv", "write_report", "project_by_position"):
+        assert find_query(name) is getattr(operations, name) and find_query(name).__module__ == operations.__name__

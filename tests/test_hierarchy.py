@@ -311,8 +311,12 @@ def test_subtree_top_authors_on_exports(spark, folder):
         if r.category is not None and r.author is not None:
             per_title[r.category][r.author] += 1
     totals = defaultdict(Counter)
+    beneath = defaultdict(set)
     for u, title in nodes.items():
         for v in set(bfs(u, edges)) | {u}:
+            beneath[v].add(title)
+    for v, titles in beneath.items():
+        for title in titles:
             totals[v].update(per_title.get(title, Counter()))
     expected = set()
     for v, counter in totals.items():

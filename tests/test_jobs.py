@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests import fixtures as fx
-from tests.conftest import data_dir, same_rows
+from tests.conftest import data_dir, duck, same_rows
+from wikilens.functions.text import is_ip_address
 from wikilens.jobs import reports, tables
+from wikilens.plans import leaves
+from wikilens.plans.authors import AUTHOR_CATEGORY_CHURN_SQL
 from wikilens.sources.tables import WikiTables
 
 
@@ -20,7 +25,43 @@ def test_current_last_author_rerun_leaves_table_unchanged(spark, tmp_dir):
     first = tables.current_last_author(spark, path, table_path=table).collect()
     again = tables.current_last_author(spark, path, table_path=table).collect()
     assert same_rows(first, again)
-    assert spark.read.parquet(table).select("batch_id").distinct().count() == 1
+
+
+def test_current_last_author_keeps_an_export_that_was_replaced(spark, tmp_dir):
+    columns = "page_id long, page_title string, category string, rev_id long, author string, rev_timestamp timestamp"
+    table, when = os.path.join(tmp_dir, "current"), datetime.datetime(2020, 1, 1)
+    for page in (1, 2, 2):
+        export = spark.createDataFrame([(page, "P", "C", page, "A", when)], columns)
+        export.write.mode("overwrite").parquet(os.path.join(tmp_dir, "lastauthor.parquet"))
+        found = tables.current_last_author(spark, tmp_dir, table_path=table)
+    assert sorted(r.page_id for r in found.collect()) == [1, 2]
+
+
+def test_author_category_churn_equals_sql(spark):
+    folder = data_dir("odd")
+    con = duck(folder)
+    con.execute(f"CREATE VIEW lastauthor_previous AS SELECT * FROM '{folder}/lastauthor_previous.parquet'")
+    assert same_rows(tables.author_category_churn(spark, folder).collect(), con.execute(AUTHOR_CATEGORY_CHURN_SQL).fetchall())
+
+
+def test_reports_return_names_that_look_like_null_marks(spark, tmp_dir):
+    named = spark.createDataFrame([("\\N", 1)], "category string, num_pages long")
+    assert reports.leaf_report(spark, named, os.path.join(tmp_dir, "r")).first().category == "\\N"
+
+
+def test_null_member_fails_the_derived_report_on_request(spark):
+    page = spark.createDataFrame([(1, "A", 14), (2, "B", 14)], "page_id long, page_title string, page_namespace int")
+    links = spark.createDataFrame([(1, "B", "subcat")], "cl_from long, cl_to string, cl_type string")
+    members = spark.createDataFrame([("x", "A"), (None, "A")], "page_title string, category string")
+    assert leaves.top_leaf_categories_derived(links, page, members).collect() == [("A", 1)]
+    with pytest.raises(PySparkException):
+        leaves.top_leaf_categories_derived(links, page, members, on_null="error").collect()
+
+
+def test_line_breaks_are_no_part_of_an_ip_address(spark):
+    # Made-up addresses.
+    names = spark.createDataFrame([("192.0.2.1",), ("192.0.2.1\n",), ("192.0.2.1\r",)], "author string")
+    assert [r[0] for r in names.select(is_ip_address(F.col("author"))).collect()] == [True, False, False]
 
 
 def test_current_last_author_upserts_a_second_export(spark, tmp_dir):

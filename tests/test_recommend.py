@@ -91,7 +91,7 @@ def test_category_suggestions_match_brute_force(spark):
             sets[r.page_id].add(r.category)
     holders = defaultdict(list)
     for page_id, cats in sets.items():
-        if len(cats) >= 2:
+        if cats:
             holders[frozenset(cats)].append(page_id)
     votes = defaultdict(lambda: defaultdict(lambda: [Fraction(0), 0]))
     for a, b in itertools.combinations(list(holders), 2):

@@ -29,7 +29,8 @@ def find_query(name: str):
     """The entry point ``name(spark, data_dir)`` among the job modules."""
     for module in QUERY_MODULES:
         fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_"):
+        # Modules also hold imported helpers, which take other arguments.
+        if callable(fn) and not name.startswith("_") and fn.__module__ == module.__name__:
             return fn
     raise SystemExit(f"unknown query: {name}")
 
@@ -68,14 +69,16 @@ def main(argv: list[str] | None = None) -> int:
             if not args.text:
                 parser.error("authors-from-text needs --text")
             path = posixpath.join(args.out, reports.AUTHOR_REPORT)
-            reports.top_categories_per_author_from_text_files(spark, args.text, path)
+            reports.top_categories_per_author_from_text_files(
+                spark, args.text, path, args.k, args.on_null, args.mode
+            )
         elif args.which == "stored-leaves":
             path = posixpath.join(args.out, reports.STORED_REPORT)
             reports.run_top_leaf_categories_stored(spark, path, args.table or "category", args.k, args.on_null, args.mode)
         else:
             path = posixpath.join(args.out, reports.DERIVED_REPORT)
             reports.run_top_leaf_categories_derived(
-                spark, path, args.links, args.page, args.members, args.k, args.mode
+                spark, path, args.links, args.page, args.members, args.k, args.on_null, args.mode
             )
     else:
         find_query(args.name)(spark, args.data_dir).write.mode(args.mode).parquet(args.out)

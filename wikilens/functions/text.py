@@ -51,7 +51,7 @@ def _ipv6_pattern() -> str:
 
 
 IPV6_PATTERN = _ipv6_pattern()
-IP_ADDRESS_PATTERN = rf"^(?:{IPV4_PATTERN}|{IPV6_PATTERN})$"
+IP_ADDRESS_PATTERN = rf"^(?:{IPV4_PATTERN}|{IPV6_PATTERN})\z"
 
 
 def is_ip_address(col: Column) -> Column:

@@ -86,10 +86,11 @@ def run_top_categories_per_author_from_text(
     lines: DataFrame,
     report_path: str,
     k: int = author_plans.DEFAULT_K,
+    on_null: str = "drop",
     mode: str = "overwrite",
 ) -> DataFrame:
     """Raw edit lines (a ``value`` column) -> the same per-author top-k report."""
-    result = author_plans.top_categories_per_author(parse_edit_lines(lines), k, on_null="drop")
+    result = author_plans.top_categories_per_author(parse_edit_lines(lines), k, on_null)
     return author_report(spark, result, report_path, mode)
 
 
@@ -113,12 +114,13 @@ def run_top_leaf_categories_derived(
     page_table: str = "page",
     members_table: str = "categoryrebuilt",
     k: int = leaf_plans.DEFAULT_K,
+    on_null: str = "drop",
     mode: str = "overwrite",
 ) -> DataFrame:
     """Catalog tables -> top-k derived leaves report."""
     members = project_by_position(scan_table(spark, members_table), (1, 2), ("page_title", "category"))
     result = leaf_plans.top_leaf_categories_derived(
-        scan_table(spark, links_table), scan_table(spark, page_table), members, k
+        scan_table(spark, links_table), scan_table(spark, page_table), members, k, on_null
     )
     return leaf_report(spark, result, report_path, mode)
 
@@ -139,9 +141,16 @@ def top_categories_per_author_from_text(spark: SparkSession, data_dir: str, repo
     return run_top_categories_per_author_from_text(spark, WikiTables(spark, data_dir).edit_lines, path)
 
 
-def top_categories_per_author_from_text_files(spark: SparkSession, text_path: str, report_path: str) -> DataFrame:
+def top_categories_per_author_from_text_files(
+    spark: SparkSession,
+    text_path: str,
+    report_path: str,
+    k: int = author_plans.DEFAULT_K,
+    on_null: str = "drop",
+    mode: str = "overwrite",
+) -> DataFrame:
     """The text job over plain text files (one edit line per line)."""
-    return run_top_categories_per_author_from_text(spark, scan_tsv(spark, text_path), report_path)
+    return run_top_categories_per_author_from_text(spark, scan_tsv(spark, text_path), report_path, k, on_null, mode)
 
 
 def top_leaf_categories_stored(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wikilens.config import job_path
 from wikilens.plans import audits, authors, leaves, links, members
 from wikilens.sinks.tables import write_table
-from wikilens.sinks.upsert import batch_key, read_log, write_batch
+from wikilens.sinks.upsert import BATCH_COL, read_log, read_log_or_none, write_batch
 from wikilens.sources.tables import WikiTables
 
 # lastauthor
@@ -53,6 +54,12 @@ def stale_lastauthor_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return authors.stale_lastauthor_rows(WikiTables(spark, data_dir).lastauthor)
 
 
+def author_category_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how often the last editor changed since the previous export."""
+    t = WikiTables(spark, data_dir)
+    return authors.author_category_churn(t.read("lastauthor_previous"), t.lastauthor)
+
+
 def author_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of distinct author spellings equal after NFC, trimming and lower-casing."""
     return authors.author_name_variants(WikiTables(spark, data_dir).lastauthor)
@@ -62,14 +69,15 @@ def current_last_author(spark: SparkSession, data_dir: str, table_path: str | No
     """Upsert ``lastauthor`` into the current last-author table and return the table.
 
     The incoming rows are reduced to one per (page_id, category) and written
-    as one batch of the table's upsert log, keyed by the input path; reading
-    resolves every key to its latest revision. Upserting the same input again
-    rewrites the same batch, so the table does not change.
+    as the next batch of the table's upsert log; reading resolves every key to
+    its latest revision. A new export adds to what earlier ones left, wherever it
+    lies, and upserting the same rows again does not change the table.
     """
     t = WikiTables(spark, data_dir)
-    source = t.path("lastauthor")
     path = table_path or job_path(spark, "tables", "current_last_author", data_dir)
-    write_batch(authors.current_last_author(t.lastauthor), path, batch_key(source))
+    log = read_log_or_none(spark, path)
+    newest = None if log is None else log.agg(F.max(BATCH_COL)).first()[0]
+    write_batch(authors.current_last_author(t.lastauthor), path, 0 if newest is None else newest + 1)
     return authors.current_last_author(read_log(spark, path))
 
 

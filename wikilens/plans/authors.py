@@ -359,3 +359,40 @@ SELECT author, MIN(day) AS session_start, MAX(day) AS session_end, COUNT(*) AS n
        CAST(SUM(n) AS BIGINT) AS num_rows
 FROM s GROUP BY author, session
 """
+
+
+def author_category_churn(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Per category, how many articles changed their last editor between two exports.
+
+    An article counts in a category if both exports have the pair and neither
+    last editor is NULL. Returns ``(category, num_compared, num_changed, change_rate)``.
+    """
+
+    def last(edits: DataFrame, name: str) -> DataFrame:
+        newest = F.max(F.struct("rev_id", "rev_timestamp", "author"))["author"]
+        return edits.where("category IS NOT NULL").groupBy("page_id", "category").agg(newest.alias(name))
+
+    both = last(previous, "before").join(last(current, "after"), ["page_id", "category"]).where(
+        "before IS NOT NULL AND after IS NOT NULL"
+    )
+    counts = both.groupBy("category").agg(
+        F.count(F.lit(1)).alias("num_compared"), F.count_if(F.col("before") != F.col("after")).alias("num_changed")
+    )
+    return counts.withColumn("change_rate", F.col("num_changed") / F.col("num_compared"))
+
+
+AUTHOR_CATEGORY_CHURN_SQL = """
+WITH ranked AS (
+  SELECT *, ROW_NUMBER() OVER (
+    PARTITION BY export, page_id, category ORDER BY rev_id DESC, rev_timestamp DESC, author DESC NULLS LAST
+  ) AS place
+  FROM (SELECT 'before' AS export, * FROM lastauthor_previous UNION ALL SELECT 'after', * FROM lastauthor)
+  WHERE category IS NOT NULL
+)
+SELECT a.category, COUNT(*) AS num_compared, COUNT(*) FILTER (a.author <> b.author) AS num_changed,
+       COUNT(*) FILTER (a.author <> b.author) / COUNT(*) AS change_rate
+FROM ranked a JOIN ranked b USING (page_id, category)
+WHERE a.export = 'before' AND b.export = 'after' AND a.place = 1 AND b.place = 1
+  AND a.author IS NOT NULL AND b.author IS NOT NULL
+GROUP BY a.category
+"""

@@ -65,8 +65,8 @@ def category_subtree_page_counts(page: DataFrame, links: DataFrame, members: Dat
     closure = transitive_closure(edges)
     # (node, node) for the category itself, then every (descendant, ancestor).
     within = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")).unionByName(
-        closure.select("src", "dst")
-    ).distinct()
+        closure.select("src", "dst").where("src <> dst")
+    )
     node_pages = (
         members.where(F.col("category").isNotNull())
         .select(F.col("category").alias("title"), "page_id")
@@ -154,18 +154,18 @@ def category_subtree_top_authors(
     nodes, edges = category_graph(page, links)
     closure = transitive_closure(edges)
     within = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")).unionByName(
-        closure.select("src", "dst")
-    ).distinct()
+        closure.select("src", "dst").where("src <> dst")
+    )
+    # A title that two pages beneath a category share counts once there.
+    titles = within.join(nodes.withColumnRenamed("node", "src"), "src").select("title", F.col("dst").alias("node")).distinct()
     counts = (
         lastauthor.where(F.col("author").isNotNull() & F.col("category").isNotNull())
         .groupBy(F.col("category").alias("title"), "author")
         .agg(F.count(F.lit(1)).alias("n"))
-        .join(nodes, "title")
-        .select(F.col("node").alias("src"), "author", "n")
     )
     totals = (
-        counts.join(within, "src")
-        .groupBy(F.col("dst").alias("node"), "author")
+        counts.join(titles, "title")
+        .groupBy("node", "author")
         .agg(F.sum("n").alias("num_edits"))
     )
     best = top_k_per_group(totals, ["node"], [F.col("num_edits").desc(), F.col("author")], k)

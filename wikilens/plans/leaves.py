@@ -157,9 +157,19 @@ GROUP BY m.category
 
 
 def top_leaf_categories_derived(
-    links: DataFrame, page: DataFrame, members: DataFrame, k: int = DEFAULT_K
+    links: DataFrame, page: DataFrame, members: DataFrame, k: int = DEFAULT_K, on_null: str = "drop"
 ) -> DataFrame:
-    """The ``k`` derived leaves with the most membership rows; ties by title."""
+    """The ``k`` derived leaves with the most membership rows; ties by title.
+
+    Membership rows with a NULL title or category are left out, or fail the job
+    with ``on_null="error"``.
+    """
+    if on_null == "error":
+        # In the values, not in a filter: the plan drops NULLs early, before a later filter could see them.
+        failing = F.raise_error(F.lit("NULL value in a membership row"))
+        members = members.withColumns({c: F.coalesce(c, failing) for c in ("page_title", "category")})
+    else:
+        members = apply_null_policy(members, ["page_title", "category"], on_null)
     return top_k(leaf_category_page_counts(links, page, members), "num_pages", ["category"], k)
 
 

@@ -108,7 +108,6 @@ def category_suggestions_for_pages(
     page: DataFrame,
     k: int = 3,
     threshold: float = 0.5,
-    min_categories: int = 2,
 ) -> DataFrame:
     """Categories to add to articles, voted by articles with similar category sets.
 
@@ -146,7 +145,7 @@ def category_suggestions_for_pages(
     set_members = memberships.join(weights.select(F.col("set_id").alias("page_id")), "page_id", "left_semi").select(
         F.col("page_id").alias("set_id"), "category"
     )
-    similar = similar_sets_exact(set_members, "set_id", "category", threshold, min_categories)
+    similar = similar_sets_exact(set_members, "set_id", "category", threshold, 1)
     edges = similar.select(F.col("a").alias("set_id"), F.col("b").alias("neighbour"), "jaccard").unionByName(
         similar.select(F.col("b").alias("set_id"), F.col("a").alias("neighbour"), "jaccard")
     )

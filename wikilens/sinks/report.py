@@ -4,8 +4,8 @@ A report is a folder of part files written in one ``DataFrameWriter`` commit
 to a shared path, each part with its own header. Sort the rows just before
 writing; a range-partitioned sort keeps the parts in order. Fields holding a
 tab, quote, newline or carriage return are quoted, surrounding spaces are
-kept, and a NULL is written as ``\\N`` so it stays distinct from an empty
-string. Write errors fail the job.
+kept, and a NULL is written as U+FFFF, which is no character and so no value's
+text. Write errors fail the job.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NULL_MARK = "\\N"
+NULL_MARK = "\uffff"
 
 _OPTIONS = {
     "sep": "\t",

@@ -16,7 +16,6 @@ snapshot plus only the batches written after it.
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 from collections.abc import Sequence
 
@@ -27,11 +26,6 @@ from pyspark.sql import functions as F
 BATCH_COL = "batch_id"
 
 
-def batch_key(*parts: str) -> int:
-    """A stable non-negative batch id derived from names (e.g. the input path)."""
-    return int(hashlib.sha1("\x00".join(parts).encode("utf-8")).hexdigest()[:12], 16)
-
-
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write ``df`` as batch ``batch_id`` of the log at ``path``, replacing that batch only."""
     (
