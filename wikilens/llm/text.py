@@ -51,6 +51,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20) -> Iter
         end = min(max(end, start + 1), len(batch))
         yield batch.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()  # an idle worker would keep it
 
 
 def word_spans(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray = WORDS) -> tuple[np.ndarray, np.ndarray]:
