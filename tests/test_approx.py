@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import data_dir, duck
-from wikilens.operators.sketches import frequent_items
 from wikilens.plans import approx
 from wikilens.sources.tables import WikiTables
 
@@ -66,16 +64,19 @@ def test_heavy_categories_bounds(spark, folder):
         assert abs(a - exact[cat]) <= 0.001 * n
 
 
-def test_frequent_items_error_bound_with_tiny_capacity(spark):
-    # Made-up skewed stream: one value holds a third of the rows.
-    rows = [("hot",)] * 300 + [(f"v{i % 97}",) for i in range(600)] + [(None,)] * 5
-    df = spark.createDataFrame(rows, "item string").repartition(3)
-    summary = frequent_items(df, "item", capacity=10)
-    merged = summary.where("kind = 'item'").groupBy("item").agg(F.sum("count").alias("c"))
-    total = summary.where("kind != 'item'").agg(F.sum("count")).first()[0]
-    assert total == 900
-    est = {r.item: r.c for r in merged.collect()}
-    assert 300 - 900 / 11 <= est["hot"] <= 300
+def test_heavy_categories_among_many_rare_ones(spark):
+    # Made-up skewed edits: one category holds a third of the rows, 20,000 hold one each.
+    rare = spark.range(20_000).selectExpr("concat('v', id) AS category")
+    hot = spark.range(10_000).selectExpr("'hot' AS category")
+    got = approx.approx_heavy_categories(hot.union(rare).repartition(3)).collect()
+    assert [r.category for r in got] == ["hot"]
+    assert abs(got[0].approx_rows - 10_000) <= 30
+
+
+def test_sketches_without_names(spark):
+    edits = spark.createDataFrame([("A", None), (None, "anna")], "category string, author string")
+    assert [tuple(r) for r in approx.approx_distinct_authors_per_category(edits).collect()] == [("A", 0)]
+    assert approx.approx_heavy_categories(edits.where("category IS NULL")).count() == 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.1"])

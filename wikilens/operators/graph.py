@@ -149,19 +149,41 @@ def _forward_min_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         labels = updated
 
 
+def _cycle_core(edges: DataFrame) -> DataFrame:
+    """Edges that survive repeatedly dropping nodes without in- or out-edges."""
+    current = _materialize(edges)
+    size = current.count()
+    while size:
+        has_out = current.select(F.col("src").alias("n")).distinct()
+        has_in = current.select(F.col("dst").alias("n")).distinct()
+        keep = has_out.join(has_in, "n", "left_semi")
+        trimmed = _materialize(
+            current.join(keep.withColumnRenamed("n", "src"), "src", "left_semi")
+            .join(keep.withColumnRenamed("n", "dst"), "dst", "left_semi")
+            .select("src", "dst")
+        )
+        trimmed_size = trimmed.count()
+        if trimmed_size == size:
+            return trimmed
+        current, size = trimmed, trimmed_size
+    return current
+
+
 def strongly_connected_groups(edges: DataFrame) -> DataFrame:
     """Strongly connected groups by forward/backward colouring (Orzan 2004).
 
-    Each round colours every remaining node with the smallest id that reaches
-    it; a node whose colour is itself is a root, and the root's group is the
+    Each round first peels off nodes that no cycle passes through: those that
+    lose all in- or all out-edges, again and again. It then colours every
+    remaining node with the smallest id that reaches it; a node whose colour is itself is a root, and the root's group is the
     nodes of its colour that reach it back, found by a backward walk inside
     the colour. Found groups are removed, as are edges between colours (no
     group spans two colours), and the rest repeats. Every step is a join over
     the remaining edges; nothing pairs nodes up. Returns
-    ``(node, group_id, group_size)`` for every node that has an edge, with
-    ``group_id`` the smallest member.
+    ``(node, group_id, group_size)`` for every node on a cycle, with
+    ``group_id`` the smallest member; nodes between two cycles may come as
+    groups of one.
     """
-    active = _materialize(edges.select("src", "dst").distinct())
+    active = _cycle_core(edges.select("src", "dst").distinct())
     found = []
     while not active.isEmpty():
         nodes = active.select(F.col("src").alias("node")).unionByName(active.select(F.col("dst").alias("node"))).distinct()
@@ -187,7 +209,7 @@ def strongly_connected_groups(edges: DataFrame) -> DataFrame:
         groups = _materialize(walk.known().select("node", F.col("color").alias("group_id")))
         found.append(groups)
         done = groups.select("node")
-        active = _materialize(
+        active = _cycle_core(
             inside.join(done.withColumnRenamed("node", "src"), "src", "left_anti")
             .join(done.withColumnRenamed("node", "dst"), "dst", "left_anti")
             .select("src", "dst")

@@ -48,11 +48,15 @@ def candidate_pairs(pairs: DataFrame, bands: int, rows_per_band: int) -> DataFra
     return left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
 
 
-def exact_overlap(candidates: DataFrame, pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``(a, b, size_a, size_b, shared, jaccard)`` for candidate pairs ``(a, b)``."""
+def exact_overlap(candidates: DataFrame, pairs: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """``(a, b, size_a, size_b, shared, jaccard)`` for candidate pairs ``(a, b)`` that reach ``threshold``.
+
+    Pairs whose sizes alone rule that out are dropped before their elements are compared.
+    """
     sa = sizes.select(F.col("set").alias("a"), F.col("size").alias("size_a"))
     sb = sizes.select(F.col("set").alias("b"), F.col("size").alias("size_b"))
-    sized = candidates.join(sa, "a").join(sb, "b")
+    fits = F.greatest("size_a", "size_b") * F.lit(threshold) <= F.least("size_a", "size_b") + F.lit(1e-9)
+    sized = candidates.join(sa, "a").join(sb, "b").where(fits)
     a_small = (F.col("size_a") < F.col("size_b")) | (
         (F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b"))
     )
@@ -67,7 +71,8 @@ def exact_overlap(candidates: DataFrame, pairs: DataFrame, sizes: DataFrame) ->
     walked = oriented.join(pairs.select(F.col("set").alias("walk"), "elem"), "walk")
     probed = walked.join(pairs.select(F.col("set").alias("probe"), "elem"), ["probe", "elem"], "left_semi")
     shared = probed.groupBy("a", "b", "size_a", "size_b").agg(F.count(F.lit(1)).alias("shared"))
-    return shared.withColumn("jaccard", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared")))
+    jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
+    return shared.withColumn("jaccard", jaccard).where(F.col("jaccard") >= threshold)
 
 
 def similar_sets(
@@ -81,8 +86,7 @@ def similar_sets(
 ) -> DataFrame:
     """Pairs of sets ``(a, b)``, ``a < b``, with exact Jaccard at least ``threshold``."""
     pairs, sizes = distinct_members(members, set_col, elem_col, min_size)
-    scored = exact_overlap(candidate_pairs(pairs, bands, rows_per_band), pairs, sizes)
-    return scored.where(F.col("jaccard") >= threshold)
+    return exact_overlap(candidate_pairs(pairs, bands, rows_per_band), pairs, sizes, threshold)
 
 
 def _min_overlap(fraction: float, size: F.Column) -> F.Column:
@@ -125,5 +129,4 @@ def similar_sets_exact(
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    scored = exact_overlap(candidates, pairs, sizes)
-    return scored.where(F.col("jaccard") >= threshold)
+    return exact_overlap(candidates, pairs, sizes, threshold)

@@ -1,65 +1,10 @@
-"""Bounded-memory summaries: frequent items and MinHash signatures.
-
-``frequent_items`` is the Misra-Gries summary (mergeable form, Agarwal et al.,
-"Mergeable Summaries", PODS 2012). Every task folds its Arrow batches into at
-most ``capacity`` counters, so memory per task is fixed however many rows or
-distinct values a partition holds, and only ``capacity`` rows per task are
-shuffled. A counter underestimates its item's true count by at most
-``n / (capacity + 1)``, also after summing the summaries of all tasks.
-
-``minhash_signatures`` computes, per set, the minimum of ``num_hashes``
-independent 64-bit hashes over its members as one partial + final aggregate.
-"""
+"""MinHash signatures of sets, as one partial + final aggregate."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TOTAL_MARK = "__total__"
-
-
-def _reduce(counts: dict, capacity: int) -> dict:
-    # Subtract the (capacity + 1)-th largest counter from every counter and keep
-    # the positive ones: at most `capacity` survive.
-    if len(counts) <= capacity:
-        return counts
-    threshold = sorted(counts.values(), reverse=True)[capacity]
-    return {k: v - threshold for k, v in counts.items() if v > threshold}
-
-
-def _summarize(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
-    counts: dict = {}
-    total = 0
-    for batch in batches:
-        items = batch["item"].dropna()
-        total += len(items)
-        for item, c in items.value_counts(sort=False).items():
-            counts[item] = counts.get(item, 0) + int(c)
-        counts = _reduce(counts, capacity)
-    yield pd.DataFrame(
-        {
-            "item": list(counts.keys()) + [None],
-            "count": list(counts.values()) + [total],
-            "kind": ["item"] * len(counts) + [TOTAL_MARK],
-        }
-    )
-
-
-def frequent_items(df: DataFrame, item_col: str, capacity: int) -> DataFrame:
-    """Per-task Misra-Gries summaries of the non-NULL values of ``item_col``.
-
-    Returns rows ``(item, count, kind)``; ``kind`` is ``"item"`` for a counter
-    and ``"__total__"`` for one row per task holding the number of non-NULL
-    values that task saw. Sum the counters per item and the totals to merge.
-    """
-    schema = "item string, count long, kind string"
-    items = df.select(F.col(item_col).cast("string").alias("item"))
-    return items.mapInPandas(lambda it: _summarize(it, capacity), schema)
-
 
 def minhash_signatures(members: DataFrame, set_col: str, element_col: str, num_hashes: int) -> DataFrame:
     """``(set_col, h0 .. h{num_hashes-1})``: per set, the minimum of each seeded hash."""

@@ -8,24 +8,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikilens.config import materialize
 from wikilens.operators.similarity import distinct_members, similar_sets
-from wikilens.operators.sketches import TOTAL_MARK, frequent_items
 
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct_authors_per_category(lastauthor: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL authors per category.
+def approx_distinct_authors_per_category(lastauthor: DataFrame, log_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct non-NULL authors per category.
 
-    With ``rsd=0.01`` nearly all estimates are within 3% and small counts
-    (linear-counting range) are exact or off by one.
+    A sketch starts as a short list and grows with its category, so small
+    categories take little memory and are counted exactly. With 2**14 registers
+    the standard error of large counts is under 1%.
     """
-    return (
+    author = F.when(F.col("author").isNotNull(), F.xxhash64("author"))
+    sketches = (
         lastauthor.where(F.col("category").isNotNull())
         .groupBy("category")
-        .agg(F.approx_count_distinct("author", rsd).cast("long").alias("approx_authors"))
+        .agg(F.hll_sketch_agg(author, log_registers).alias("sketch"))
     )
+    return sketches.select("category", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("long").alias("approx_authors"))
 
 
 def approx_category_size_quantiles(members: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -51,24 +52,23 @@ def approx_category_size_quantiles(members: DataFrame, accuracy: int = 10_000) -
     )
 
 
-def approx_heavy_categories(
-    lastauthor: DataFrame, support: float = 0.01, capacity: int = 2000
-) -> DataFrame:
+def approx_heavy_categories(lastauthor: DataFrame, support: float = 0.01, counters: int = 8000) -> DataFrame:
     """Categories holding at least ``support`` of all non-NULL-category rows.
 
-    One pass builds per-task Misra-Gries summaries of ``capacity`` counters;
-    the merged counter of a category underestimates it by at most
-    n / (capacity + 1). Reporting every counter at or above
-    ``support * n - n / (capacity + 1)`` therefore keeps every true heavy
-    category, and whatever it reports holds at least that share.
+    One pass keeps a frequent-items sketch of at most ``counters`` counters per
+    task. An estimate is never under the true count and exceeds it by at most
+    3.5 n / ``counters``, so no heavy category is missed and none is reported
+    that falls short of ``support`` by more than that share.
     """
-    summaries = materialize(frequent_items(lastauthor, "category", capacity), "heavy")
-    n = summaries.where(F.col("kind") == TOTAL_MARK).agg(F.sum("count")).scalar()
-    counters = summaries.where(F.col("kind") == "item").groupBy(F.col("item").alias("category")).agg(
-        F.sum("count").alias("approx_rows")
+    most = int(1.2 / support)  # more than can reach the support, estimates' error included
+    found = lastauthor.where(F.col("category").isNotNull()).agg(
+        F.expr(f"approx_top_k(category, {most}, {counters})").alias("items"), F.count(F.lit(1)).alias("n")
+    )
+    return (
+        found.select(F.explode("items").alias("top"), "n")
+        .where(F.col("top.count") >= F.lit(support) * F.col("n"))
+        .select(F.col("top.item").alias("category"), F.col("top.count").alias("approx_rows"))
     )
-    slack = F.lit(1.0 / (capacity + 1))
-    return counters.where(F.col("approx_rows") >= (F.lit(support) - slack) * n)
 
 
 def approx_similar_categories(

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wikilens.config import materialize
 from wikilens.operators.graph import (
     connected_components,
     distance_to_sources,
@@ -91,15 +90,12 @@ def category_subtree_page_counts(page: DataFrame, links: DataFrame, members: Dat
 def category_cycles(page: DataFrame, links: DataFrame) -> DataFrame:
     """Categories on a cycle of parent links, with their strongly connected group.
 
-    Nodes that lose all in- or out-edges are peeled off repeatedly first (they
-    cannot lie on a cycle); groups are then found by forward/backward
-    colouring. A node is reported when its group has two or more members or
+    A node is reported when its group has two or more members or
     it links to itself.
     """
     nodes, edges = category_graph(page, links)
-    core = _cycle_core(edges)
-    groups = strongly_connected_groups(core)
-    self_loops = core.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct()
+    groups = strongly_connected_groups(edges)
+    self_loops = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node")).distinct()
     on_cycle = groups.where(F.col("group_size") >= 2).unionByName(groups.join(self_loops, "node", "left_semi"))
     return nodes.join(on_cycle.distinct(), "node").select(
         F.col("node").alias("page_id"),
@@ -109,26 +105,6 @@ def category_cycles(page: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _cycle_core(edges: DataFrame) -> DataFrame:
-    """Edges that survive repeatedly dropping nodes without in- or out-edges."""
-    current = materialize(edges, "core")
-    size = current.count()
-    while True:
-        has_out = current.select(F.col("src").alias("n")).distinct()
-        has_in = current.select(F.col("dst").alias("n")).distinct()
-        keep = has_out.join(has_in, "n", "left_semi")
-        trimmed = materialize(
-            current.join(keep.withColumnRenamed("n", "src"), "src", "left_semi")
-            .join(keep.withColumnRenamed("n", "dst"), "dst", "left_semi")
-            .select("src", "dst"),
-            "core",
-        )
-        trimmed_size = trimmed.count()
-        if trimmed_size == size:
-            return trimmed
-        current, size = trimmed, trimmed_size
-
-
 def category_components(page: DataFrame, links: DataFrame) -> DataFrame:
     """Undirected connected groups: smallest member id and group size per category."""
     nodes, edges = category_graph(page, links)

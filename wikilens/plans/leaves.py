@@ -280,9 +280,13 @@ def category_leaf_history(links: DataFrame, page: DataFrame) -> DataFrame:
         .select("start", F.least("parent_start", no_leaves_since).alias("end"))
         .where(F.col("end").isNull() | (F.col("start") < F.col("end")))
     )
+    both = F.array(
+        F.struct(F.col("start").alias("month"), F.lit(1).alias("delta")),
+        F.struct(F.col("end").alias("month"), F.lit(-1).alias("delta")),
+    )
     changes = (
-        spans.select(F.col("start").alias("month"), F.lit(1).alias("delta"))
-        .unionByName(spans.where(F.col("end").isNotNull()).select(F.col("end").alias("month"), F.lit(-1).alias("delta")))
+        spans.select(F.inline(both))
+        .where(F.col("month").isNotNull())
         .groupBy("month")
         .agg(F.sum("delta").alias("delta"))
     )

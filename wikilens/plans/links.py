@@ -169,8 +169,10 @@ WHERE NOT EXISTS (SELECT 1 FROM page p WHERE p.page_namespace = 14 AND p.page_ti
 
 def redirects_in_categories(page: DataFrame, links: DataFrame) -> DataFrame:
     """Redirect pages that still have category links, with their link count."""
-    per_page = links.groupBy(F.col("cl_from").alias("page_id")).agg(F.count(F.lit(1)).alias("num_links"))
     redirects = page.where(F.col("page_is_redirect")).select("page_id", "page_title")
+    # Few pages are redirects, so only their links are grouped.
+    theirs = links.select(F.col("cl_from").alias("page_id")).join(redirects, "page_id", "left_semi")
+    per_page = theirs.groupBy("page_id").agg(F.count(F.lit(1)).alias("num_links"))
     return redirects.join(per_page, "page_id")
 
 

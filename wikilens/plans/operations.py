@@ -99,24 +99,21 @@ SELECT DISTINCT page_id, page_title FROM categorylinks JOIN page ON cl_from = pa
 
 
 def group_values(lastauthor: DataFrame) -> DataFrame:
-    """Per author (NULL included), its rows' categories sorted and joined by commas.
+    """Per author (NULL included), the distinct categories of its rows, sorted, each with its row count.
 
-    Rows are counted per (author, category) first, so a group's buffer holds
-    one entry per distinct category; repeats are expanded in the final string.
-    NULL categories are left out; an author with none gets NULL.
+    Rows are counted per (author, category) first, so an author's list has one
+    entry per distinct category however many rows repeat it. NULL categories
+    are left out; an author with none gets an empty list.
     """
-    counted = lastauthor.groupBy("author", "category").agg(F.count(F.lit(1)).alias("n"))
-    entries = F.sort_array(F.collect_list(F.when(F.col("category").isNotNull(), F.struct("category", "n"))))
-    grouped = counted.groupBy("author").agg(entries.alias("entries"))
-    values = F.flatten(F.transform("entries", lambda e: F.array_repeat(e["category"], e["n"].cast("int"))))
-    return grouped.select(
-        "author",
-        F.when(F.size("entries") > 0, F.array_join(values, ",")).alias("categories"),
-    )
+    counted = lastauthor.groupBy("author", "category").agg(F.count(F.lit(1)).alias("num_rows"))
+    entry = F.when(F.col("category").isNotNull(), F.struct("category", "num_rows"))
+    return counted.groupBy("author").agg(F.sort_array(F.collect_list(entry)).alias("categories"))
 
 
 GROUP_VALUES_SQL = """
-SELECT author, STRING_AGG(category, ',' ORDER BY category) AS categories FROM lastauthor GROUP BY author
+SELECT author, COALESCE(LIST(ROW(category, num_rows) ORDER BY category) FILTER (WHERE category IS NOT NULL), []) AS categories
+FROM (SELECT author, category, COUNT(*) AS num_rows FROM lastauthor GROUP BY author, category)
+GROUP BY author
 """
 
 

@@ -10,24 +10,41 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wikilens.config import materialize
 from wikilens.operators.ranking import top_k_per_group, with_global_position
 from wikilens.operators.similarity import similar_sets_exact
 from wikilens.plans.links import ARTICLE_NAMESPACE
 
 DEFAULT_RECOMMENDATIONS = 5
-# Authors with at most this many edited categories share one candidate request
-# of k + LIGHT_DEGREE items; heavier authors are grouped by degree (see below).
-LIGHT_DEGREE = 64
+TABLES = 8  # hash tables in which authors meet categories
+BUCKET = 20  # categories in a bucket, on average
+SALTS = 16  # copies of each category's factors, since popular ones are scored for every author
+
+
+def _dense_ids(values: DataFrame, order: list[Column], id_col: str) -> DataFrame:
+    """Consecutive integer ids 0..n-1 in the given total order (ALS needs ints)."""
+    return with_global_position(values, order, id_col).withColumn(id_col, (F.col(id_col) - 1).cast("int"))
+
+
+def _buckets(factors: DataFrame, rank: int, bits: int, seed: int) -> DataFrame:
+    """``(id, bucket)``: per table, on which side of ``bits`` random planes the factors lie."""
+    planes = np.random.default_rng(seed).normal(size=(rank, TABLES * bits))
 
+    @F.pandas_udf("array<long>")
+    def sides(vectors: pd.Series) -> pd.Series:
+        above = (np.stack(vectors.to_numpy()) @ planes > 0).reshape(-1, TABLES, bits)
+        return pd.Series(list((above @ (1 << np.arange(bits))) * TABLES + np.arange(TABLES)))
 
-def _dense_ids(values: DataFrame, col: str, id_col: str) -> DataFrame:
-    """Consecutive integer ids 0..n-1 for the distinct values of ``col`` (ALS needs ints)."""
-    distinct = values.select(col).distinct()
-    return with_global_position(distinct, [F.col(col)], id_col).withColumn(id_col, (F.col(id_col) - 1).cast("int"))
+    return factors.select("id", F.explode(sides("features")).alias("bucket"))
 
 
 def author_category_recommendations(
@@ -43,18 +60,26 @@ def author_category_recommendations(
 
     Returns ``(author, category, score, position)``. Confidence grows with the
     logarithm of the edit count, so one heavy pair does not drown the rest.
+
+    Not every category is scored for every author. An author's candidates are
+    the categories whose factors share a hash bucket with the author's own, and
+    the k + (categories edited) most edited ones, which hold at least k unedited
+    categories if there are so many.
     """
     counts = (
         lastauthor.where(F.col("author").isNotNull() & F.col("category").isNotNull())
         .groupBy("author", "category")
         .agg(F.count(F.lit(1)).alias("num_edits"))
     )
-    authors = _dense_ids(counts, "author", "uid")
-    categories = _dense_ids(counts, "category", "iid")
-    ratings = (
+    totals = counts.groupBy("category").agg(F.sum("num_edits").alias("total"))
+    authors = _dense_ids(counts.select("author").distinct(), [F.col("author")], "uid")
+    # The most edited category has id 0, so an id is also a place in the ranking.
+    categories = _dense_ids(totals, [F.col("total").desc(), F.col("category")], "iid").drop("total")
+    ratings = materialize(
         counts.join(authors, "author")
         .join(categories, "category")
-        .select("uid", "iid", F.log1p("num_edits").alias("confidence"))
+        .select("uid", "iid", F.log1p("num_edits").cast("float").alias("confidence")),
+        "ratings",
     )
     if ratings.isEmpty():
         return lastauthor.sparkSession.createDataFrame(
@@ -73,30 +98,30 @@ def author_category_recommendations(
         seed=seed,
     ).fit(ratings)
 
-    # An author needs k + (its own degree) candidates to be sure of k unedited
-    # ones. Authors are grouped by degree into power-of-two buckets, and each
-    # bucket asks for k + its upper bound, so the candidates kept stay within
-    # twice the number of edited pairs plus k per author. The loop runs over
-    # the handful of buckets, not over authors.
-    degree = ratings.groupBy("uid").agg(F.count(F.lit(1)).alias("degree"))
-    bucketed = degree.withColumn(
-        "bound",
-        F.when(F.col("degree") <= LIGHT_DEGREE, F.lit(LIGHT_DEGREE)).otherwise(
-            F.pow(F.lit(2), F.ceil(F.log2(F.col("degree")))).cast("long")
-        ),
+    num_categories = model.itemFactors.count()
+    bits = max(1, round(np.log2(num_categories / BUCKET)))
+    near = (
+        _buckets(model.userFactors, rank, bits, seed).withColumnRenamed("id", "uid")
+        .join(_buckets(model.itemFactors, rank, bits, seed).withColumnRenamed("id", "iid"), "bucket")
+        .select("uid", "iid")
+    )
+    last = F.least(F.count(F.lit(1)) + k, F.lit(num_categories)) - 1
+    popular = ratings.groupBy("uid").agg(last.cast("int").alias("last")).select(
+        "uid", F.explode(F.sequence(F.lit(0), "last")).alias("iid")
+    )
+    unseen_pairs = near.unionByName(popular).distinct().join(ratings.select("uid", "iid"), ["uid", "iid"], "left_anti")
+
+    users = model.userFactors.select(F.col("id").alias("uid"), F.col("features").alias("u"))
+    items = model.itemFactors.select(
+        F.col("id").alias("iid"), F.col("features").alias("v"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
     )
-    bounds = sorted(r.bound for r in bucketed.select("bound").distinct().collect())
-    parts = [
-        model.recommendForUserSubset(bucketed.where(F.col("bound") == b).select("uid"), k + int(b)) for b in bounds
-    ]
-    recs = parts[0]
-    for more in parts[1:]:
-        recs = recs.unionByName(more)
-
-    scored = recs.select("uid", F.explode("recommendations").alias("r")).select(
-        "uid", F.col("r.iid").alias("iid"), F.col("r.rating").cast("double").alias("score")
+    score = reduce(add, [F.col("u")[i].cast("double") * F.col("v")[i] for i in range(rank)])
+    unseen = (
+        unseen_pairs.withColumn("salt", F.col("uid") % SALTS)
+        .join(items, ["iid", "salt"])
+        .join(users, "uid")
+        .select("uid", "iid", score.alias("score"))
     )
-    unseen = scored.join(ratings.select("uid", "iid"), ["uid", "iid"], "left_anti")
     best = top_k_per_group(unseen, ["uid"], [F.col("score").desc(), F.col("iid")], k, rank_col="position")
     return best.join(authors, "uid").join(categories, "iid").select(
         "author", "category", "score", F.col("position").cast("long")
