@@ -196,24 +196,19 @@ def start_last_author_upsert(
 ) -> StreamingQuery:
     """Upsert streamed rows into the current last-author table, latest revision wins.
 
-    The state holds the best row per key; stale and late rows never replace a
-    newer one because the choice is a max over (rev_id, rev_timestamp, author).
+    The stream keeps no state: each batch is cut to its best row per key, and
+    reading the table picks the best over all batches. Stale and late rows never
+    replace a newer one because the choice is a max over (rev_id, rev_timestamp,
+    author).
     """
-    stream = _source(spark, landing, schema, files_per_batch)
-    best = stream.groupBy("page_id", "category").agg(
-        F.max(F.struct("rev_id", "rev_timestamp", F.col("author").isNotNull().alias("has_author"), "author")).alias(
-            "b"
-        )
-    )
-    rows = best.select(
-        "page_id",
-        "category",
-        F.col("b.rev_id").alias("rev_id"),
-        F.col("b.author").alias("author"),
-        F.col("b.rev_timestamp").alias("rev_timestamp"),
+    log_batch = _log_writer(table, lambda log: current_last_author(log.drop(BATCH_COL)), compact_every)
+    return _run(
+        _source(spark, landing, schema, files_per_batch),
+        lambda batch, batch_id: log_batch(current_last_author(batch), batch_id),
+        checkpoint,
+        "last_author_upsert",
+        available_now,
     )
-    sink = _log_writer(table, lambda log: current_last_author(log.drop(BATCH_COL)), compact_every)
-    return _run(rows, sink, checkpoint, "last_author_upsert", available_now)
 
 
 def read_last_author(spark: SparkSession, table: str) -> DataFrame:
