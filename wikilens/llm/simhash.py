@@ -222,19 +222,14 @@ def drop_near_duplicates(
     Of repeated rows with that id, one stays. Rows with null ids stay only if
     their group has no other.
     """
-    mark = "__fingerprint"
-    prints = materialize(
-        docs.select(F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle).alias("fingerprint")), "prints"
-    )
-    heads = (
-        fingerprint_groups(prints, radius)
-        .where("fingerprint = keeper")
-        .select(F.col("keeper").alias(mark), F.col("component_id").alias("__first"))
-    )
-    return (
-        docs.withColumn(mark, fingerprint(F.col(text_col), shingle))
-        .join(heads, mark)
-        .where(F.col(id_col).eqNullSafe(F.col("__first")))
-        .dropDuplicates([mark])
-        .drop(mark, "__first")
+    mark, row = "__fingerprint", "__row"
+    # Stored, so that fingerprints are computed once and row numbers stay the same.
+    marked = materialize(
+        docs.withColumn(mark, fingerprint(F.col(text_col), shingle)).withColumn(row, F.monotonically_increasing_id()),
+        "marked",
     )
+    # Ordered by id with null ids last; the row number settles which of repeated rows stays.
+    order = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col(row).alias("row"))
+    groups = fingerprint_groups(marked.select(order.alias("doc_id"), F.col(mark).alias("fingerprint")), radius)
+    kept = groups.where("fingerprint = keeper").select(F.col("component_id.row").alias(row))
+    return marked.join(kept, row, "left_semi").drop(mark, row)
