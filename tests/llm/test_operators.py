@@ -223,6 +223,21 @@ def test_packed_ids_round_trip(top, tmp_path):
     assert (np.concatenate([r[2] for r in runs]) == ids).all() and len(runs) > 1
 
 
+def test_cut_texts_give_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    marks = [" ", " ", "\n", "\t", "\v", "\x1c", "\x7f", "\x85", "\u00a0", "\u2003", "\u3000", "\u200b", "'s", "'", ".", "7", "a", "the", "\u00e9", "\u65e5",
+             "<|endoftext|>"]
+    rng = np.random.default_rng(3)
+    texts = [None, "", " ", "  ", "x ", *("".join(rng.choice(marks, n)) for n in rng.integers(0, 15, 5000))]
+    path = tokenizer("byte_bpe_50k.json")
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    whole = [[*plain.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    ids, lengths = token_files.CachedTokenizer(path).encode(pa.array(texts), 2)
+    assert lengths.tolist() == list(map(len, whole)) and ids.tolist() == sum(whole, [])
+
+
 def test_token_files_hold_the_tokenizers_ids(spark, odd, nothing):
     from tokenizers import Tokenizer
 

@@ -26,13 +26,11 @@ from __future__ import annotations
 import functools
 import os
 import posixpath
-import re
-import struct
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,7 +38,7 @@ from tokenizers import Tokenizer
 
 from wikilens.config import materialize, scratch_path
 from wikilens.llm.files import open_file, write_file
-from wikilens.llm.text import slices
+from wikilens.llm.text import slices, utf8
 
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
@@ -176,14 +174,21 @@ def read_ids(uri: str, max_ids: int = 1 << 20) -> Iterator[tuple[list[int | None
 
 
 class CachedTokenizer:
-    """Encodes texts through the tokenizers library, each distinct word once.
+    """Encodes texts through the tokenizers library, each distinct piece once.
 
-    Byte-level BPE never joins the characters around a single space before a
-    word, so a text is cut there, and the ids of known pieces are reused. The
+    Byte-level BPE joins nothing across two kinds of places, so a text is cut
+    there, and the ids of known pieces are reused: before a space that a word
+    follows, and between an ASCII letter and any other ASCII character but an
+    apostrophe. A space before a byte that may begin white space is no cut. The
     store is emptied when full; this changes no result.
     """
 
-    CUT = re.compile(r" (?=\S)")
+    OPENS_WORD = np.ones(256, bool)
+    OPENS_WORD[[*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False
+    LETTER = np.zeros(256, bool)
+    LETTER[[*range(65, 91), *range(97, 123)]] = True
+    ENDS_WORD = ~LETTER
+    ENDS_WORD[[0x27, *range(0x80, 0x100)]] = False
 
     def __init__(self, path: str, max_words: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
@@ -191,20 +196,32 @@ class CachedTokenizer:
         self.max_words = max_words
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str], end_id: int) -> list[bytes]:
-        """The ids of each text and the end id, as little-endian unsigned 32-bit integers."""
-        pieces = [self.CUT.split(t) for t in texts]
-        # All pieces but a text's first follow a space; the first is kept apart by a mark no piece begins with.
-        for p in pieces:
-            p[0] = " " + p[0]
+    def _pieces(self, data: np.ndarray, bounds: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """All texts cut into pieces, and each text's first piece (one more than texts)."""
+        cut = np.zeros(len(data) + 1, bool)
+        cut[:-2] = (data[:-1] == 0x20) & self.OPENS_WORD[data[1:]]
+        last = bounds[bounds > 0] - 1
+        cut[last] = False  # a text's last space does not precede the next text
+        cut[1:-1] |= self.LETTER[data[:-1]] & self.ENDS_WORD[data[1:]]
+        cut[bounds] = True
+        edges = np.flatnonzero(cut)
+        pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
+        return pieces.dictionary_encode(), np.searchsorted(edges, bounds)
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts (null: empty), each followed by the end id, and each text's number of ids."""
+        pieces, first = self._pieces(*utf8(texts))
+        words = pieces.dictionary.to_pylist()
         if len(self.known) > self.max_words:
             self.known.clear()
-        new = list(set().union(*pieces).difference(self.known))
-        # A first piece's key is a space and its text; a key that starts otherwise had its space cut off.
-        found = self.tokenizer.encode_batch_fast([w[1:] if w[:1] == " " else " " + w for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found), strict=True))
-        end = end_id.to_bytes(4, "little")
-        return [b"".join(map(self.known.__getitem__, p)) + end for p in pieces]
+        new = [w for w in words if w not in self.known]
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update(zip(new, (array("I", e.ids).tobytes() for e in found), strict=True))
+        coded = pa.array([self.known[w] for w in words], pa.large_binary()).take(pieces.indices)
+        _, offsets, data = coded.buffers()
+        ends = np.frombuffer(offsets, np.int64)[first] // 4
+        ids = np.frombuffer(data, np.uint32)[: ends[-1]] if ends[-1] else np.empty(0, np.uint32)
+        return np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
 
 
 def tokenizer_file(spark: SparkSession, path: str) -> Callable[[], CachedTokenizer]:
@@ -237,25 +254,26 @@ def write_tokens(
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
         encoder, part, number = tokenizer(), TaskContext.get().partitionId(), 0
         names: list[int | None] = []
-        coded: list[bytes] = []
+        lengths: list[np.ndarray] = []
+        coded: list[np.ndarray] = []
         size = 0
 
         def flush() -> pa.RecordBatch:
             uri = posixpath.join(folder, f"tokens-{part:05d}-{number:05d}.s8b")
-            lengths = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-            write_ids(uri, names, lengths, np.frombuffer(b"".join(coded), "<u4"))
-            row = {"part": part, "file": number, "uri": uri, "n_docs": len(names), "n_ids": int(lengths.sum())}
-            names.clear()
-            coded.clear()
+            write_ids(uri, names, np.concatenate(lengths), np.concatenate(coded))
+            row = {"part": part, "file": number, "uri": uri, "n_docs": len(names), "n_ids": size}
+            for held in (names, lengths, coded):
+                held.clear()
             return pa.RecordBatch.from_pylist([row], schema=pa.schema(
                 [("part", pa.int32()), ("file", pa.int32()), ("uri", pa.string()), ("n_docs", pa.int64()), ("n_ids", pa.int64())]))
 
         for batch in batches:
             for rows in slices(batch, "text", 4 << 20):
                 names += rows.column("doc_id").to_pylist()
-                new = encoder.encode(pc.fill_null(rows.column("text"), "").to_pylist(), end_id)
-                coded += new
-                size += sum(map(len, new)) // 4
+                ids, counts = encoder.encode(rows.column("text"), end_id)
+                coded.append(ids)
+                lengths.append(counts)
+                size += len(ids)
                 if size >= FILE_IDS:
                     yield flush()
                     number, size = number + 1, 0
