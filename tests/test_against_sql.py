@@ -9,10 +9,11 @@ import pytest
 
 from tests.conftest import data_dir, duck, rows_of, same_rows
 from wikilens.jobs import approx as approx_jobs
+from wikilens.jobs import hierarchy as hierarchy_jobs
 from wikilens.jobs import operations as operation_jobs
 from wikilens.jobs import reports as report_jobs
 from wikilens.jobs import tables as table_jobs
-from wikilens.plans import audits, authors, leaves, links, members, operations
+from wikilens.plans import audits, authors, hierarchy, leaves, links, members, operations
 
 CASES = {
     "top_categories_per_author": (report_jobs.top_categories_per_author, authors.TOP_CATEGORIES_PER_AUTHOR_SQL),
@@ -68,6 +69,8 @@ CASES = {
     "daily_category_edits": (table_jobs.daily_category_edits, authors.DAILY_CATEGORY_EDITS_SQL),
     "author_activity_sessions": (table_jobs.author_activity_sessions, authors.AUTHOR_ACTIVITY_SESSIONS_SQL),
     "category_member_counts": (table_jobs.category_member_counts, members.CATEGORY_MEMBER_COUNTS_SQL),
+    "author_topic_profiles": (hierarchy_jobs.author_topic_profiles, hierarchy.AUTHOR_TOPIC_PROFILES_SQL),
+    "unreachable_categories": (hierarchy_jobs.unreachable_categories, hierarchy.UNREACHABLE_CATEGORIES_SQL),
 }
 
 OPERATIONS = {

@@ -42,3 +42,15 @@ def category_subtree_top_authors(spark: SparkSession, data_dir: str) -> DataFram
     """For each category, the five authors with the most last-edit rows in it or beneath it."""
     t = WikiTables(spark, data_dir)
     return hierarchy.category_subtree_top_authors(t.page, t.categorylinks, t.lastauthor)
+
+
+def author_topic_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each author's last-edit rows spread over the top-level topics."""
+    t = WikiTables(spark, data_dir)
+    return hierarchy.author_topic_profiles(t.lastauthor, t.page, t.categorylinks)
+
+
+def unreachable_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories from which no root is reached except through a maintenance category."""
+    t = WikiTables(spark, data_dir)
+    return hierarchy.unreachable_categories(t.page, t.categorylinks, t.read("page_props"))

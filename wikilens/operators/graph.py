@@ -45,7 +45,7 @@ class _LevelStore:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
 
-def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataFrame:
+def transitive_closure(edges: DataFrame, max_levels: int | None = None, starts: DataFrame | None = None) -> DataFrame:
     """Every pair ``(src, dst)`` joined by a path of one or more edges, with the shortest ``distance``.
 
     Semi-naive breadth-first search: the pairs first found at level d are
@@ -53,11 +53,13 @@ def transitive_closure(edges: DataFrame, max_levels: int | None = None) -> DataF
     Levels are stored as partitions ``distance=d`` of one folder, so the pairs
     known so far are a single scan however many levels there are.
     ``max_levels`` bounds the number of levels only when given; by default the
-    walk runs until the closure is complete.
+    walk runs until the closure is complete. ``starts(src)`` limits the walk to
+    paths from those nodes.
     """
     step = _materialize(edges.select(F.col("src").alias("mid"), F.col("dst").alias("next")))
     walk = _LevelStore(edges.sparkSession, "closure", "distance", [("src", "bigint"), ("dst", "bigint")])
-    frontier = walk.add(1, edges.select("src", "dst"))
+    first = edges if starts is None else edges.join(starts, "src", "left_semi")
+    frontier = walk.add(1, first.select("src", "dst"))
     level = 1
     while max_levels is None or level < max_levels:
         extended = (

@@ -19,7 +19,7 @@ from wikilens.operators.graph import (
 )
 from wikilens.operators.ranking import top_k_per_group
 from wikilens.plans.leaves import filter_subcat_links
-from wikilens.plans.links import category_pages
+from wikilens.plans.links import category_pages, root_categories
 
 
 def category_graph(page: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -151,3 +151,101 @@ def category_subtree_top_authors(
         "author",
         F.col("num_edits").cast("long").alias("num_edits"),
     )
+
+
+def author_topic_profiles(lastauthor: DataFrame, page: DataFrame, links: DataFrame) -> DataFrame:
+    """How each author's last-edit rows spread over the top-level topics (the root categories).
+
+    A row counts once for every topic that its category is or lies beneath.
+    ``share`` is taken of all the author's rows, in a topic or not. Rows with a
+    NULL author or category are left out.
+    """
+    nodes, edges = category_graph(page, links)
+    roots = root_categories(page, links).select(F.col("page_id").alias("src")).distinct()
+    # Walking down from the roots leaves out all pairs between other categories.
+    beneath = transitive_closure(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")), starts=roots)
+    topics = (
+        beneath.select("src", "dst").unionByName(roots.select("src", F.col("src").alias("dst")))
+        .join(nodes.select(F.col("node").alias("src"), F.col("title").alias("topic")), "src")
+        .join(nodes.select(F.col("node").alias("dst"), F.col("title").alias("category")), "dst")
+        .select("topic", "category")
+        .distinct()
+    )
+    counts = lastauthor.where("author IS NOT NULL AND category IS NOT NULL").groupBy("author", "category").count()
+    totals = counts.groupBy("author").agg(F.sum("count").alias("total"))
+    return (
+        counts.join(topics, "category")
+        .groupBy("author", "topic")
+        .agg(F.sum("count").alias("num_edits"))
+        .join(totals, "author")
+        .select("author", "topic", "num_edits", (F.col("num_edits") / F.col("total")).alias("share"))
+    )
+
+
+_GRAPH_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT DISTINCT page_id AS id, page_title AS title FROM page WHERE page_namespace = 14 AND page_title IS NOT NULL
+), edges AS (
+  SELECT DISTINCT l.cl_from AS src, v.id AS dst
+  FROM categorylinks l JOIN nodes u ON u.id = l.cl_from JOIN nodes v ON v.title = l.cl_to WHERE l.cl_type = 'subcat'
+), roots AS (
+  SELECT id FROM nodes
+  WHERE title IN (SELECT cl_to FROM categorylinks WHERE cl_type = 'subcat' AND cl_to IS NOT NULL)
+    AND NOT EXISTS (SELECT 1 FROM categorylinks l WHERE l.cl_type = 'subcat' AND l.cl_from = id)
+)"""
+
+AUTHOR_TOPIC_PROFILES_SQL = _GRAPH_SQL + """, beneath AS (
+  SELECT id AS root, id AS node FROM roots
+  UNION SELECT b.root, e.src FROM beneath b JOIN edges e ON e.dst = b.node
+), topics AS (
+  SELECT DISTINCT r.title AS topic, n.title AS category
+  FROM beneath b JOIN nodes r ON r.id = b.root JOIN nodes n ON n.id = b.node
+), counted AS (
+  SELECT author, category FROM lastauthor WHERE author IS NOT NULL AND category IS NOT NULL
+)
+SELECT c.author, t.topic, COUNT(*) AS num_edits, COUNT(*) / ANY_VALUE(a.total) AS share
+FROM counted c JOIN topics t USING (category)
+JOIN (SELECT author, COUNT(*) AS total FROM counted GROUP BY author) a ON a.author = c.author
+GROUP BY c.author, t.topic
+"""
+
+
+def unreachable_categories(page: DataFrame, links: DataFrame, page_props: DataFrame) -> DataFrame:
+    """Categories from which parent links lead to no root unless they pass a maintenance category.
+
+    Maintenance categories are those with the page property ``hiddencat``; they
+    are not listed themselves. ``via_maintenance`` says whether a root is
+    reached once they may be passed.
+    """
+    nodes, edges = category_graph(page, links)
+    roots = root_categories(page, links).select(F.col("page_id").alias("node"))
+    hidden = page_props.where("pp_propname = 'hiddencat'").select(F.col("pp_page").alias("node")).distinct()
+
+    def without_hidden(df: DataFrame, column: str) -> DataFrame:
+        return df.join(hidden.withColumnRenamed("node", column), column, "left_anti")
+
+    reached = distance_to_sources(nodes, edges, roots).where("distance IS NOT NULL").select("node").distinct()
+    open_nodes = without_hidden(nodes, "node").distinct()
+    open_edges = without_hidden(without_hidden(edges, "src"), "dst")
+    openly = distance_to_sources(open_nodes, open_edges, without_hidden(roots, "node")).where("distance IS NOT NULL")
+    return (
+        open_nodes.join(openly.select("node"), "node", "left_anti")
+        .join(reached.withColumn("via", F.lit(True)), "node", "left")
+        .select(
+            F.col("node").alias("page_id"), F.col("title").alias("page_title"),
+            F.coalesce("via", F.lit(False)).alias("via_maintenance"),
+        )
+    )
+
+
+UNREACHABLE_CATEGORIES_SQL = _GRAPH_SQL + """, hidden AS (
+  SELECT DISTINCT pp_page AS id FROM page_props WHERE pp_propname = 'hiddencat' AND pp_page IS NOT NULL
+), reached AS (
+  SELECT id FROM roots UNION SELECT e.src FROM reached r JOIN edges e ON e.dst = r.id
+), openly AS (
+  SELECT id FROM roots WHERE id NOT IN (FROM hidden)
+  UNION SELECT e.src FROM openly r JOIN edges e ON e.dst = r.id WHERE e.src NOT IN (FROM hidden)
+)
+SELECT id AS page_id, title AS page_title, id IN (FROM reached) AS via_maintenance
+FROM nodes WHERE id NOT IN (FROM hidden) AND id NOT IN (FROM openly)
+"""
