@@ -71,6 +71,11 @@ CASES = {
     "category_member_counts": (table_jobs.category_member_counts, members.CATEGORY_MEMBER_COUNTS_SQL),
     "author_topic_profiles": (hierarchy_jobs.author_topic_profiles, hierarchy.AUTHOR_TOPIC_PROFILES_SQL),
     "unreachable_categories": (hierarchy_jobs.unreachable_categories, hierarchy.UNREACHABLE_CATEGORIES_SQL),
+    "redundant_category_memberships": (
+        hierarchy_jobs.redundant_category_memberships,
+        hierarchy.REDUNDANT_CATEGORY_MEMBERSHIPS_SQL,
+    ),
+    "rebuild_category_table": (table_jobs.rebuild_category_table, links.REBUILD_CATEGORY_TABLE_SQL),
 }
 
 OPERATIONS = {

@@ -54,3 +54,9 @@ def unreachable_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories from which no root is reached except through a maintenance category."""
     t = WikiTables(spark, data_dir)
     return hierarchy.unreachable_categories(t.page, t.categorylinks, t.read("page_props"))
+
+
+def redundant_category_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles' memberships in a category although they are also in one beneath it."""
+    t = WikiTables(spark, data_dir)
+    return hierarchy.redundant_category_memberships(t.page, t.categorylinks, t.categoryrebuilt)

@@ -220,6 +220,14 @@ def rebuild_category_membership(spark: SparkSession, data_dir: str, table_path:
     return spark.read.parquet(path)
 
 
+def rebuild_category_table(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Rebuild the category table with recounted counters, replace it, and return it read back."""
+    t = WikiTables(spark, data_dir)
+    path = table_path or job_path(spark, "tables", "category", data_dir)
+    write_table(links.rebuild_category_table(t.category, t.categorylinks), path)
+    return spark.read.parquet(path)
+
+
 def category_membership_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category: membership rows and distinct member articles."""
     return members.category_membership_totals(WikiTables(spark, data_dir).categoryrebuilt)

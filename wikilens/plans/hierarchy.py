@@ -249,3 +249,42 @@ UNREACHABLE_CATEGORIES_SQL = _GRAPH_SQL + """, hidden AS (
 SELECT id AS page_id, title AS page_title, id IN (FROM reached) AS via_maintenance
 FROM nodes WHERE id NOT IN (FROM hidden) AND id NOT IN (FROM openly)
 """
+
+
+def redundant_category_memberships(page: DataFrame, links: DataFrame, members: DataFrame) -> DataFrame:
+    """Articles' memberships in a category although they are also in one beneath it.
+
+    ``narrower`` lists those categories in title order. Categories on a common
+    cycle are not beneath each other.
+    """
+    nodes, edges = category_graph(page, links)
+    beneath = (
+        transitive_closure(edges).select("src", "dst")
+        .join(nodes.select(F.col("node").alias("src"), F.col("title").alias("narrow")), "src")
+        .join(nodes.select(F.col("node").alias("dst"), F.col("title").alias("category")), "dst")
+        .select("narrow", "category")
+        .distinct()
+    )
+    mutual = beneath.select(F.col("category").alias("narrow"), F.col("narrow").alias("category"))
+    beneath = beneath.join(mutual, ["narrow", "category"], "left_anti")
+    held = members.where("category IS NOT NULL").select("page_id", "category").distinct()
+    return (
+        held.withColumnRenamed("category", "narrow")
+        .join(beneath, "narrow")
+        .join(held, ["page_id", "category"], "left_semi")
+        .groupBy("page_id", "category")
+        .agg(F.sort_array(F.collect_list("narrow")).alias("narrower"))
+    )
+
+
+REDUNDANT_CATEGORY_MEMBERSHIPS_SQL = _GRAPH_SQL + """, paths AS (
+  SELECT src, dst FROM edges UNION SELECT p.src, e.dst FROM paths p JOIN edges e ON e.src = p.dst
+), beneath AS (
+  SELECT DISTINCT n.title AS narrow, w.title AS wide
+  FROM paths p JOIN nodes n ON n.id = p.src JOIN nodes w ON w.id = p.dst
+), held AS (SELECT DISTINCT page_id, category FROM categoryrebuilt WHERE category IS NOT NULL)
+SELECT a.page_id, a.category, LIST(b.category ORDER BY b.category) AS narrower
+FROM held a JOIN held b ON b.page_id = a.page_id JOIN beneath t ON t.narrow = b.category AND t.wide = a.category
+WHERE NOT EXISTS (SELECT 1 FROM beneath r WHERE r.narrow = t.wide AND r.wide = t.narrow)
+GROUP BY a.page_id, a.category
+"""

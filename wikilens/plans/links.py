@@ -7,10 +7,11 @@ types compare exactly too, so a stray ``Subcat`` is not a subcategory link.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikilens.functions.time import utc_month
+from wikilens.operators.ranking import with_global_position
 from wikilens.plans.leaves import filter_subcat_links
 
 CATEGORY_NAMESPACE = 14
@@ -280,3 +281,46 @@ WHERE c.cat_title IS NOT NULL AND (c.{stored} IS NULL OR c.{stored} <> COALESCE(
 CATEGORY_PAGE_COUNTER_DRIFT_SQL = _drift_sql("'page', 'subcat'", "cat_pages", "stored_pages", "derived_pages")
 CATEGORY_SUBCAT_COUNTER_DRIFT_SQL = _drift_sql("'subcat'", "cat_subcats", "stored_subcats", "derived_subcats")
 CATEGORY_FILE_COUNTER_DRIFT_SQL = _drift_sql("'file'", "cat_files", "stored_files", "derived_files")
+
+
+def rebuild_category_table(category: DataFrame, links: DataFrame) -> DataFrame:
+    """One category row per title in use, with counters recounted from the links.
+
+    A title keeps the smallest id of its rows; titles without a row are numbered
+    on from the highest id, in title order. Repeated links count once.
+    """
+    def has(*types: str) -> Column:
+        return F.max((F.col("cl_from").isNotNull() & F.coalesce(F.col("cl_type").isin(*types), F.lit(False))).cast("long"))
+
+    counters = (
+        links.where("cl_to IS NOT NULL")
+        .groupBy(F.col("cl_to").alias("cat_title"), "cl_from")
+        .agg(has("page", "subcat").alias("pages"), has("subcat").alias("subcats"), has("file").alias("files"))
+        .groupBy("cat_title")
+        .agg(F.sum("pages").alias("cat_pages"), F.sum("subcats").alias("cat_subcats"), F.sum("files").alias("cat_files"))
+    )
+    stored = category.where("cat_title IS NOT NULL").groupBy("cat_title").agg(F.min("cat_id").alias("cat_id"))
+    highest = category.agg(F.coalesce(F.max("cat_id"), F.lit(0)).alias("highest"))  # one row
+    added = with_global_position(counters.select("cat_title").join(stored, "cat_title", "left_anti"), ["cat_title"])
+    ids = stored.unionByName(
+        added.join(F.broadcast(highest)).select("cat_title", (F.col("highest") + F.col("position")).alias("cat_id"))
+    )
+    return ids.join(counters, "cat_title", "left").na.fill(0, ["cat_pages", "cat_subcats", "cat_files"]).select(
+        "cat_id", "cat_title", "cat_pages", "cat_subcats", "cat_files"
+    )
+
+
+REBUILD_CATEGORY_TABLE_SQL = """
+WITH stored AS (SELECT cat_title AS title, MIN(cat_id) AS id FROM category WHERE cat_title IS NOT NULL GROUP BY 1),
+added AS (
+  SELECT title, ROW_NUMBER() OVER (ORDER BY title) + (SELECT COALESCE(MAX(cat_id), 0) FROM category) AS id
+  FROM (SELECT DISTINCT cl_to AS title FROM categorylinks WHERE cl_to IS NOT NULL)
+  WHERE title NOT IN (SELECT title FROM stored)
+)
+SELECT t.id AS cat_id, t.title AS cat_title,
+  COUNT(DISTINCT cl_from) FILTER (cl_type IN ('page', 'subcat')) AS cat_pages,
+  COUNT(DISTINCT cl_from) FILTER (cl_type = 'subcat') AS cat_subcats,
+  COUNT(DISTINCT cl_from) FILTER (cl_type = 'file') AS cat_files
+FROM (FROM stored UNION ALL FROM added) t LEFT JOIN categorylinks l ON l.cl_to = t.title
+GROUP BY t.id, t.title
+"""
