@@ -348,6 +348,14 @@ def test_pieces_of_long_texts_give_the_ids_of_whole_texts(spark, odd, nothing):
     assert bpe.encode(odd, ranks).count() == odd.count() and bpe.encode(nothing, ranks).count() == 0
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\n\n\n", "  ", " \n\t"])
+def test_chunk_may_start_inside_a_paragraph_break(spark, gap):
+    ranks = bpe.Ranks(spark, tokenizer("byte_bpe_50k.tiktoken"))
+    text = ("one, two. " * 10)[:99] + gap + "Three, four. " * 12  # the second chunk starts after the gap's first character
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert bpe.encode(docs, ranks, chunk=100, overlap=30).first().ids == ranks.open().encode_ordinary(text)
+
+
 # WARC
 
 

@@ -71,9 +71,12 @@ def chunks_of(text: str, chunk: int, overlap: int) -> Iterator[tuple[int, str]]:
 
 
 def boundaries(text: str, start: int, pattern: regex.Pattern, whole: bool) -> list[int]:
-    """Places where a pre-token of this chunk ends; unless ``whole``, not those that more text could move."""
-    ends = [start + m.end() for m in pattern.finditer(text)]
-    return ends if whole else ends[:-2]
+    """Places where a pre-token of this chunk ends; unless ``whole``, not those that more text could move.
+
+    Places after white space are left out: a run of it splits differently where the text ends than before a word.
+    """
+    ends = [m.end() for m in pattern.finditer(text)]
+    return [start + end for end in (ends if whole else ends[:-2]) if not text[end - 1].isspace()]
 
 
 def _cut(long_texts: DataFrame, pattern: str, chunk: int, overlap: int) -> DataFrame:
