@@ -114,6 +114,20 @@ def test_bad_lines_are_removed_and_bad_documents_dropped(spark, nothing):
     assert quality_rules.keep_clean(nothing).columns == nothing.columns
 
 
+def test_phrases_in_clean_prose_remove_nothing():
+    rng = random.Random(11)
+    mention = "Readers may log in at the desk, where the privacy policy hangs. "
+    texts = [
+        mention + prose(rng, 80).replace("\n", " "),
+        prose(rng, 80) + "\nThe catalog in the hall shows each design in colour.\nBake the cookies until they are golden.",
+    ]
+    measures, cleaned = quality_rules.screen_texts(pa.array(texts))
+    assert measures["kept"].all() and cleaned.to_pylist() == texts
+    notices = ["Log in", "This site uses cookies.", "Click here to subscribe", "Please accept all cookies or read our cookie policy to go on to the page you want."]
+    _, cleaned = quality_rules.screen_texts(pa.array([texts[0] + "\n" + "\n".join(notices)]))
+    assert cleaned.to_pylist() == [texts[0] + "\n"]
+
+
 # quotations
 
 

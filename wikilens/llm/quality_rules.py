@@ -5,8 +5,9 @@ Three rules look at every line with a word in it:
 * punctuation: more than 1.5 punctuation characters per word, as in ``!!`` or
   ``###`` after every word;
 * navigation: menu separators such as ``|`` make up a fifth of at least five words;
-* boilerplate: a licence, cookie, login or sharing phrase, or a line that the
-  text has already had.
+* boilerplate: a licence, cookie, login or sharing phrase for every twelve words
+  or fewer, or a line that the text has already had. A long paragraph that
+  mentions such a phrase stays.
 
 Lines that fail are removed. A text is kept if it passes the base rules (50
 words or more, at most half of them in repeated three-word windows) and its
@@ -30,10 +31,13 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_LOSS = 0.3
 SHORT_BOILERPLATE = 12
+WORDS_PER_PHRASE = 12
 
 BOILERPLATE = (
-    r"(?i)all rights reserved|licensed under|released under the|terms of (use|service)|privacy policy|cookies"
-    r"|enable javascript|sign (in|up)|log in|subscribe|click here|share (this|on)|back to top|read more"
+    r"(?i)(?:^|[^\pL\pN])(?:all rights reserved|licensed under|released under the|terms of (?:use|service)|privacy policy"
+    r"|(?:we|site|website|page) uses? cookies|(?:accept|allow|reject|manage|our) (?:all )?cookies|use of cookies"
+    r"|cookie (?:policy|notice|settings|preferences)|enable (?:javascript|cookies)|sign (?:in|up)|log in|subscribe|click here"
+    r"|share (?:this|on)|back to top|read more)\b"
 )
 MENU_MARKS = ("|", "/", ">", "»", "·", "•", "›", "::", "||")
 
@@ -104,11 +108,12 @@ def screen_texts(texts: pa.Array) -> tuple[dict[str, np.ndarray], pa.Array]:
     if len(line_starts):
         offsets = pa.py_buffer(np.append(line_starts, line_ends[-1]).astype(np.int64))
         lines = pa.Array.from_buffers(pa.large_string(), len(line_starts), [None, offsets, pa.py_buffer(data)])
-        phrases = pc.match_substring_regex(lines, BOILERPLATE).to_numpy(zero_copy_only=False)
+        phrases = pc.count_substring_regex(lines, BOILERPLATE).to_numpy(zero_copy_only=False)
     else:
-        phrases = np.empty(0, bool)
+        phrases = np.empty(0, np.int64)
+    boilerplate = (phrases > 0) & (words <= WORDS_PER_PHRASE * phrases)
     junk = (words > 0) & (punctuation | navigation)
-    failed = (words > 0) & (junk | phrases | seen)
+    failed = (words > 0) & (junk | boilerplate | seen)
     charged = junk | (failed & (words > SHORT_BOILERPLATE))
     removed = np.bincount(line_row[failed], words[failed], len(texts)).astype(np.int64)
     lost = np.bincount(line_row[charged], words[charged], len(texts))
