@@ -128,6 +128,14 @@ def test_phrases_in_clean_prose_remove_nothing():
     assert cleaned.to_pylist() == [texts[0] + "\n"]
 
 
+def test_page_of_short_notices_is_dropped():
+    phrases = ("log in", "sign up", "share this", "click here")
+    notices = [f"{a}, {phrase} {b}." for phrase in phrases for a, b in zip(WORDS[:5], WORDS[6:11], strict=True)]
+    measures, _ = quality_rules.screen_texts(pa.array(["\n".join(notices), prose(random.Random(12), 100) + "\n" + "\n".join(notices[:5])]))
+    assert measures["n_words"][0] >= quality_rules.MIN_WORDS and not measures["base_failed"].any()
+    assert measures["kept"].tolist() == [False, True]
+
+
 # quotations
 
 

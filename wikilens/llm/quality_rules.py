@@ -11,8 +11,7 @@ Three rules look at every line with a word in it:
 
 Lines that fail are removed. A text is kept if it passes the base rules (50
 words or more, at most half of them in repeated three-word windows) and its
-failed lines hold at most 30 % of its words; boilerplate of at most 12 words
-is removed but not held against the text.
+failed lines hold at most 30 % of its words.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ from wikilens.llm.text import LINES, WORDS, mix, rows_of, slices, span_hashes, u
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 MAX_LOSS = 0.3
-SHORT_BOILERPLATE = 12
 WORDS_PER_PHRASE = 12
 
 BOILERPLATE = (
@@ -112,11 +110,8 @@ def screen_texts(texts: pa.Array) -> tuple[dict[str, np.ndarray], pa.Array]:
     else:
         phrases = np.empty(0, np.int64)
     boilerplate = (phrases > 0) & (words <= WORDS_PER_PHRASE * phrases)
-    junk = (words > 0) & (punctuation | navigation)
-    failed = (words > 0) & (junk | boilerplate | seen)
-    charged = junk | (failed & (words > SHORT_BOILERPLATE))
+    failed = (words > 0) & (punctuation | navigation | boilerplate | seen)
     removed = np.bincount(line_row[failed], words[failed], len(texts)).astype(np.int64)
-    lost = np.bincount(line_row[charged], words[charged], len(texts))
 
     base_failed = (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)
     measures = {
@@ -127,7 +122,7 @@ def screen_texts(texts: pa.Array) -> tuple[dict[str, np.ndarray], pa.Array]:
         "n_repeat_words": n_repeat,
         "words_removed": removed,
         "base_failed": base_failed,
-        "kept": ~base_failed & (lost <= MAX_LOSS * n_words),
+        "kept": ~base_failed & (removed <= MAX_LOSS * n_words),
     }
     return measures, _without(texts, data, bounds, line_starts[failed], line_ends[failed])
 
