@@ -152,6 +152,16 @@ def test_conversations_follow_quotations(spark):
     assert [(r.conversation_id, r.depth) for r in found] == sorted((r.conversation_id, r.depth) for r in found)
 
 
+def test_replies_may_quote_only_a_part(spark):
+    rows = [
+        (1, "Hi,\n\nthe roof leaks\nsince Monday.\n\nWho can come?\nBring a ladder."), (2, "Hi,\nlunch is at noon"),
+        (3, "I can\n> Who can come?"), (4, "Which side?\n> the roof\n> leaks since Monday."), (5, "Soup?\n> Hi,\n> lunch is at noon\n> [...]"),
+        (6, "Both\n> the roof leaks\n> Bring a ladder."), (7, "Not here\n> Hi,\n> this was never sent"), (8, "Now?\n> I can\n>> Who can come?"),
+    ]
+    found = quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r.message_id: r.reply_to for r in found} == {1: None, 2: None, 3: 1, 4: 1, 5: 2, 6: 1, 7: None, 8: 3}
+
+
 def test_long_reply_chain(spark):
     rows = [(i, f"message {i}" + (f"\n> message {i - 1}" if i else "")) for i in range(40)]
     found = quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()

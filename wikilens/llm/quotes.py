@@ -5,6 +5,10 @@ a depth is a passage: lower-cased, with everything but letters and digits
 reduced to single spaces, and hashed. A message answers the one whose own text is
 its first quoted passage. If that text occurs in several messages, the one that
 also quotes the next passage is preferred, then the one with the smallest id.
+
+Many replies quote only a part. If no message has the whole passage, each of its
+lines and paragraphs counts its words for the first message that has it among
+its own. The message with the most words is answered, if it has at least half of them.
 Only earlier messages (smaller ids) are answered, so replies form trees.
 
 Conversations are the trees. Each message's root and depth come from pointer
@@ -34,11 +38,25 @@ def _quoted_lines(text: Column) -> Column:
     return F.transform(F.split(text, r"\r?\n"), line)
 
 
+def _plain(text: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
+def _parts(passage: Column) -> Column:
+    """Hash and number of words of each distinct line and paragraph."""
+    parts = F.transform(F.concat(F.split(passage, r"\n\s*\n"), F.split(passage, r"\n")), _plain)
+    return F.transform(
+        F.filter(F.array_distinct(parts), lambda p: p != ""),
+        lambda p: F.struct(F.xxhash64(p).alias("key"), F.size(F.split(p, " ")).alias("words")),
+    )
+
+
 def parse(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """``(message_id, text, passages)``: a message's own text, and the normalised non-empty passages by depth.
 
     Lines that introduce a quotation are no part of the text. ``own`` tells
-    whether the first passage is the message's own.
+    whether the first passage is the message's own. ``own_parts`` and
+    ``quoted_parts`` are the parts of that and of the first quoted passage.
     """
     # A null text counts as empty; of repeated ids, the least text stays.
     texts = messages.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("message_id")).agg(
@@ -50,12 +68,14 @@ def parse(messages: DataFrame, id_col: str = "message_id", text_col: str = "text
     def at(depth: Column) -> Column:
         return F.array_join(F.transform(F.filter("lines", lambda x: x["depth"] == depth), lambda x: x["text"]), "\n")
 
-    split = lines.select("message_id", at(F.lit(0)).alias("text"), F.transform(depths, at).alias("raw"))
-    plain = F.transform("raw", lambda p: F.trim(F.regexp_replace(F.lower(p), r"[^\p{L}\p{N}]+", " ")))
+    split = lines.select("message_id", at(F.lit(0)).alias("text"), F.transform(depths, at).alias("raw")).select(
+        "message_id", "text", F.filter("raw", lambda p: _plain(p) != "").alias("raw"), (_plain(F.col("text")) != "").alias("own")
+    )
     return split.select(
         "message_id", F.trim(F.col("text"), F.lit(" \t\r\n")).alias("text"),
-        F.filter(plain, lambda p: p != "").alias("passages"),
-        F.col("text").rlike(r"[\p{L}\p{N}]").alias("own"),
+        F.transform("raw", _plain).alias("passages"), "own",
+        F.when(F.col("own"), _parts(F.get("raw", F.lit(0)))).alias("own_parts"),
+        _parts(F.get("raw", F.col("own").cast("int"))).alias("quoted_parts"),
     )
 
 
@@ -82,7 +102,20 @@ def replies(parsed: DataFrame) -> DataFrame:
     def earlier(name: str) -> Column:
         return F.when(F.col(name) < F.col("message_id"), F.col(name))
 
-    return linked.select("message_id", F.coalesce(earlier("by_context"), earlier("by_text")).alias("reply_to"))
+    whole = materialize(linked.select("message_id", F.coalesce(earlier("by_context"), earlier("by_text")).alias("by_whole")), "whole-quotes")
+    by_part = _partly_quoted(parsed, parsed.join(whole.where("by_whole IS NULL"), "message_id", "left_semi"))
+    return whole.join(by_part, "message_id", "left").select("message_id", F.coalesce("by_whole", "by_part").alias("reply_to"))
+
+
+def _partly_quoted(parsed: DataFrame, quoting: DataFrame) -> DataFrame:
+    """``(message_id, by_part)``: the earlier message that has most of what each ``quoting`` message quotes."""
+    # One row per part however many messages have it.
+    owners = parsed.select("message_id", F.explode("own_parts.key").alias("key")).groupBy("key").agg(F.min("message_id").alias("by_part"))
+    total = F.aggregate("quoted_parts", F.lit(0), lambda n, part: n + part["words"])
+    parts = quoting.select("message_id", total.alias("total"), F.inline("quoted_parts"))
+    found = parts.join(owners, "key").where("by_part < message_id").groupBy("message_id", "total", "by_part").agg(F.sum("words").alias("words"))
+    most = F.min(F.struct((-F.col("words")).alias("less"), "by_part"))
+    return found.where("2 * words >= total").groupBy("message_id").agg(most.alias("most")).select("message_id", "most.by_part")
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
