@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikilens.llm import bpe, classifier, mixing, ngram_lm, quality_rules, simhash, token_files, topk, warc
+from wikilens.llm import alignment, bpe, classifier, divergence, mixing, ngram_lm, quality_rules, repeats, simhash, token_files, topk, warc
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -106,3 +106,25 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC files and list the records read back from them."""
     return warc.read_archives(warc.write_archives(read(spark, data_dir, "pages")), payload=False).drop("url")
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document strings of 400 repeated bytes cover, and a checksum of what is left."""
+    found = repeats.remove_repeats(read(spark, data_dir, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"])
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers group and link in each document, and how common these links are."""
+    pair = alignment.tokenizer_pair(spark, tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    aligned = alignment.align(read(spark, data_dir, "documents"), pair)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.score(aligned, alignment.count_links(aligned)).withColumn("groups_sha256", digest).drop("groups")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return divergence.audit(read(spark, data_dir, "documents"))

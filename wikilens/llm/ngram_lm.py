@@ -27,31 +27,15 @@ from pyspark.sql import functions as F
 
 from wikilens.config import materialize, scratch_path
 from wikilens.llm.files import map_array, write_file
+from wikilens.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from wikilens.llm.text import rows_of, slices, span_hashes, utf8, word_spans
 
 END = np.uint64(1)  # the end token's hash
 BLOCK_TOKENS = 4_000_000  # tokens that a task counts before it sends its counts on
 
-_CODEC = "zstd"
 _PART = "part int, kind string, keys binary, counts binary, n long"
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress integers byte plane by byte plane, as their high bytes are mostly zero."""
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
-    return pa.compress(planes.tobytes(), codec=_CODEC, asbytes=True)
-
-
-def _unpack(data: bytes, n: int, dtype: str) -> np.ndarray:
-    size = np.dtype(dtype).itemsize
-    planes = np.frombuffer(pa.decompress(data, n * size, codec=_CODEC, asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(size, n).T).view(dtype).ravel()
-
-
-def _gaps(keys: np.ndarray) -> np.ndarray:
-    return np.diff(keys, prepend=np.uint64(0))
-
-
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct keys and the sum of each one's counts."""
     if not len(keys):
@@ -67,7 +51,7 @@ def _parts(kind: str, keys: np.ndarray, counts: np.ndarray, edges: np.ndarray) -
     cuts = np.append(np.searchsorted(keys, edges), len(keys))
     for part, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True)):
         if a < b:
-            yield {"part": part, "kind": kind, "keys": _pack(_gaps(keys[a:b])), "counts": _pack(counts[a:b]), "n": b - a}
+            yield {"part": part, "kind": kind, "keys": pack_sorted(keys[a:b]), "counts": pack(counts[a:b]), "n": b - a}
 
 
 def _batch(rows: list[dict]) -> pa.RecordBatch:
@@ -83,8 +67,8 @@ def _merge(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
     for row in table.to_batches():
         for k, packed, c, n in zip(*(row.column(x).to_pylist() for x in ("kind", "keys", "counts", "n")), strict=True):
             if k == kind:
-                keys.append(np.cumsum(_unpack(packed, n, "uint64"), dtype=np.uint64))
-                counts.append(_unpack(c, n, "int64"))
+                keys.append(unpack_sorted(packed, n))
+                counts.append(unpack(c, n, "int64"))
     return _add_up(np.concatenate(keys), np.concatenate(counts))
 
 
@@ -264,7 +248,7 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None, pa
         once = np.ones(len(keys), np.int64)
         for kind, ids in (("before", successor), *((f"after{i}", context[np.minimum(counts, 3) == i]) for i in (1, 2, 3))):
             rows += _parts(kind, *_add_up(ids, once[: len(ids)]), word_edges)
-        rows.append({"part": part, "kind": "file", "keys": str(keys[0]).encode(), "counts": _pack(np.array(_kinds(counts))), "n": len(keys)})
+        rows.append({"part": part, "kind": "file", "keys": str(keys[0]).encode(), "counts": pack(np.array(_kinds(counts))), "n": len(keys)})
         return pa.Table.from_batches([_batch(rows)])
 
     merged = materialize(
@@ -272,7 +256,7 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None, pa
     )
     pair_rows = merged.where("kind = 'file'").collect()
     pairs = _files(folder, "pairs", [{"part": r["part"], "n": r["n"], "first": r["keys"].decode()} for r in pair_rows])
-    pair_kinds = np.sum([_unpack(r["counts"], 4, "int64") for r in pair_rows], axis=0).tolist() if pair_rows else [0] * 4
+    pair_kinds = np.sum([unpack(r["counts"], 4, "int64") for r in pair_rows], axis=0).tolist() if pair_rows else [0] * 4
 
     def write_neighbours(table: pa.Table) -> pa.Table:
         part = table.column("part")[0].as_py()
