@@ -38,7 +38,8 @@ from wikilens.llm.token_files import CachedTokenizer
 
 CHUNK = 64 << 10
 FAN = 8  # neighbouring fragments that one task joins
-RUN_TOKENS = 400_000
+RUN_TOKENS = 200_000
+KNOWN_WORDS = 250_000  # words whose ids each tokenizer keeps
 WIDE_GROUP = 256  # links from which a group's repeated ids are counted instead of listed
 ALIGNED = "a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
 _LIST = pa.list_(pa.int32())
@@ -51,7 +52,7 @@ class CachedPieces:
     can be cut there. The store is emptied when full; this changes no result.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = KNOWN_WORDS):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         if any("▁" in p.lstrip("▁") for p in pieces):
@@ -88,7 +89,7 @@ class ByteLevel:
     """A byte-level BPE tokenizer's ids and the bytes of its tokens."""
 
     def __init__(self, path: str):
-        self.cached = CachedTokenizer(path)
+        self.cached = CachedTokenizer(path, KNOWN_WORDS)
         byte_of = _byte_of()
         size = self.cached.tokenizer.get_vocab_size()
         names = (self.cached.tokenizer.id_to_token(i) or "" for i in range(size))

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikilens.config import materialize
@@ -114,21 +114,21 @@ def shares(counts: np.ndarray, total: np.ndarray) -> np.ndarray:
     return whole + 1
 
 
-def _compare(table: pa.Table) -> pa.Table:
-    """Divergences within one run of a language's terms.
+def _compare(table: pa.Table, lang: str, first: int, size: int, lang_total: int) -> pa.Table:
+    """Divergences within one run of a language's terms, ``size`` ordinals from ``first``.
 
-    Rows have a source's number of occurrences of a term; sources without any
-    of these terms have a row with ``n`` 0. Returns sums for pairs of sources,
-    with the other one as ``other``, and for each source its terms of greatest value.
+    Rows have a source's number of occurrences of a term; one row of each
+    source has its total instead. Returns sums for pairs of sources, with the
+    other one as ``other``, and for each source its terms of greatest value.
     """
     sources, source = np.unique(table.column("source").to_numpy(), return_inverse=True)
-    first, size = table.column("first")[0].as_py(), table.column("size")[0].as_py()
+    places = table.column("ordinal").fill_null(first).to_numpy() - first
     counts = np.zeros((len(sources), size), np.int64)
-    np.add.at(counts, (source, table.column("ordinal").to_numpy() - first), table.column("n").to_numpy())
+    np.add.at(counts, (source, places), table.column("n").to_numpy())
     totals = np.zeros(len(sources), np.int64)
-    totals[source] = table.column("total").to_numpy()
+    np.maximum.at(totals, source, table.column("total").to_numpy())
     p = shares(counts, totals[:, None])
-    q = shares(counts.sum(0), np.int64(table.column("lang_total")[0].as_py()))
+    q = shares(counts.sum(0), np.int64(lang_total))
     out: list[tuple] = []
     for i, name in enumerate(sources):
         sums = ((p[i] - p) ** 2 // p).sum(1)
@@ -139,8 +139,7 @@ def _compare(table: pa.Table) -> pa.Table:
         out += [(name, None, first + int(terms[b]), int(values[b])) for b in best]
     columns = list(zip(*out, strict=True)) or [[]] * 4
     kinds = {"source": pa.string(), "other": pa.string(), "ordinal": pa.int64(), "value": pa.int64()}
-    lang = pa.array([table.column("lang")[0].as_py()] * len(out), pa.string())
-    return pa.table({"lang": lang} | {n: pa.array(c, k) for (n, k), c in zip(kinds.items(), columns, strict=True)})
+    return pa.table({"lang": pa.array([lang] * len(out), pa.string())} | {n: pa.array(c, k) for (n, k), c in zip(kinds.items(), columns, strict=True)})
 
 
 def audit(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -163,28 +162,33 @@ def audit(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
         "term-counts",
     )
     groups = materialize(texts.select("lang", "source").distinct(), "sources")
-    sizes = docs.sparkSession.createDataFrame(
-        [(lang, vocabulary.size(lang)) for lang in vocabulary.shards], "lang string, terms long"
+    # One row a language.
+    sources = {r["lang"]: r["n"] for r in groups.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    lang_totals = {r["lang"]: r["n"] + vocabulary.size(r["lang"]) for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    widths = {lang: max(CELLS // sources[lang], 1) for lang in lang_totals}
+
+    def of_lang(values: dict[str, int]) -> Column:
+        pairs = [F.lit(x) for pair in values.items() for x in pair]
+        return F.create_map(*pairs)[F.col("lang")].cast("long") if pairs else F.lit(None).cast("long")
+
+    def compare(table: pa.Table) -> pa.Table:
+        lang, first = table.column("lang")[0].as_py(), table.column("run")[0].as_py()
+        first *= widths[lang]
+        return _compare(table, lang, first, min(widths[lang], vocabulary.size(lang) - first), lang_totals[lang])
+
+    # Every source meets every run of its language's terms, with its total and a count of 0.
+    runs = of_lang({lang: -(-vocabulary.size(lang) // width) for lang, width in widths.items()})
+    present = groups.join(counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left").select(
+        "lang", "source", F.explode(F.sequence(F.lit(0).cast("long"), runs - 1)).alias("run"), F.lit(None).cast("long").alias("ordinal"),
+        F.lit(0).cast("long").alias("n"), (F.coalesce("total", F.lit(0)) + of_lang({k: vocabulary.size(k) for k in widths})).alias("total"),
     )
-    per_lang = groups.groupBy("lang").agg(F.count("*").alias("sources")).join(sizes, "lang").withColumn(
-        "width", F.greatest(F.floor(F.lit(CELLS) / F.col("sources")), F.lit(1))
+    placed = counts.select(
+        "lang", "source", F.floor(F.col("ordinal") / of_lang(widths)).alias("run"), "ordinal", "n", F.lit(0).cast("long").alias("total")
     )
-    runs = per_lang.select("lang", "terms", "width", F.explode(F.expr("sequence(0, (terms - 1) div width)")).alias("run"))
-    totals = groups.join(counts.groupBy("lang", "source").agg(F.sum("n").alias("n")), ["lang", "source"], "left").join(sizes, "lang").select(
-        "lang", "source", (F.coalesce("n", F.lit(0)) + F.col("terms")).alias("total")
-    )
-    lang_totals = counts.groupBy("lang").agg(F.sum("n").alias("n")).join(sizes, "lang").select(
-        "lang", (F.col("n") + F.col("terms")).alias("lang_total")
-    )
-    # Every source meets every run of its language's terms, with a count of 0 if it has none of them.
-    present = groups.join(runs, "lang").select("lang", "source", "run", (F.col("run") * F.col("width")).alias("ordinal"), F.lit(0).cast("long").alias("n"))
-    placed = counts.join(per_lang, "lang").select("lang", "source", F.expr("ordinal div width").alias("run"), "ordinal", "n")
     compared = materialize(
-        placed.unionByName(present)
-        .join(runs.select("lang", "run", (F.col("run") * F.col("width")).alias("first"),
-                          F.least("width", F.col("terms") - F.col("run") * F.col("width")).alias("size")), ["lang", "run"])
-        .join(totals, ["lang", "source"]).join(lang_totals, "lang")
-        .groupBy("lang", "run").applyInArrow(_compare, "lang string, source string, other string, ordinal long, value long"),
+        placed.unionByName(present).groupBy("lang", "run").applyInArrow(
+            compare, "lang string, source string, other string, ordinal long, value long"
+        ),
         "divergences",
     )
     sums = compared.where("other IS NOT NULL").groupBy("lang", "source", "other").agg(F.sum("value").alias("value"))
