@@ -16,6 +16,7 @@ puts each text together.
 from __future__ import annotations
 
 import functools
+import io
 import os
 import posixpath
 from array import array
@@ -39,41 +40,53 @@ from wikilens.llm.token_files import CachedTokenizer
 CHUNK = 64 << 10
 FAN = 8  # neighbouring fragments that one task joins
 RUN_TOKENS = 200_000
-KNOWN_WORDS = 250_000  # words whose ids each tokenizer keeps
+KNOWN_WORDS = 400_000  # words whose ids each tokenizer keeps
 WIDE_GROUP = 256  # links from which a group's repeated ids are counted instead of listed
 ALIGNED = "a array<int>, b array<int>, a_sizes array<int>, b_sizes array<int>"
 _LIST = pa.list_(pa.int32())
 
 
 class CachedPieces:
-    """Encodes texts by SentencePiece, each distinct piece once.
+    """Encodes texts by SentencePiece, each distinct part once.
 
-    No piece of the vocabulary has a space after another character, so a text
-    can be cut there. The store is emptied when full; this changes no result.
+    Merging never joins two neighbouring bytes that no piece of the vocabulary
+    holds side by side, so texts are cut there. The store of known parts is
+    emptied when full; this changes no result.
     """
 
     def __init__(self, path: str, max_words: int = KNOWN_WORDS):
         self.model = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
-        if any("▁" in p.lstrip("▁") for p in pieces):
-            raise ValueError("the vocabulary joins words across spaces")
         self.tokens = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.splits = np.ones((256, 256), bool)
+        for token in self.tokens:
+            held = np.frombuffer(token, np.uint8)
+            self.splits[held[:-1], held[1:]] = False
+        self.splits[:, 0x80:0xC0] = False  # a character stays whole
+        if not (self.splits[0x0A, :0x80].all() and self.splits[0x20, 0x0A]):
+            raise ValueError("the vocabulary joins line breaks to what surrounds them")
         self.max_words = max_words
-        self.known = {" ": array("i", [pieces.index("▁")]).tobytes()}
+        self.before = len(self.model.encode("\n"))
+        self.known: dict[str, bytes] = {}
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Whether a text can be cut before each byte but the first."""
+        return self.splits[data[:-1], data[1:]]
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts that begin with a space, and the offset of each text's first id."""
+        """The ids of parts of texts that begin where a text can be cut, and the offset of each part's first id."""
         cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = (data[1:] == 0x20) & (data[:-1] != 0x20)
+        cut[1:-1] = self.cuts(data)
         cut[bounds] = True
         edges = np.flatnonzero(cut)
         pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data)).dictionary_encode()
         words = pieces.dictionary.to_pylist()
         if len(self.known) > self.max_words:
-            self.known = {" ": self.known[" "]}
+            self.known.clear()
         new = [w for w in words if w not in self.known]
-        found = self.model.encode([w[1:] for w in new], num_threads=1)  # the model puts the space back
-        self.known.update(zip(new, (array("i", ids).tobytes() for ids in found), strict=True))
+        # The model puts a space before every text; a line break keeps it apart.
+        found = self.model.encode(["\n" + w for w in new], num_threads=1)
+        self.known.update(zip(new, (array("i", ids[self.before :]).tobytes() for ids in found), strict=True))
         coded = pa.array([self.known[w] for w in words], pa.large_binary()).take(pieces.indices)
         _, offsets, ids = coded.buffers()
         return np.frombuffer(ids, np.int32), np.frombuffer(offsets, np.int64)[np.searchsorted(edges, bounds)] // 4
@@ -236,16 +249,14 @@ def align_texts(texts: pa.Array, pair: Pair) -> dict[str, pa.Array]:
     return {"a": _lists(a, a_first), "b": _lists(b, b_first), "a_sizes": _lists(sizes[0], groups), "b_sizes": _lists(sizes[1], groups)}
 
 
-def byte_ranges(text: str, chunk: int) -> Iterator[dict]:
+def byte_ranges(text: str, chunk: int, pair: Pair) -> Iterator[dict]:
     """The ranges of both tokenizers in a long text with a space before it.
 
-    Byte-level BPE joins nothing before a space that a word follows,
-    SentencePiece nothing before a space that follows another character.
+    Byte-level BPE joins nothing before a space that a word follows.
     """
     data = np.frombuffer(b" " + text.encode(), np.uint8)
-    space = data[1:] == 0x20
-    opens = np.append(CachedTokenizer.OPENS_WORD[data[2:]], False)
-    cuts = [np.append(np.flatnonzero(safe) + 1, len(data)) for safe in (space & opens, space & (data[:-1] != 0x20))]
+    opens = (data[1:] == 0x20) & np.append(CachedTokenizer.OPENS_WORD[data[2:]], False)
+    cuts = [np.append(np.flatnonzero(safe) + 1, len(data)) for safe in (opens, pair.both[1].cuts(data))]
     goals = np.arange(chunk, len(data), chunk)
     a, b = (np.concatenate(([0], c[np.searchsorted(c, goals)], [len(data)])) for c in cuts)
     for i in range(len(a) - 1):
@@ -284,9 +295,10 @@ def _long_texts(texts: DataFrame, pair: Callable[[], Pair], chunk: int) -> DataF
     """``key`` and the groups of each text, from fragments joined as a tree."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        both = pair()
         for batch in batches:
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                for found in byte_ranges(text, chunk):
+                for found in byte_ranges(text, chunk, both):
                     yield pa.RecordBatch.from_pylist([{"key": key} | found])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -319,15 +331,17 @@ def _long_texts(texts: DataFrame, pair: Callable[[], Pair], chunk: int) -> DataF
             for i in range(len(batch)):
                 groups = _fragment(batch, i).whole().parts() if batch.column("same")[i].as_py() else [np.empty(0, np.int32)] * 4
                 lists = {n: _lists(g, np.array([0, len(g)])) for n, g in zip(("a", "b", "a_sizes", "b_sizes"), groups, strict=True)}
-                yield pa.RecordBatch.from_pydict({"key": batch.column("key")[i : i + 1]} | lists)
+                yield pa.RecordBatch.from_pydict({"key": batch.column("key")[i : i + 1], "groups": pa.array([_stored(lists)])})
 
-    return fragments.mapInArrow(finish, f"key long, {ALIGNED}")
+    return fragments.mapInArrow(finish, "key long, groups binary")
 
 
 def align(docs: DataFrame, pair: Callable[[], Pair], id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK) -> DataFrame:
-    """``(doc_id, a, b, a_sizes, b_sizes)`` of every row: both sides' ids and how many of them each group has.
+    """All texts' groups, in runs: ``doc_ids`` and, as an Arrow stream, a row of ``ALIGNED`` lists for each.
 
-    A text without tokens gives empty lists: null and empty ones, and those
+    The lists are both sides' ids and how many of them each group has;
+    ``score`` turns them into one row a document. They are empty for a text
+    without tokens: null and empty ones, and those
     whose tokens don't spell them, such as texts with the character U+2581.
     Repeated rows and null ids give a row each, an empty table none. Other
     columns are ignored.
@@ -340,23 +354,47 @@ def align(docs: DataFrame, pair: Callable[[], Pair], id_col: str = "doc_id", tex
         both = pair()
         for batch in batches:
             for rows in slices(batch, "text", 1 << 20):
-                yield pa.RecordBatch.from_pydict({"doc_id": rows.column("doc_id")} | align_texts(rows.column("text"), both))
+                ids = pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column("doc_id"))
+                yield pa.RecordBatch.from_pydict({"doc_ids": ids, "groups": pa.array([_stored(align_texts(rows.column("text"), both))])})
 
-    short = texts.where(~is_long).mapInArrow(run, f"doc_id {id_type}, {ALIGNED}")
+    short = texts.where(~is_long).mapInArrow(run, f"doc_ids array<{id_type}>, groups binary")
     long_texts = materialize(texts.where(is_long).withColumn("key", F.monotonically_increasing_id()), "long-texts")
-    joined = _long_texts(long_texts.select("key", "text"), pair, chunk).join(long_texts.select("key", "doc_id"), "key").drop("key")
+    joined = _long_texts(long_texts.select("key", "text"), pair, chunk).join(long_texts.select("key", "doc_id"), "key").select(
+        F.array("doc_id").alias("doc_ids"), "groups"
+    )
     return materialize(short.unionByName(joined), "alignments")
 
 
-def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch of alignments into runs of about ``RUN_TOKENS`` ids."""
-    ends = np.cumsum(pc.list_value_length(batch.column("b")).to_numpy(zero_copy_only=False))
-    start = 0
-    while start < len(batch):
-        stop = max(int(np.searchsorted(ends, (ends[start - 1] if start else 0) + RUN_TOKENS)), start + 1)
-        yield batch.slice(start, stop - start)
-        start = stop
-    pa.default_memory_pool().release_unused()
+def _stored(lists: dict[str, pa.Array]) -> bytes:
+    batch = pa.RecordBatch.from_pydict(lists)
+    sink = io.BytesIO()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:
+    """Document ids and their lists, about ``RUN_TOKENS`` ids at a time."""
+    for batch in batches:
+        for names, groups in zip(batch.column("doc_ids"), batch.column("groups"), strict=True):
+            rows = pa.ipc.open_stream(groups.as_buffer()).read_next_batch()
+            ends = np.cumsum(pc.list_value_length(rows.column("b")).to_numpy(zero_copy_only=False))
+            start = 0
+            while start < len(rows):
+                stop = max(int(np.searchsorted(ends, (ends[start - 1] if start else 0) + RUN_TOKENS)), start + 1)
+                yield names.values[start:stop], rows.slice(start, stop - start)
+                start = stop
+        pa.default_memory_pool().release_unused()
+
+
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order, and each key's place among them."""
+    coded = pa.array(keys).dictionary_encode()
+    distinct = coded.dictionary.to_numpy()
+    order = np.argsort(distinct)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    return distinct[order], place[coded.indices.to_numpy()]
 
 
 def links(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -393,12 +431,11 @@ def count_links(aligned: DataFrame, folder: str | None = None) -> SortedFiles:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in _runs(batch):
-                row, keys, _ = links(rows)
-                distinct, back = np.unique(keys, return_inverse=True)
-                once = np.unique(row * max(len(distinct), 1) + back) % max(len(distinct), 1)
-                yield pa.RecordBatch.from_pydict({"pair": distinct, "docs": np.bincount(once, minlength=len(distinct))})
+        for _, rows in _runs(batches):
+            row, keys, _ = links(rows)
+            distinct, back = _numbered(keys)
+            once = np.unique(row * max(len(distinct), 1) + back) % max(len(distinct), 1)
+            yield pa.RecordBatch.from_pydict({"pair": distinct, "docs": np.bincount(once, minlength=len(distinct))})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -429,7 +466,7 @@ def groups_text(rows: pa.RecordBatch) -> pa.Array:
     ids[np.arange(len(b)) + np.repeat(begin + na - np.cumsum(nb) + nb, nb)] = b
     mark[begin + na - 1] = 1
     mark[begin + na + nb - 1] = 2
-    distinct, back = np.unique(ids * 3 + mark, return_inverse=True)
+    distinct, back = _numbered(ids * 3 + mark)
     names = pa.array([f"{v // 3}{',|;'[v % 3]}" for v in distinct.tolist()], pa.large_string()).take(pa.array(back))
     groups = pc.list_value_length(rows.column("a_sizes")).to_numpy(zero_copy_only=False)
     first = np.append(begin, len(ids))[np.concatenate(([0], np.cumsum(groups)))]
@@ -447,23 +484,22 @@ def score(aligned: DataFrame, counts: SortedFiles) -> DataFrame:
     ``n_best`` is the number of links whose pair is the most common of its
     first id, ``count_sum`` the sum of all links' document counts.
     """
-    id_type = aligned.schema["doc_id"].dataType.simpleString()
+    id_type = aligned.schema["doc_ids"].dataType.elementType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = counts.open(("docs", "<i8"), ("best", "u1"))
-        for batch in batches:
-            for rows in _runs(batch):
-                row, keys, times = links(rows)
-                distinct, back = np.unique(keys, return_inverse=True)
-                places = known.find(distinct.astype(np.uint64))
-                docs, best = known.take("docs", places)[back], known.take("best", places)[back].astype(np.int64)
-                sums = [np.zeros(len(rows), np.int64) for _ in range(3)]
-                for total, values in zip(sums, (times, times * best, times * docs), strict=True):
-                    np.add.at(total, row, values)
-                lengths = {f"n_{n}": pc.list_value_length(rows.column(c)).cast(pa.int64()) for n, c in (("a", "a"), ("b", "b"), ("groups", "a_sizes"))}
-                yield pa.RecordBatch.from_pydict(
-                    {"doc_id": rows.column("doc_id")} | lengths | dict(zip(("n_links", "n_best", "count_sum"), sums, strict=True)) | {"groups": groups_text(rows)}
-                )
+        for names, rows in _runs(batches):
+            row, keys, times = links(rows)
+            distinct, back = _numbered(keys)
+            places = known.find(distinct.astype(np.uint64))
+            docs, best = known.take("docs", places)[back], known.take("best", places)[back].astype(np.int64)
+            sums = [np.zeros(len(rows), np.int64) for _ in range(3)]
+            for total, values in zip(sums, (times, times * best, times * docs), strict=True):
+                np.add.at(total, row, values)
+            lengths = {f"n_{n}": pc.list_value_length(rows.column(c)).cast(pa.int64()) for n, c in (("a", "a"), ("b", "b"), ("groups", "a_sizes"))}
+            yield pa.RecordBatch.from_pydict(
+                {"doc_id": names} | lengths | dict(zip(("n_links", "n_best", "count_sum"), sums, strict=True)) | {"groups": groups_text(rows)}
+            )
 
     return aligned.mapInArrow(
         run, f"doc_id {id_type}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
