@@ -30,6 +30,7 @@ from wikilens.llm.text import slices
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK = 32_768
+SINGLE = 100_000  # characters from which each match of the pattern is encoded on its own
 OVERLAP = 1_024
 
 
@@ -51,14 +52,21 @@ def _encoding(path: str, pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
+def _ids(text: str, encoding: tiktoken.Encoding, pattern: regex.Pattern) -> list[int]:
+    """A text's ids. The library gives up on white space of about a million characters, so long pieces are split here."""
+    if len(text) < SINGLE:
+        return encoding.encode_ordinary(text)
+    return [i for match in pattern.finditer(text) for i in encoding._encode_single_piece(match.group())]
+
+
 def _encode(texts: DataFrame, ranks: Ranks, keep: str, kept_type: str) -> DataFrame:
     """``keep`` and the ids of column ``text``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = ranks.open()
+        encoding, pattern = ranks.open(), regex.compile(ranks.pattern)
         for batch in batches:
             for rows in slices(batch, "text", 2 << 20):
-                ids = [encoding.encode_ordinary(t or "") for t in rows.column("text").to_pylist()]
+                ids = [_ids(t or "", encoding, pattern) for t in rows.column("text").to_pylist()]
                 yield pa.RecordBatch.from_pydict({keep: rows.column(keep), "ids": pa.array(ids, pa.list_(pa.int32()))})
 
     return texts.select(keep, "text").mapInArrow(run, f"{keep} {kept_type}, ids array<int>")
@@ -135,7 +143,7 @@ def encode(
 ) -> DataFrame:
     """``(doc_id, ids)`` of every row: the ids tiktoken gives its whole text, special tokens as plain text.
 
-    A null or empty text has no ids. Repeated rows and ids, and null ids, give a row each.
+    A null or empty text has no ids. Repeated rows and ids, and null ids, give a row each, an empty table none.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))

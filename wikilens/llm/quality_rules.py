@@ -9,14 +9,18 @@ Three rules look at every line with a word in it:
   or fewer, or a line that the text has already had. A long paragraph that
   mentions such a phrase stays.
 
-Lines that fail are removed. A text is kept if it passes the base rules (50
+Program code and tables break these rules by nature, so they stay whole: fenced
+code, runs of lines that mostly end or call as code does, and runs of lines
+with ``|`` that have a separator row, outer marks or equal numbers of cells.
+
+Other lines that fail are removed. A text is kept if it passes the base rules (50
 words or more, at most half of them in repeated three-word windows) and its
 failed lines hold at most 30 % of its words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,12 @@ BOILERPLATE = (
 )
 MENU_MARKS = ("|", "/", ">", "»", "·", "•", "›", "::", "||")
 
+FENCE = r"^\s*(?:```|~~~)"
+CODE = r"(?:[;{}]|\*/)\s*$|^\s*(?://|/\*|#include\b|</?\w+[^<>]*>\s*$|[)\]}]+[;,]?\s*$)|[\pL\pN_]\(.*\)\s*[:;,{]?\s*$"
+INDENTED = r"^(?:\t| {2,})\s*\S"
+SEPARATOR_ROW = r"^[\s|:+=-]*-{2,}[\s|:+=-]*$"
+OUTER_MARKS = r"^\s*\|.*\|\s*$"
+
 _CHARS = (WORDS > 0) & ((np.arange(256) & 0xC0) != 0x80)  # first byte of each character in a word
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _PUNCTUATION = np.isin(np.arange(256), list(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"))
@@ -67,6 +77,38 @@ def _marks() -> np.ndarray:
     return span_hashes(data, bounds[:-1], bounds[1:])
 
 
+def _in_runs(member: np.ndarray, text: np.ndarray, accept: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Members of those runs of neighbouring member lines that ``accept`` takes by their first line and size."""
+    if not len(member):
+        return member
+    first = np.flatnonzero(np.concatenate(([True], (member[1:] != member[:-1]) | (text[1:] != text[:-1]))))
+    sizes = np.diff(np.append(first, len(member)))
+    return member & np.repeat(accept(first, sizes), sizes)
+
+
+def whole_blocks(lines: pa.Array, text: np.ndarray) -> np.ndarray:
+    """Which lines belong to program code or a table; ``text`` tells the text of each line. Blank lines are left out before."""
+
+    def has(pattern: str) -> np.ndarray:
+        return pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False)
+
+    fences = has(FENCE)
+    before = np.cumsum(fences) - fences
+    start, back = np.unique(text, return_index=True, return_inverse=True)[1:]
+    fenced = fences | ((before - before[start][back]) % 2 == 1)
+    fenced &= np.bincount(back, fences)[back] % 2 == 0  # an unclosed fence opens nothing
+    code = has(CODE)
+    runs = _in_runs(code | has(INDENTED), text, lambda first, n: (n > 1) & (2 * np.add.reduceat(code.astype(np.int64), first) >= n))
+    marks = pc.count_substring(lines, "|").to_numpy(zero_copy_only=False)
+    separator, outer = has(SEPARATOR_ROW), has(OUTER_MARKS)
+
+    def is_table(first: np.ndarray, n: np.ndarray) -> np.ndarray:
+        same = np.maximum.reduceat(marks, first) == np.minimum.reduceat(marks, first)
+        return (n > 1) & (np.logical_or.reduceat(separator, first) | np.logical_and.reduceat(outer, first) | (same & (n > 2)))
+
+    return fenced | runs | _in_runs(marks > 0, text, is_table)
+
+
 def screen_texts(texts: pa.Array) -> tuple[dict[str, np.ndarray], pa.Array]:
     """The measures and verdict of each text, and the texts without their failed lines."""
     data, bounds = utf8(texts)
@@ -111,6 +153,9 @@ def screen_texts(texts: pa.Array) -> tuple[dict[str, np.ndarray], pa.Array]:
         phrases = np.empty(0, np.int64)
     boilerplate = (phrases > 0) & (words <= WORDS_PER_PHRASE * phrases)
     failed = (words > 0) & (punctuation | navigation | boilerplate | seen)
+    if failed.any():
+        near = np.flatnonzero((words > 0) & np.isin(line_row, line_row[failed]))
+        failed[near[whole_blocks(lines.take(pa.array(near)), line_row[near])]] = False
     removed = np.bincount(line_row[failed], words[failed], len(texts)).astype(np.int64)
 
     base_failed = (n_words < MIN_WORDS) | (100 * n_repeat > MAX_REPEAT_PERCENT * n_words)
@@ -148,7 +193,8 @@ def screen(docs: DataFrame, text_col: str = "text", cleaned: bool = False) -> Da
 
     With ``cleaned`` the column ``cleaned`` has the text without its failed
     lines. Columns of ``docs`` may have any names, as they stay inside ``row``.
-    A null text has no words, is not kept and stays null.
+    A null text has no words, is not kept and stays null. Repeated rows are
+    judged alike; an empty table gives no rows.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if cleaned or c != text_col])
     source = docs.select(row.alias("row"), F.col(text_col).alias("text"))
