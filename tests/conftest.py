@@ -54,7 +54,7 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the wiki tables of ``folder`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in (*WIKI_TABLES, "page_props"):
+    for t in (*WIKI_TABLES, "page_props", "lastauthor_previous", "categoryimport"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 

@@ -9,11 +9,12 @@ import pytest
 
 from tests.conftest import data_dir, duck, rows_of, same_rows
 from wikilens.jobs import approx as approx_jobs
+from wikilens.jobs import cleaning as cleaning_jobs
 from wikilens.jobs import hierarchy as hierarchy_jobs
 from wikilens.jobs import operations as operation_jobs
 from wikilens.jobs import reports as report_jobs
 from wikilens.jobs import tables as table_jobs
-from wikilens.plans import audits, authors, hierarchy, leaves, links, members, operations
+from wikilens.plans import audits, authors, cleaning, hierarchy, history, leaves, links, members, operations
 
 CASES = {
     "top_categories_per_author": (report_jobs.top_categories_per_author, authors.TOP_CATEGORIES_PER_AUTHOR_SQL),
@@ -75,6 +76,12 @@ CASES = {
         hierarchy_jobs.redundant_category_memberships,
         hierarchy.REDUNDANT_CATEGORY_MEMBERSHIPS_SQL,
     ),
+    "clean_category_links": (cleaning_jobs.clean_category_links, cleaning.CLEAN_CATEGORY_LINKS_SQL),
+    "load_edit_lines": (cleaning_jobs.load_edit_lines, cleaning.LOAD_EDIT_LINES_SQL),
+    "category_merge_candidates": (cleaning_jobs.category_merge_candidates, cleaning.CATEGORY_MERGE_CANDIDATES_SQL),
+    "last_author_history": (cleaning_jobs.last_author_history, history.LAST_AUTHOR_HISTORY_SQL),
+    "last_editor_when_linked": (cleaning_jobs.last_editor_when_linked, history.LAST_EDITOR_WHEN_LINKED_SQL),
+    "author_worklists": (cleaning_jobs.author_worklists, history.AUTHOR_WORKLISTS_SQL),
     "rebuild_category_table": (table_jobs.rebuild_category_table, links.REBUILD_CATEGORY_TABLE_SQL),
 }
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from wikilens.plans import recommend
@@ -136,3 +137,17 @@ def test_recommenders_on_empty_input(spark):
     members = spark.createDataFrame([], "page_id BIGINT, page_title STRING, category STRING")
     page = spark.createDataFrame([], "page_id BIGINT, page_title STRING, page_namespace INT, page_is_redirect BOOLEAN")
     assert recommend.category_suggestions_for_pages(members, page).count() == 0
+
+
+def test_best_unseen_equals_scoring_everything():
+    rng = np.random.default_rng(5)
+    for n_items in (3, 700, 3000):
+        users, items = rng.normal(size=(60, 8)), rng.normal(size=(n_items, 8)) * rng.gamma(0.5, size=(n_items, 1))
+        users[0] = 0  # all items tie
+        seen = np.nonzero(rng.random((60, n_items)) < 0.3)
+        scores = users @ items.T
+        scores[seen] = -np.inf
+        places, _ = recommend.best_unseen(users, items, seen, 5)
+        for u in range(60):
+            want = [i for i in np.lexsort((np.arange(n_items), -scores[u]))[:5] if scores[u, i] > -np.inf]
+            assert places[u][places[u] >= 0].tolist() == want

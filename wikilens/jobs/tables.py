@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wikilens.config import job_path
 from wikilens.plans import audits, authors, leaves, links, members
 from wikilens.sinks.tables import write_table
-from wikilens.sinks.upsert import BATCH_COL, read_log, read_log_or_none, write_batch
+from wikilens.sinks.upsert import BATCH_COL, compact, read_log, read_log_or_none, write_batch
 from wikilens.sources.tables import WikiTables
 
 # lastauthor
@@ -77,8 +77,10 @@ def current_last_author(spark: SparkSession, data_dir: str, table_path: str | No
     path = table_path or job_path(spark, "tables", "current_last_author", data_dir)
     log = read_log_or_none(spark, path)
     newest = None if log is None else log.agg(F.max(BATCH_COL)).first()[0]
-    write_batch(authors.current_last_author(t.lastauthor), path, 0 if newest is None else newest + 1)
-    return authors.current_last_author(read_log(spark, path))
+    batch = 0 if newest is None else newest + 1
+    write_batch(authors.current_last_author(t.lastauthor), path, batch)
+    compact(authors.current_last_author(read_log(spark, path)), path, batch)
+    return read_log(spark, path).drop(BATCH_COL)
 
 
 # category and links
@@ -266,7 +268,7 @@ def category_title_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edit_line_rejects(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Quarantine rejected raw lines (as text, one per line) and return their summary."""
+    """Write rejected raw lines to a quarantine table and return their summary."""
     from wikilens.sources.edit_lines import rejected_edit_lines
 
     t = WikiTables(spark, data_dir)

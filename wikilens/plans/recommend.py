@@ -10,11 +10,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +23,9 @@ from wikilens.operators.similarity import similar_sets_exact
 from wikilens.plans.links import ARTICLE_NAMESPACE
 
 DEFAULT_RECOMMENDATIONS = 5
-TABLES = 8  # hash tables in which authors meet categories
-BUCKET = 20  # categories in a bucket, on average
-SALTS = 16  # copies of each category's factors, since popular ones are scored for every author
+CELL_AUTHORS = 8_192  # authors and categories that one task scores against each other
+CELL_CATEGORIES = 16_384
+STEP = 512  # categories scored at once
 
 
 def _dense_ids(values: DataFrame, order: list[Column], id_col: str) -> DataFrame:
@@ -35,16 +33,87 @@ def _dense_ids(values: DataFrame, order: list[Column], id_col: str) -> DataFrame
     return with_global_position(values, order, id_col).withColumn(id_col, (F.col(id_col) - 1).cast("int"))
 
 
-def _buckets(factors: DataFrame, rank: int, bits: int, seed: int) -> DataFrame:
-    """``(id, bucket)``: per table, on which side of ``bits`` random planes the factors lie."""
-    planes = np.random.default_rng(seed).normal(size=(rank, TABLES * bits))
-
-    @F.pandas_udf("array<long>")
-    def sides(vectors: pd.Series) -> pd.Series:
-        above = (np.stack(vectors.to_numpy()) @ planes > 0).reshape(-1, TABLES, bits)
-        return pd.Series(list((above @ (1 << np.arange(bits))) * TABLES + np.arange(TABLES)))
+def best_unseen(users: np.ndarray, items: np.ndarray, seen: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each user's ``k`` items with the highest inner product, as places and scores; place -1 marks a free rank.
 
-    return factors.select("id", F.explode(sides("features")).alias("bucket"))
+    ``seen`` holds the users and items of pairs to leave out. Items are taken by
+    falling length of their factors. A score is at most the product of both
+    lengths, so a user is done once that falls below the user's k-th best.
+    """
+    lengths = np.linalg.norm(items, axis=1)
+    order = np.argsort(-lengths, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    seen_user, seen_place = seen[0], place[seen[1]]
+    by_place = np.argsort(seen_place, kind="stable")
+    seen_user, seen_place = seen_user[by_place], seen_place[by_place]
+    scores = np.full((len(users), k), -np.inf)
+    found = np.full((len(users), k), -1)
+    reach = np.linalg.norm(users, axis=1) * (1 + 1e-9)  # more than rounding can take away
+    row = np.empty(len(users), np.int64)
+    for start in range(0, len(order), STEP):
+        active = np.flatnonzero(reach * lengths[order[start]] >= scores[:, -1])
+        if not len(active):
+            break
+        own = order[start : start + STEP]
+        new = users[active] @ items[own].T
+        row[:] = -1
+        row[active] = np.arange(len(active))
+        cut = slice(*np.searchsorted(seen_place, [start, start + STEP]))
+        hidden = row[seen_user[cut]]
+        new[hidden[hidden >= 0], seen_place[cut][hidden >= 0] - start] = -np.inf
+        least = scores[active, -1]
+        if new.shape[1] > k:
+            least = np.maximum(least, np.partition(new, -k, axis=1)[:, -k])
+        at, column = np.nonzero((new >= least[:, None]) & np.isfinite(new))  # few, ties with the k-th best included
+        old, rank = np.nonzero(found[active] >= 0)
+        user = np.concatenate((at, old))
+        score = np.concatenate((new[at, column], scores[active[old], rank]))
+        item = np.concatenate((own[column], found[active[old], rank]))
+        ranked = np.lexsort((item, -score, user))
+        user, score, item = user[ranked], score[ranked], item[ranked]
+        rank = np.arange(len(user)) - np.searchsorted(user, user)
+        best = rank < k
+        scores[active[user[best]], rank[best]] = score[best]
+        found[active[user[best]], rank[best]] = item[best]
+    return found, scores
+
+
+def _score_all(users: DataFrame, items: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """``(uid, iid, score)``: up to ``k`` unseen items of each user from every share of the items.
+
+    Users and items are dealt out by number, so that every group of users meets
+    every share of the items in one task of bounded size.
+    """
+    groups = -(-users.count() // CELL_AUTHORS)
+    shares = -(-items.count() // CELL_CATEGORIES)
+
+    def every(n: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    none = F.lit(None).cast("int")
+    asked = users.select(F.col("id").alias("uid"), none.alias("iid"), "features", (F.col("id") % groups).alias("group"), every(shares).alias("share"))
+    left_out = seen.select("uid", "iid", F.lit(None).cast("array<float>").alias("features"), (F.col("uid") % groups).alias("group"), (F.col("iid") % shares).alias("share"))
+    offered = items.select("id", "features", (F.col("id") % shares).alias("share"), every(groups).alias("group"))
+
+    def factors(table: pa.Table) -> np.ndarray:
+        return np.stack(table.column("features").to_numpy()).astype(float)
+
+    def meet(authors: pa.Table, categories: pa.Table) -> pa.Table:
+        pairs = authors.filter(pc.is_valid(authors.column("iid")))
+        authors = authors.filter(pc.is_null(authors.column("iid"))).sort_by("uid")
+        categories = categories.sort_by("id")
+        if not len(authors) or not len(categories):
+            return pa.table({"uid": pa.array([], pa.int32()), "iid": pa.array([], pa.int32()), "score": pa.array([], pa.float64())})
+        uids, iids = authors.column("uid").to_numpy(), categories.column("id").to_numpy()
+        hidden = np.searchsorted(uids, pairs.column("uid").to_numpy()), np.searchsorted(iids, pairs.column("iid").to_numpy())
+        places, scores = best_unseen(factors(authors), factors(categories), hidden, k)
+        real = places >= 0
+        return pa.table({"uid": np.repeat(uids, real.sum(1)), "iid": iids[places[real]], "score": scores[real]})
+
+    return asked.unionByName(left_out).groupBy("group", "share").cogroup(offered.groupBy("group", "share")).applyInArrow(
+        meet, "uid int, iid int, score double"
+    )
 
 
 def author_category_recommendations(
@@ -61,10 +130,8 @@ def author_category_recommendations(
     Returns ``(author, category, score, position)``. Confidence grows with the
     logarithm of the edit count, so one heavy pair does not drown the rest.
 
-    Not every category is scored for every author. An author's candidates are
-    the categories whose factors share a hash bucket with the author's own, and
-    the k + (categories edited) most edited ones, which hold at least k unedited
-    categories if there are so many.
+    The result is exact: every category is scored for an author unless the
+    lengths of their factors rule it out.
     """
     counts = (
         lastauthor.where(F.col("author").isNotNull() & F.col("category").isNotNull())
@@ -98,30 +165,7 @@ def author_category_recommendations(
         seed=seed,
     ).fit(ratings)
 
-    num_categories = model.itemFactors.count()
-    bits = max(1, round(np.log2(num_categories / BUCKET)))
-    near = (
-        _buckets(model.userFactors, rank, bits, seed).withColumnRenamed("id", "uid")
-        .join(_buckets(model.itemFactors, rank, bits, seed).withColumnRenamed("id", "iid"), "bucket")
-        .select("uid", "iid")
-    )
-    last = F.least(F.count(F.lit(1)) + k, F.lit(num_categories)) - 1
-    popular = ratings.groupBy("uid").agg(last.cast("int").alias("last")).select(
-        "uid", F.explode(F.sequence(F.lit(0), "last")).alias("iid")
-    )
-    unseen_pairs = near.unionByName(popular).distinct().join(ratings.select("uid", "iid"), ["uid", "iid"], "left_anti")
-
-    users = model.userFactors.select(F.col("id").alias("uid"), F.col("features").alias("u"))
-    items = model.itemFactors.select(
-        F.col("id").alias("iid"), F.col("features").alias("v"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
-    )
-    score = reduce(add, [F.col("u")[i].cast("double") * F.col("v")[i] for i in range(rank)])
-    unseen = (
-        unseen_pairs.withColumn("salt", F.col("uid") % SALTS)
-        .join(items, ["iid", "salt"])
-        .join(users, "uid")
-        .select("uid", "iid", score.alias("score"))
-    )
+    unseen = _score_all(model.userFactors, model.itemFactors, ratings.select("uid", "iid"), k)
     best = top_k_per_group(unseen, ["uid"], [F.col("score").desc(), F.col("iid")], k, rank_col="position")
     return best.join(authors, "uid").join(categories, "iid").select(
         "author", "category", "score", F.col("position").cast("long")
