@@ -16,6 +16,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -409,3 +410,37 @@ def test_archives_round_trip(spark):
     assert {r.sha1 for r in again.collect()} == {r.sha1 for r in manifest.collect()}
     assert warc.read_archives(warc.write_archives(pages, min_revisit_bytes=100)).where("record_type = 'revisit'").count() == 0
     assert warc.read_archives(warc.write_archives(pages.where("false"))).count() == 0
+
+
+def test_code_and_tables_stay_whole():
+    # A made-up article around a function, a table and a menu.
+    article = prose(random.Random(3), 160)
+    code = "function all(items) {\n  items.forEach(function (item) {\n    show(item.name, item.size);\n    update(r);\n  });\n}\n\nfunction one(r) {\n    update(r);\n}"
+    table = "| name | size | when |\n|---|---|---|\n| a | 1 | 2 |\n| b | 2 | 3 |"
+    menu = "Home | News | About | Contact | Sign in"
+    texts = [f"{article}\n{code}\n{table}\nThe end.", f"{article}\n{menu}\nThe end.", f"{menu}\n" * 20]
+    measures, cleaned = quality_rules.screen_texts(pa.array(texts))
+    assert measures["kept"].tolist() == [True, True, False]
+    assert cleaned.to_pylist()[:2] == [texts[0], f"{article}\nThe end."]
+
+
+def test_byte_bpe_takes_any_run_of_white_space(spark):
+    ranks = bpe.Ranks(spark, tokenizer("byte_bpe_50k.tiktoken"))
+    text = "one" + " " * 1_100_000 + "two"
+    ids = bpe.encode(documents(spark, [(1, text, None, None, 0)]), ranks).first().ids
+    encoding = ranks.open()
+    parts = [m.group().encode() for m in regex.finditer(bpe.SPLIT_PATTERN, text)]
+    assert ids == [i for part in parts for i in encoding._encode_single_piece(part)]
+    assert bpe.decode(ids, encoding) == text.encode()
+
+
+def test_replies_follow_all_quoted_levels(spark):
+    # Two made-up conversations that share short messages, and texts that only look like quotations.
+    def chain(first: int, *texts: str) -> list[tuple]:
+        return [(first + i, "\n".join([t, *(">" * (i - j) + " " + texts[j] for j in range(i - 1, -1, -1))])) for i, t in enumerate(texts)]
+
+    rows = chain(1, "Where is the hammer?", "In the shed", "Thanks") + chain(11, "Where is the saw?", "In the shed", "Thanks", "Bye")
+    rows += [(20, "On the wall somebody wrote:\nKilroy"), (21, "Try this\n>>> print(1)"), (22, "Yes\nOn Monday the third Ann\nLee wrote:\n> Where is the saw?")]
+    found = {r.message_id: (r.reply_to, r.text) for r in quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert {i: r for i, (r, _) in found.items()} == {1: None, 2: 1, 3: 2, 11: None, 12: 11, 13: 12, 14: 13, 20: None, 21: None, 22: 11}
+    assert (found[14][1], found[20][1], found[21][1], found[22][1]) == ("Bye", rows[7][1], rows[8][1], "Yes")
