@@ -7,8 +7,9 @@ block's forward index. Each component counts as two terms, one for its positive
 and one for its negative part, and a block keeps every term's maximum.
 
 A query's bound for a block is its weights times those maxima. The query takes
-the blocks in falling order of bound and scores them whole, until the bound
-falls below the score of its k-th best vector so far. Each share returns up to k
+its ``FIRST`` blocks in falling order of bound and scores them whole, which gives
+it k good vectors. Then every block is scored once, for all queries whose bound
+does not fall below their k-th best score so far. Each share returns up to k
 vectors a query, and the best k of them all are the result.
 """
 
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 from wikilens.operators.ranking import top_k_per_group
 
 BLOCK = 64
-QUERIES = 16_384  # queries that meet a share of the vectors at once
+FIRST = 2
+VECTORS = 16_384  # vectors and queries that meet in one task
+QUERIES = 4_096
 NONE = np.iinfo(np.int64).min
 
 
@@ -48,29 +51,31 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
     up = np.maximum.reduceat(vectors, starts, axis=0)
     down = np.maximum.reduceat(-vectors, starts, axis=0)
     bounds = np.maximum(queries, 0) @ up.T + np.maximum(-queries, 0) @ down.T
-    turn = np.argsort(-bounds, axis=1, kind="stable")
     scores = np.full((len(queries), k), NONE)
     found = np.full((len(queries), k), np.iinfo(np.int64).max)
-    active = np.arange(len(queries))
-    for step in range(len(starts)):
-        block = turn[active, step]
-        # An equal score can still win by a smaller id.
-        active = active[bounds[active, block] >= scores[active, -1]]
-        if not len(active):
-            break
-        block = turn[active, step]
-        by_block = np.argsort(block, kind="stable")
-        cuts = np.flatnonzero(np.diff(block[by_block], prepend=-1))
-        for own in np.split(active[by_block], cuts[1:]):
-            at = starts[turn[own[0], step]]
-            their = ids[at : at + BLOCK]
-            new = (queries[own] @ vectors[at : at + BLOCK].T).astype(np.int64)
-            new[query_ids[own][:, None] == their] = NONE
-            all_scores = np.concatenate((scores[own], new), axis=1)
-            all_ids = np.concatenate((found[own], np.broadcast_to(their, new.shape)), axis=1)
-            best = np.lexsort((all_ids, -(all_scores + 1)), axis=1)[:, :k]  # +1: the free mark has no negative
-            scores[own] = np.take_along_axis(all_scores, best, 1)
-            found[own] = np.take_along_axis(all_ids, best, 1)
+
+    def take(own: np.ndarray, block: int) -> None:
+        at = starts[block]
+        their = ids[at : at + BLOCK]
+        new = (queries[own] @ vectors[at : at + BLOCK].T).astype(np.int64)
+        new[query_ids[own][:, None] == their] = NONE
+        better = (new >= scores[own, -1][:, None]).any(1)  # an equal score can still win by a smaller id
+        own, new = own[better], new[better]
+        all_scores = np.concatenate((scores[own], new), axis=1)
+        all_ids = np.concatenate((found[own], np.broadcast_to(their, new.shape)), axis=1)
+        best = np.lexsort((all_ids, -(all_scores + 1)), axis=1)[:, :k]  # +1: the free mark has no negative
+        scores[own] = np.take_along_axis(all_scores, best, 1)
+        found[own] = np.take_along_axis(all_ids, best, 1)
+
+    turn = np.argsort(-bounds, axis=1, kind="stable")[:, :FIRST]
+    for step in range(turn.shape[1]):
+        for block in np.unique(turn[:, step]):
+            take(np.flatnonzero(turn[:, step] == block), block)
+    np.put_along_axis(bounds, turn, -np.inf if kind is np.float64 else NONE, axis=1)  # scored already
+    for block in np.argsort(-bounds.max(0, initial=0), kind="stable"):
+        active = np.flatnonzero((bounds[:, block] >= scores[:, -1]) & (bounds[:, block] > NONE))
+        if len(active):
+            take(active, block)
     return scores, found
 
 
@@ -87,13 +92,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     vector counts as ending in zeros. A query's own id is never among its
     results, ties go to the smaller id, and fewer than k vectors give fewer
     rows. Rows with a null id or vector take no part. Of several queries with
-    one id the least vector counts; repeated vectors count each time.
+    one id the least vector counts; repeated vectors count each time; an empty
+    table of either kind gives no rows.
     """
-    spark = vectors.sparkSession
     whole = "vec_id IS NOT NULL AND vector IS NOT NULL"
     vectors = vectors.where(whole).select("vec_id", "vector")
     queries = queries.where(whole).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shares = -(-vectors.count() // VECTORS) or 1
     groups = -(-queries.count() // QUERIES) or 1
 
     def everywhere(n: int) -> Column:
