@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import partial
 
 import pytest
 
@@ -51,11 +52,12 @@ CASES = [
     (jobs.start_daily_category_edits, jobs.read_daily_category_edits, authors.daily_category_edits),
     (jobs.start_last_author_upsert, jobs.read_last_author, authors.current_last_author),
     (jobs.start_top_categories_per_author, jobs.read_top_categories_per_author, authors.top_categories_per_author),
+    (partial(jobs.start_author_sessions, gap_days=2), jobs.read_author_sessions, partial(authors.author_activity_sessions, gap_days=2)),
 ]
 
 
 @pytest.mark.parametrize("compact_every", [0, 1, 2], ids=["no-snapshots", "snapshot-each", "snapshot-every-2"])
-@pytest.mark.parametrize("start, read, batch", CASES, ids=["counts", "daily", "upsert", "top-k"])
+@pytest.mark.parametrize("start, read, batch", CASES, ids=["counts", "daily", "upsert", "top-k", "sessions"])
 def test_stream_restart_equals_batch(spark, tmp_dir, start, read, batch, compact_every):
     landing, table, ckpt = (os.path.join(tmp_dir, n) for n in ("landing", "table", "checkpoint"))
     land(spark, landing, 0)
@@ -71,8 +73,7 @@ def test_stream_restart_equals_batch(spark, tmp_dir, start, read, batch, compact
     run(spark, start, landing, table, ckpt, compact_every=compact_every)
     assert same_rows(read(spark, table).collect(), expected)
     if compact_every:
-        assert os.path.isdir(os.path.join(table, jobs.RANKING if start is jobs.start_top_categories_per_author else "",
-                                          "_snapshots"))
+        assert any("_snapshots" in folders for _, folders, _ in os.walk(table))
 
 
 def test_top_k_stream_publishes_after_each_batch(spark, tmp_dir):

@@ -40,6 +40,20 @@ def category_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.category_merge_candidates([t.categoryrebuilt, t.read("categoryimport")])
 
 
+def import_category_memberships(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Add a sister wiki's memberships to the own ones, under the own titles.
+
+    The merged memberships are written as a table, which is returned, and
+    imported rows that can't be used to a quarantine, with a reason.
+    """
+    t = WikiTables(spark, data_dir)
+    judged, path = _split_and_store(
+        spark, cleaning.judged_import(t.categoryrebuilt, t.read("categoryimport"), t.page), "import_category_memberships", data_dir, table_path
+    )
+    write_table(cleaning.merged_memberships(t.categoryrebuilt, judged), path)
+    return spark.read.parquet(path)
+
+
 def last_author_history(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge both exports of the last-editor table, the earlier one first, into its stored history, and return that.
 

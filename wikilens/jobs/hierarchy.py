@@ -60,3 +60,15 @@ def redundant_category_memberships(spark: SparkSession, data_dir: str) -> DataFr
     """Articles' memberships in a category although they are also in one beneath it."""
     t = WikiTables(spark, data_dir)
     return hierarchy.redundant_category_memberships(t.page, t.categorylinks, t.categoryrebuilt)
+
+
+def category_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each category is to the hierarchy, by PageRank over parent links."""
+    t = WikiTables(spark, data_dir)
+    return hierarchy.category_importance(t.page, t.categorylinks)
+
+
+def cycle_breaking_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A small set of subcategory links to cut so that the hierarchy has no cycles."""
+    t = WikiTables(spark, data_dir)
+    return hierarchy.cycle_breaking_links(t.page, t.categorylinks)

@@ -224,3 +224,61 @@ def strongly_connected_groups(edges: DataFrame) -> DataFrame:
         members = members.unionByName(more)
     sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return members.join(sizes, "group_id").select("node", "group_id", "group_size")
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """``(node, rank)``: PageRank of every node; the ranks add up to 1.
+
+    Each node starts with a weight of one and passes ``damping`` times what it
+    gains on to its successors in equal parts, until no node gains more than
+    ``tolerance``. The rank is a node's share of all weights: nodes without
+    successors spread theirs evenly, which changes no share. What is still to
+    come is then at most ``tolerance`` times a node's weight. Only nodes that
+    gained in the last step are joined again, so a graph without cycles ends
+    after its longest path.
+    """
+    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    step = _materialize(
+        edges.join(degree, "src").select(F.col("src").alias("node"), "dst", (F.lit(damping) / F.col("n")).alias("part"))
+    )
+    walk = _LevelStore(edges.sparkSession, "rank", "step", [("node", "bigint"), ("gain", "double")])
+    gains = walk.add(0, nodes.select("node", F.lit(1.0).alias("gain")).distinct())
+    level = 0
+    while not gains.where(F.col("gain") > tolerance).isEmpty():
+        level += 1
+        passed = gains.join(step, "node").groupBy("dst").agg(F.sum(F.col("gain") * F.col("part")).alias("gain"))
+        gains = walk.add(level, passed.withColumnRenamed("dst", "node"))
+    weights = _materialize(walk.known().groupBy("node").agg(F.sum("gain").alias("weight")))
+    total = weights.agg(F.sum("weight")).first()[0]
+    return weights.select("node", (F.col("weight") / F.lit(total)).alias("rank"))
+
+
+def cycle_breaking_edges(edges: DataFrame) -> DataFrame:
+    """Edges ``(src, dst)`` without which no cycle is left, none of them listed in vain.
+
+    In every strongly connected group, all edges into one of its nodes, the
+    root, are cut; what is left of the group falls into smaller groups, which
+    are cut in the same way. A root other than the first has an edge from
+    outside its group, so every node stays within reach of the roots above it
+    and each cut edge alone would close a cycle again. Among these nodes the
+    one with most edges from its group is taken, as that leaves the fewest
+    cycles for the next round. Self-links are always cut.
+    """
+    cut = edges.where("src = dst").select("src", "dst").distinct()
+    left = _materialize(edges.where("src <> dst").select("src", "dst").distinct())
+    while True:
+        groups = _materialize(strongly_connected_groups(left).where("group_size > 1").select("node", "group_id"))
+        if groups.isEmpty():
+            return cut
+        placed = _materialize(
+            left.join(groups.select(F.col("node").alias("dst"), F.col("group_id").alias("into")), "dst")
+            .join(groups.select(F.col("node").alias("src"), F.col("group_id").alias("out_of")), "src", "left")
+            .select("src", "dst", "into", F.coalesce(F.col("into") == F.col("out_of"), F.lit(False)).alias("inside"))
+        )
+        nodes = placed.groupBy("into", "dst").agg(F.bool_or(~F.col("inside")).alias("entry"), F.count_if("inside").alias("degree"))
+        roots = _materialize(
+            nodes.groupBy("into").agg(F.max_by("dst", F.struct("entry", "degree", -F.col("dst"))).alias("dst")).select("dst")
+        )
+        inside = placed.where("inside").select("src", "dst")
+        cut = cut.unionByName(inside.join(roots, "dst", "left_semi").select("src", "dst"))
+        left = _materialize(inside.join(roots, "dst", "left_anti").select("src", "dst"))

@@ -336,6 +336,11 @@ def author_activity_sessions(lastauthor: DataFrame, gap_days: int = SESSION_GAP_
         .groupBy("author", "day")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+    return sessions_of_days(days, gap_days)
+
+
+def sessions_of_days(days: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:
+    """The sessions of ``author_activity_sessions`` from one row ``(author, day, n)`` for each active day."""
     by_day = Window.partitionBy("author").orderBy("day")
     starts = days.withColumn(
         "starts",

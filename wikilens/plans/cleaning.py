@@ -165,3 +165,66 @@ SELECT FIRST(category ORDER BY pages DESC, category) AS target, LIST(category OR
        (SELECT COUNT(DISTINCT page_id) FROM members m JOIN groups h USING (category) WHERE h.grp = g.grp) AS num_pages
 FROM groups g JOIN titles USING (category) GROUP BY g.grp
 """
+
+
+def matching_titles(own: DataFrame, imported: DataFrame, min_overlap: float = 0.5) -> DataFrame:
+    """``(title, category)``: the own category that each imported title stands for, where there is one.
+
+    Both tables have distinct ``(page_id, category)``. The normalised titles
+    may differ by one character, and at least ``min_overlap`` of the smaller
+    category's articles must be in both. The highest overlap wins, then the
+    own category with most articles, then the first title. Two titles at most
+    one character apart are equal once one character, or none, is left out of
+    each, so only titles that share such a form are compared.
+    """
+
+    def sized(members: DataFrame, name: str) -> DataFrame:
+        sizes = members.groupBy("category").agg(F.count("*").alias(f"{name}_pages"))
+        return materialize(sizes.withColumn(f"{name}_normal", normal_title(F.col("category"))).withColumnRenamed("category", name), name)
+
+    def forms(titles: DataFrame, name: str) -> DataFrame:
+        t = F.col(f"{name}_normal")
+        without = F.transform(
+            F.sequence(F.lit(1), F.length(t) + 1),
+            lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))),
+        )
+        return titles.withColumn("form", F.explode(F.array_distinct(without)))
+
+    close = F.levenshtein("own_normal", "imported_normal", 1) >= 0
+    pairs = materialize(
+        forms(sized(own, "own"), "own").join(forms(sized(imported, "imported"), "imported"), "form").where(close)
+        .select("own", "imported", "own_pages", "imported_pages").distinct(),
+        "title-pairs",
+    )
+    shared = (
+        imported.select("page_id", F.col("category").alias("imported")).join(pairs, "imported")
+        .join(own.select("page_id", F.col("category").alias("own")), ["page_id", "own"])
+        .groupBy("imported", "own", "own_pages", "imported_pages").agg(F.count("*").alias("shared"))
+        .withColumn("overlap", F.col("shared") / F.least("own_pages", "imported_pages"))
+        .where(F.col("overlap") >= min_overlap)
+    )
+    best = F.min(F.struct((-F.col("overlap")).alias("o"), (-F.col("own_pages")).alias("p"), "own"))
+    return shared.groupBy(F.col("imported").alias("title")).agg(best.alias("best")).select("title", F.col("best.own").alias("category"))
+
+
+def judged_import(own: DataFrame, imported: DataFrame, page: DataFrame, min_overlap: float = 0.5) -> DataFrame:
+    """Every imported row with its own ``match``, and the ``reason`` why it can't be used, if any."""
+    pages = page.select("page_id", F.lit(True).alias("exists")).distinct()
+    known = materialize(imported.join(pages, "page_id", "left"), "import")
+    usable = known.where("exists AND category IS NOT NULL").select("page_id", "category").distinct()
+    held = own.where("category IS NOT NULL").select("page_id", "category").distinct()
+    matches = matching_titles(held, usable, min_overlap).select(F.col("title").alias("category"), F.col("category").alias("match"))
+    reason = (
+        F.when(F.col("category").isNull(), "no category")
+        .when(F.col("exists").isNull(), "no such page")
+        .when(F.col("match").isNull(), "no matching category")
+    )
+    return known.join(matches, "category", "left").withColumn("reason", reason).drop("exists")
+
+
+def merged_memberships(own: DataFrame, judged: DataFrame) -> DataFrame:
+    """Distinct ``(page_id, category, is_new)``: own memberships, and usable imported ones under their own title."""
+    rows = own.where("category IS NOT NULL").select("page_id", "category", F.lit(False).alias("is_new")).unionByName(
+        judged.where("reason IS NULL").select("page_id", F.col("match").alias("category"), F.lit(True).alias("is_new"))
+    )
+    return rows.groupBy("page_id", "category").agg(F.bool_and("is_new").alias("is_new"))

@@ -11,13 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wikilens.config import materialize
 from wikilens.operators.graph import (
     connected_components,
+    cycle_breaking_edges,
     distance_to_sources,
+    page_rank,
     strongly_connected_groups,
     transitive_closure,
 )
-from wikilens.operators.ranking import top_k_per_group
+from wikilens.operators.ranking import top_k_per_group, with_global_position
 from wikilens.plans.leaves import filter_subcat_links
 from wikilens.plans.links import category_pages, root_categories
 
@@ -115,6 +118,40 @@ def category_components(page: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def category_importance(page: DataFrame, links: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """How central each category is to the hierarchy: its PageRank over parent links.
+
+    Links of a category to itself don't count. ``importance`` adds up to 1 and
+    is within ``tolerance`` of the exact value, relative to it.
+    """
+    nodes, edges = category_graph(page, links)
+    ranks = page_rank(nodes, edges.where("src <> dst"), tolerance=tolerance)
+    return nodes.join(ranks, "node").select(
+        F.col("node").alias("page_id"), F.col("title").alias("page_title"), F.col("rank").alias("importance")
+    )
+
+
+def cycle_breaking_links(page: DataFrame, links: DataFrame) -> DataFrame:
+    """A small set of subcategory links ``(child_id, parent)`` to cut so that the hierarchy has no cycles.
+
+    Putting back any one of them closes a cycle again. A link leads to every
+    category page with its title, so cycles are sought among titles.
+    """
+    titles = category_pages(page).select("page_id", F.col("page_title").alias("title")).distinct()
+    numbers = with_global_position(titles.select("title").distinct(), ["title"], "number")
+    numbers = materialize(numbers, "titles")
+    usable = materialize(
+        filter_subcat_links(links).select(F.col("cl_from").alias("page_id"), F.col("cl_to").alias("parent")).distinct()
+        .join(titles, "page_id")
+        .join(numbers.select("title", F.col("number").alias("src")), "title")
+        .join(numbers.select(F.col("title").alias("parent"), F.col("number").alias("dst")), "parent")
+        .select(F.col("page_id").alias("child_id"), "parent", "src", "dst"),
+        "title-links",
+    )
+    cut = cycle_breaking_edges(usable.select("src", "dst"))
+    return usable.join(cut, ["src", "dst"], "left_semi").select("child_id", "parent")
+
+
 def category_subtree_top_authors(
     page: DataFrame, links: DataFrame, lastauthor: DataFrame, k: int = 5
 ) -> DataFrame:

@@ -12,11 +12,13 @@ from pyspark.sql.types import StructType
 
 from wikilens.functions.time import utc_date
 from wikilens.operators.ranking import top_k_per_group
-from wikilens.plans.authors import DEFAULT_K, current_last_author
+from wikilens.plans.authors import DEFAULT_K, SESSION_GAP_DAYS, current_last_author, sessions_of_days
 from wikilens.sinks.upsert import BATCH_COL, compact, latest_per_key, read_log, read_log_or_none, write_batch
 
 COUNTS = "counts"
 RANKING = "ranking"
+DAYS = "days"
+SESSIONS = "sessions"
 # Every this many batches a stream stores its resolved table as a snapshot, so
 # reading the current table never scans more than this many batches past it.
 COMPACT_EVERY = 100
@@ -274,7 +276,7 @@ def start_top_categories_per_author(
 
 
 def _latest_ranking(log: DataFrame) -> DataFrame:
-    """Each author's rows from the last batch that ranked that author."""
+    """Each author's rows from the last batch that wrote rows of that author."""
     last = log.groupBy("author").agg(F.max(BATCH_COL).alias("__last"))
     return log.join(last, "author").where(F.col(BATCH_COL) == F.col("__last")).drop("__last")
 
@@ -285,3 +287,60 @@ def read_top_categories_per_author(spark: SparkSession, table: str) -> DataFrame
     if log is None:
         return _empty(spark, "author string, category string, num_edits bigint")
     return _latest_ranking(log).select("author", "category", "num_edits")
+
+
+# Editing sessions per author.
+
+
+def start_author_sessions(
+    spark: SparkSession,
+    landing: str,
+    schema: StructType,
+    table: str,
+    checkpoint: str,
+    gap_days: int = SESSION_GAP_DAYS,
+    files_per_batch: int | None = None,
+    available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
+) -> StreamingQuery:
+    """Keep each author's sessions (active days at most ``gap_days`` apart) current after every batch.
+
+    The stream counts rows per author and UTC day, however late they arrive.
+    Each batch then publishes all sessions of the authors it touched, from
+    their active days so far, and these replace the ones published before. So
+    a late row may lengthen a session or join two.
+    """
+    days_table, sessions_table = posixpath.join(table, DAYS), posixpath.join(table, SESSIONS)
+    days = (
+        _source(spark, landing, schema, files_per_batch)
+        .where("author IS NOT NULL AND rev_timestamp IS NOT NULL")
+        .groupBy("author", utc_date(F.col("rev_timestamp")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+    def current(log: DataFrame) -> DataFrame:
+        return latest_per_key(log, ["author", "day"], ["n"])
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        write_batch(batch, days_table, batch_id)
+        log = read_log_or_none(session, days_table, before=batch_id + 1)
+        if log is None:  # no batch had a usable row yet
+            return
+        touched = log.where(F.col(BATCH_COL) == batch_id).select("author").distinct()
+        write_batch(sessions_of_days(current(log.join(touched, "author", "left_semi")), gap_days), sessions_table, batch_id)
+        _maybe_compact(session, days_table, current, batch_id, compact_every)
+        _maybe_compact(session, sessions_table, _latest_ranking, batch_id, compact_every)
+
+    return _run(days, sink, checkpoint, "author_sessions", available_now)
+
+
+def read_author_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """The current sessions; empty until the first batch is written."""
+    log = read_log_or_none(spark, posixpath.join(table, SESSIONS))
+    if log is None:
+        return _empty(spark, "author string, first_day date, last_day date, num_days bigint, num_edits bigint")
+    return _latest_ranking(log).select(
+        "author", F.col("session_start").alias("first_day"), F.col("session_end").alias("last_day"), "num_days",
+        F.col("num_rows").alias("num_edits"),
+    )
