@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wikilens.llm import bpe, classifier, mixing, ngram_lm, quality_rules, quotes, simhash, token_files, topk, warc
+from wikilens.llm.files import write_file
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "su", "ty") for b in ("ra", "b", "dor", "n", "Vé", "")]
 
@@ -366,6 +367,22 @@ def test_mix_reaches_its_targets(spark, odd, nothing):
     assert mixing.mixing_plan(odd).count() == odd.count() and mixing.mixing_plan(nothing).count() == mixing.mix(nothing).count() == 0
 
 
+def test_columns_may_have_any_name(spark):
+    rows = [(i, "one two three four five", "s", i, i, i, i) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, Rate int, copies int, fingerprint int, row int")
+    assert all(r.Rate == r.copies == r.doc_id for r in mixing.mix(docs).collect())
+    assert [tuple(r) for r in simhash.drop_near_duplicates(docs).collect()] == rows[:1]
+    named = docs.withColumnRenamed("Rate", "text_")
+    assert ngram_lm.score(named, ngram_lm.train(docs), ["text_"]).count() == 6
+
+
+def test_counts_keep_their_values_at_any_size(tmp_path):
+    for top in (3, 1 << 16, 1 << 32, 1 << 40):
+        counts, path = np.array([0, 1, top]), str(tmp_path / str(top))
+        write_file(path, [ngram_lm._narrow(counts)])
+        assert ngram_lm._wide(path, 3).tolist() == counts.tolist()
+
+
 # BPE
 
 

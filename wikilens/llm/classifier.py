@@ -75,14 +75,13 @@ def word_table(docs: DataFrame, text_col: str = "text") -> np.ndarray:
             parts = [pa.compress(x.tobytes(), codec="zstd", asbytes=True) for x in np.split(table, BLOCKS)]
             yield pa.RecordBatch.from_pydict({"block": pa.array(range(BLOCKS), pa.int32()), "cells": pa.array(parts, pa.binary())})
 
-    def add(tables: Iterator[pa.Table]) -> np.ndarray:
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(ROWS * WIDTH // BLOCKS, np.int64)
-        for cells in tables.column("cells").to_pylist():
-            total += np.frombuffer(pa.decompress(cells, total.nbytes, codec="zstd", asbytes=True), np.int64)
-        return total
-
-    def merge(table: pa.Table) -> pa.Table:
-        return pa.table({"block": table.column("block")[:1], "cells": pa.array([add(table).tobytes()], pa.binary())})
+        for batch in batches:
+            for cells in batch.column("cells"):
+                total += np.frombuffer(pa.decompress(cells.as_buffer(), total.nbytes, codec="zstd"), np.int64)
+            block = batch.column("block")[:1]
+        yield pa.RecordBatch.from_pydict({"block": block, "cells": pa.array([total.tobytes()], pa.binary())})
 
     summed = (
         docs.select(F.col(text_col).alias("text"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikilens.config import materialize
-from wikilens.llm.text import WORD_PATTERN
+from wikilens.llm.text import WORD_PATTERN, unused_name
 from wikilens.operators.ranking import with_global_position
 
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -86,12 +86,12 @@ def mixing_plan(docs: DataFrame, seed: int = 0) -> DataFrame:
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed documents, all columns kept: each row as often as ``mixing_plan`` takes it."""
     sizes = docs.select("source", word_count(F.col("text")).alias("size"))
-    rates = source_rates(sizes).select(F.col("source").alias("__of"), F.col("rate").alias("__rate"))
-    taken = docs.join(rates, F.col("source").eqNullSafe(F.col("__of"))).withColumn(
-        "__copies", copies(F.col("doc_id"), F.col("__rate"), seed)
-    )
+    of, rate, taken = (unused_name(docs, name) for name in ("of", "rate", "copies"))
+    rates = source_rates(sizes).select(F.col("source").alias(of), F.col("rate").alias(rate))
     return (
-        taken.where("__copies > 0")
-        .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
+        docs.join(rates, F.col("source").eqNullSafe(F.col(of)))
+        .withColumn(taken, copies(F.col("doc_id"), F.col(rate), seed))
+        .where(F.col(taken) > 0)
+        .withColumn(taken, F.explode(F.sequence(F.lit(1), F.col(taken))))
         .select(*[f"`{c}`" for c in docs.columns])
     )

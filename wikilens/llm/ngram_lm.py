@@ -17,8 +17,11 @@ ranges, so no task merges more than its share.
 from __future__ import annotations
 
 import posixpath
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 from wikilens.config import materialize, scratch_path
 from wikilens.llm.files import map_array, write_file
 from wikilens.llm.packing import pack, pack_sorted, unpack, unpack_sorted
-from wikilens.llm.text import rows_of, slices, span_hashes, utf8, word_spans
+from wikilens.llm.text import rows_of, slices, span_hashes, unused_name, utf8, word_spans
 
 END = np.uint64(1)  # the end token's hash
 BLOCK_TOKENS = 4_000_000  # tokens that a task counts before it sends its counts on
@@ -61,15 +64,48 @@ def _batch(rows: list[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
-def _merge(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray]:
-    """All parts of one kind, added up."""
-    keys, counts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for row in table.to_batches():
-        for k, packed, c, n in zip(*(row.column(x).to_pylist() for x in ("kind", "keys", "counts", "n")), strict=True):
-            if k == kind:
-                keys.append(unpack_sorted(packed, n))
-                counts.append(unpack(c, n, "int64"))
-    return _add_up(np.concatenate(keys), np.concatenate(counts))
+def _merge(batches: Iterator[pa.RecordBatch]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """The parts of each kind, added up as they come.
+
+    Parts wait until they are as long as what is merged already, so memory
+    follows the distinct keys and not the number of tasks that sent parts.
+    """
+    merged = defaultdict(lambda: (np.empty(0, np.uint64), np.empty(0, np.int64)))
+    waiting: dict[str, list] = defaultdict(list)
+    lengths: dict[str, int] = defaultdict(int)
+
+    def add(kind: str) -> None:
+        keys, counts = zip(merged[kind], *waiting.pop(kind), strict=True)
+        merged[kind] = _add_up(np.concatenate(keys), np.concatenate(counts))
+        lengths[kind] = 0
+
+    for batch in batches:
+        for kind, keys, counts, n in zip(*(batch.column(x).to_pylist() for x in ("kind", "keys", "counts", "n")), strict=True):
+            waiting[kind].append((unpack_sorted(keys, n), unpack(counts, n, "int64")))
+            lengths[kind] += n
+            if lengths[kind] > max(len(merged[kind][0]), 1 << 20):
+                add(kind)
+    for kind in list(waiting):
+        add(kind)
+    return merged
+
+
+def _part_and_rest(batches: Iterator[pa.RecordBatch]) -> tuple[int, Iterator[pa.RecordBatch]]:
+    """The part's number and all of its batches."""
+    first = next(batches)
+    return first.column("part")[0].as_py(), chain([first], batches)
+
+
+def _narrow(counts: np.ndarray) -> bytes:
+    """Counts in the smallest of 2, 4 or 8 bytes that holds them all; the file's length tells which."""
+    top = int(counts.max(initial=0))
+    return counts.astype("<u2" if top < 1 << 16 else "<u4" if top < 1 << 32 else "<u8").tobytes()
+
+
+def _wide(uri: str, n: int) -> np.ndarray:
+    """The ``n`` counts of a file that ``_narrow`` made, memory-mapped."""
+    data = map_array(uri, "u1")
+    return data.view(f"<u{len(data) // n}")
 
 
 def text_tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -115,13 +151,13 @@ class SortedFiles:
     sizes: tuple[int, ...]
     parts: tuple[int, ...]
 
-    def open(self, *columns: tuple[str, str]) -> OpenFiles:
+    def open(self, *columns: str) -> OpenFiles:
         uri = posixpath.join(self.folder, self.name)
         return OpenFiles(
             np.array(self.firsts, np.uint64),
             np.concatenate(([0], np.cumsum(self.sizes, dtype=np.int64))).astype(np.int64),
             [map_array(f"{uri}-{p:05d}.keys", "<u8") for p in self.parts],
-            {c: [map_array(f"{uri}-{p:05d}.{c}", kind) for p in self.parts] for c, kind in columns},
+            {c: [_wide(f"{uri}-{p:05d}.{c}", n) for p, n in zip(self.parts, self.sizes, strict=True)] for c in columns},
         )
 
 
@@ -143,7 +179,7 @@ class OpenFiles:
 
     def take(self, column: str, places: np.ndarray) -> np.ndarray:
         """The column's values at sorted places; 0 for place -1."""
-        out = np.zeros(len(places), self.columns[column][0].dtype if self.keys else np.int64)
+        out = np.zeros(len(places), np.int64)
         order = np.argsort(places, kind="stable")
         cuts = np.searchsorted(places[order], self.offsets)
         for i in np.flatnonzero(cuts[1:] > cuts[:-1]):
@@ -206,13 +242,15 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None, pa
     texts = docs.select(F.col(text_col).alias("text"))
     by_hash = (np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)).astype(np.uint64)
 
-    def write_words(table: pa.Table) -> pa.Table:
-        part = table.column("part")[0].as_py()
-        keys, counts = _merge(table, "word")
+    def write_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, batches = _part_and_rest(batches)
+        keys, counts = _merge(batches)["word"]
         base = posixpath.join(folder, f"words-{part:05d}")
         write_file(f"{base}.keys", [keys.tobytes()])
-        write_file(f"{base}.counts", [counts.tobytes()])
-        return pa.table({"part": pa.array([part], pa.int32()), "first": [str(keys[0])], "n": [len(keys)], "total": [int(counts.sum())]})
+        write_file(f"{base}.counts", [_narrow(counts)])
+        yield pa.RecordBatch.from_pydict(
+            {"part": pa.array([part], pa.int32()), "first": [str(keys[0])], "n": [len(keys)], "total": [int(counts.sum())]}
+        )
 
     counted = texts.mapInArrow(lambda b: _counted(b, "word", by_hash, lambda tokens: tokens), _PART)
     word_rows = materialize(
@@ -221,6 +259,8 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None, pa
     words = _files(folder, "words", word_rows)
     total = sum(r["total"] for r in word_rows)
     kinds = sum(words.sizes)
+    if kinds >= 1 << 32:
+        raise OverflowError(f"{kinds} distinct words, but a pair's key has room for {(1 << 32) - 1}")
     offsets = np.concatenate(([0], np.cumsum(words.sizes))).astype(np.uint64)
 
     # Pair ranges of about equal token counts. Within a word, its successors are taken as evenly spread.
@@ -237,19 +277,19 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None, pa
 
         yield from _counted(batches, "pair", edges, keys_of)
 
-    def write_pairs(table: pa.Table) -> pa.Table:
-        part = table.column("part")[0].as_py()
-        keys, counts = _merge(table, "pair")
+    def write_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, batches = _part_and_rest(batches)
+        keys, counts = _merge(batches)["pair"]
         base = posixpath.join(folder, f"pairs-{part:05d}")
         write_file(f"{base}.keys", [keys.tobytes()])
-        write_file(f"{base}.counts", [counts.astype("<u4").tobytes()])
+        write_file(f"{base}.counts", [_narrow(counts)])
         context, successor = keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)
         rows = []
         once = np.ones(len(keys), np.int64)
         for kind, ids in (("before", successor), *((f"after{i}", context[np.minimum(counts, 3) == i]) for i in (1, 2, 3))):
             rows += _parts(kind, *_add_up(ids, once[: len(ids)]), word_edges)
         rows.append({"part": part, "kind": "file", "keys": str(keys[0]).encode(), "counts": pack(np.array(_kinds(counts))), "n": len(keys)})
-        return pa.Table.from_batches([_batch(rows)])
+        yield _batch(rows)
 
     merged = materialize(
         texts.mapInArrow(count_pairs, _PART).groupBy("part").applyInArrow(write_pairs, _PART), "pairs"
@@ -258,17 +298,17 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None, pa
     pairs = _files(folder, "pairs", [{"part": r["part"], "n": r["n"], "first": r["keys"].decode()} for r in pair_rows])
     pair_kinds = np.sum([unpack(r["counts"], 4, "int64") for r in pair_rows], axis=0).tolist() if pair_rows else [0] * 4
 
-    def write_neighbours(table: pa.Table) -> pa.Table:
-        part = table.column("part")[0].as_py()
+    def write_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, batches = _part_and_rest(batches)
+        merged = _merge(batches)
         base = posixpath.join(folder, f"words-{words.parts[part]:05d}")
-        before = None
         for kind in ("before", "after1", "after2", "after3"):
-            ids, counts = _merge(table, kind)
-            column = np.zeros(words.sizes[part], "<u4")
+            ids, counts = merged[kind]
+            column = np.zeros(words.sizes[part], np.int64)
             column[ids - offsets[part]] = counts
-            write_file(f"{base}.{kind}", [column.tobytes()])
-            before = column if before is None else before
-        return pa.table({"kinds": [_kinds(before.astype(np.int64))], "more": [int((before > 2).sum())]})
+            write_file(f"{base}.{kind}", [_narrow(column)])
+        before = merged["before"][1]
+        yield pa.RecordBatch.from_pydict({"kinds": [_kinds(before)], "more": [int((before > 2).sum())]})
 
     sums = materialize(
         merged.where("kind <> 'file'").groupBy("part").applyInArrow(write_neighbours, "kinds array<long>, more long"),
@@ -284,9 +324,9 @@ def train(docs: DataFrame, text_col: str = "text", folder: str | None = None, pa
 def _pair_edges(words: SortedFiles, kinds: int, total: int, parts: int) -> np.ndarray:
     """First key of each of ``parts`` ranges that hold about the same number of tokens."""
     edges, seen, number = [0], 0, 0
-    opened = words.open(("counts", "<i8")) if kinds else None
+    opened = words.open("counts") if kinds else None
     for counts in opened.columns["counts"] if opened else ():
-        sums = seen + np.cumsum(counts)
+        sums = seen + np.cumsum(counts, dtype=np.int64)
         while len(edges) < parts and (goal := total * len(edges) // parts) < sums[-1]:
             at = int(np.searchsorted(sums, goal, "right"))
             inside = 1 - (int(sums[at]) - goal) / int(counts[at])
@@ -303,11 +343,8 @@ class Scorer:
 
     def __init__(self, model: Model):
         self.model = model
-        number = "<u4"
-        self.words = model.words.open(
-            ("counts", "<i8"), ("before", number), ("after1", number), ("after2", number), ("after3", number)
-        )
-        self.pairs = model.pairs.open(("counts", "<u4"))
+        self.words = model.words.open("counts", "before", "after1", "after2", "after3")
+        self.pairs = model.pairs.open("counts")
 
     def __call__(self, texts: pa.Array) -> dict[str, np.ndarray]:
         m = self.model
@@ -340,21 +377,29 @@ class Scorer:
         }
 
 
+@lru_cache(maxsize=1)
+def _scorer(model: Model) -> Scorer:
+    """The model's scorer, opened once in each worker process."""
+    return Scorer(model)
+
+
 def score(docs: DataFrame, model: Model, keep: list[str], text_col: str = "text") -> DataFrame:
     """The ``keep`` columns and each text's token counts and log10 probabilities.
 
     ``base_score`` is that of single words with 0.1 added to each count,
-    ``score`` the model's. A null or empty text is one end token.
+    ``score`` the model's. A null or empty text is one end token; repeated rows
+    are scored alike, and an empty table gives an empty result.
     """
+    text = unused_name(docs, "text")
     fields = [f for f in docs.select(*keep).schema.fields]
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in fields), SCORES])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(model)
+        scorer = _scorer(model)
         for batch in batches:
-            for rows in slices(batch, "__text"):
-                found = scorer(rows.column("__text"))
+            for rows in slices(batch, text):
+                found = scorer(rows.column(text))
                 columns = [*(rows.column(c) for c in keep), *(pa.array(v) for v in found.values())]
                 yield pa.RecordBatch.from_arrays(columns, [*keep, *found])
 
-    return docs.select(*keep, F.col(text_col).alias("__text")).mapInArrow(run, schema)
+    return docs.select(*keep, F.col(text_col).alias(text)).mapInArrow(run, schema)

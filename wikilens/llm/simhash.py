@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wikilens.config import materialize
+from wikilens.llm.text import unused_name
 from wikilens.operators.graph import connected_components
 
 SEED = 42
@@ -222,7 +223,7 @@ def drop_near_duplicates(
     Of repeated rows with that id, one stays. Rows with null ids stay only if
     their group has no other.
     """
-    mark, row = "__fingerprint", "__row"
+    mark, row = unused_name(docs, "fingerprint"), unused_name(docs, "row")
     # Stored, so that fingerprints are computed once and row numbers stay the same.
     marked = materialize(
         docs.withColumn(mark, fingerprint(F.col(text_col), shingle)).withColumn(row, F.monotonically_increasing_id()),

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
@@ -122,3 +123,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_cas
         out[first:last] = (sums[e] - sums[s]) * down[s]
         first = last
     return mix(out)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """A name for a helper column that no column of ``df`` has, in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
