@@ -175,30 +175,33 @@ def test_long_reply_chain(spark):
 
 def kneser_ney(texts):
     """Plain-Python probabilities of the same model."""
-    seqs = [["</s>", *(w.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")) for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")), "</s>"] for t in texts]
-    pairs = collections.Counter(p for s in seqs for p in zip(s, s[1:], strict=False))
-    words = collections.Counter(w for s in seqs for w in s[1:])
-    before = collections.Counter(b for _, b in pairs)
-
-    def discounts(counts):
-        n = [sum(c == i for c in counts) for i in (1, 2, 3, 4)]
-        if min(n) == 0:
-            return (0, 0.5, 1.0, 1.5)
-        y = n[0] / (n[0] + 2 * n[1])
-        d = [i - (i + 1) * y * n[i] / n[i - 1] for i in (1, 2, 3)]
-        return (0, *d) if all(0 < x < i for i, x in enumerate(d, 1)) else (0, 0.5, 1.0, 1.5)
-
-    d2, d1 = discounts(pairs.values()), discounts(before.values())
-    after = collections.defaultdict(float)
-    for (a, _), c in pairs.items():
-        after[a] += d2[min(c, 3)]
-    rest = sum(d1[min(c, 3)] for c in before.values()) / len(pairs)
-
-    def p(a, b):
-        low = (before[b] - d1[min(before[b], 3)]) / len(pairs) + rest / (len(words) + 1)
-        if not words[a]:
-            return low
-        return (pairs[a, b] - d2[min(pairs[a, b], 3)] + after[a] * low) / words[a]
+    seqs = [["</s>", "</s>", *(w.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")) for w in re.findall(r"[^\x20\x09-\x0D]+", t or "")), "</s>"] for t in texts]
+    triples = collections.Counter(p for s in seqs for p in zip(s, s[1:], s[2:], strict=False))
+    words = collections.Counter(w for s in seqs for w in s[2:])
+    pairs = collections.Counter(t[1:] for t in triples)
+    before = collections.Counter(p[1:] for p in pairs)
+
+    def order(counts):
+        """A function of a context, a word and the lower order's probability."""
+        n = [sum(c == i for c in counts.values()) for i in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1]) if min(n) else 0
+        d = [i - (i + 1) * y * n[i] / n[i - 1] for i in (1, 2, 3)] if min(n) else []
+        d = (0, *d) if d and all(0 < x < i for i, x in enumerate(d, 1)) else (0, 0.5, 1.0, 1.5)
+        total, left = collections.Counter(), collections.defaultdict(float)
+        for key, c in counts.items():
+            total[key[:-1]] += c
+            left[key[:-1]] += d[min(c, 3)]
+
+        def p(context, word, lower):
+            c = counts[*context, word]
+            return (c - d[min(c, 3)] + left[context] * lower) / total[context] if total[context] else lower
+
+        return p
+
+    p3, p2, p1 = order(triples), order(pairs), order(before)
+
+    def p(a, b, c):
+        return p3((a, b), c, p2((b,), c, p1((), c, 1 / (len(words) + 1))))
 
     return p, words
 
@@ -211,12 +214,15 @@ def test_language_model_equals_plain_python(spark, odd, nothing):
     model = ngram_lm.train(docs.where("doc_id < 80"), parts=5)
     p, words = kneser_ney(texts)
     assert model.tokens == sum(words.values()) and model.kinds == len(words)
-    assert sum(p("kara", w) for w in words) + p("kara", "never seen") == pytest.approx(1)
+    assert all(
+        sum(p(*context, w) for w in words) + p(*context, "never seen") == pytest.approx(1)
+        for context in (("kara", "lob"), ("</s>", "</s>"), ("never seen", "kara"))
+    )
     for r in ngram_lm.score(docs, model, ["doc_id"]).collect():
-        s = ["</s>", *(w.lower().replace("É", "é") if w.isascii() else re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(r"[^\x20\x09-\x0D]+", [*texts, *unseen][r.doc_id] or "")), "</s>"]
-        assert r.score == pytest.approx(sum(math.log10(p(a, b)) for a, b in zip(s, s[1:], strict=False)))
-        base = sum(math.log10((words[w] + 0.1) / (model.tokens + 0.1 * (model.kinds + 1))) for w in s[1:])
-        assert r.base_score == pytest.approx(base) and r.n_known == sum(words[w] > 0 for w in s[1:])
+        s = ["</s>", "</s>", *(w.lower().replace("É", "é") if w.isascii() else re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in re.findall(r"[^\x20\x09-\x0D]+", [*texts, *unseen][r.doc_id] or "")), "</s>"]
+        assert r.score == pytest.approx(sum(math.log10(p(*t)) for t in zip(s, s[1:], s[2:], strict=False)))
+        base = sum(math.log10((words[w] + 0.1) / (model.tokens + 0.1 * (model.kinds + 1))) for w in s[2:])
+        assert r.base_score == pytest.approx(base) and r.n_known == sum(words[w] > 0 for w in s[2:])
     assert ngram_lm.score(odd, ngram_lm.train(odd), ["doc_id"]).count() == odd.count()
     assert ngram_lm.score(odd, ngram_lm.train(nothing), ["doc_id"]).where("n_known > 0 OR score IS NULL").count() == 0
 
@@ -377,10 +383,11 @@ def test_columns_may_have_any_name(spark):
 
 
 def test_counts_keep_their_values_at_any_size(tmp_path):
-    for top in (3, 1 << 16, 1 << 32, 1 << 40):
-        counts, path = np.array([0, 1, top]), str(tmp_path / str(top))
+    for top in (3, 254, 255, 256, 1 << 16, 1 << 32, 1 << 40):
+        counts, path = np.array([top + 1, 0, 1, top]), str(tmp_path / str(top))
         write_file(path, [ngram_lm._narrow(counts)])
-        assert ngram_lm._wide(path, 3).tolist() == counts.tolist()
+        found = ngram_lm.Counts(path, 4)
+        assert found[:].tolist() == counts.tolist() and found[np.array([3, 3, 1, 0])].tolist() == [top, top, 0, top + 1]
 
 
 # BPE
