@@ -156,6 +156,25 @@ def test_subtree_page_counts_small(spark, small):
     assert got == expected
 
 
+def test_subtrees_of_categories_on_common_cycles(spark):
+    """Thirty categories that are all beneath each other, one category above them and one beneath."""
+    page = spark.createDataFrame([(i, f"c{i}", 14) for i in range(32)], PAGE_DDL)
+    ring = [(i, f"c{j % 30}", "subcat") for i in range(30) for j in (i + 1, 7 * i + 3)]
+    links = spark.createDataFrame([*ring, (4, "c30", "subcat"), (31, "c9", "subcat"), (31, "c31", "subcat")], LINKS_DDL)
+    members = spark.createDataFrame(
+        [(100 + i, "p", f"c{i}") for i in range(32)] + [(100, "p", "c31"), (100, "p", "c5")],
+        "page_id BIGINT, page_title STRING, category STRING",
+    )
+    counts = {r.page_id: r.num_pages for r in hierarchy.category_subtree_page_counts(page, links, members).collect()}
+    assert counts == {**dict.fromkeys(range(30), 31), 30: 32, 31: 2}
+    edits = members.withColumn("author", F.expr("if(page_id < 110, 'b', if(page_id = 130, 'c', 'a'))"))
+    best = hierarchy.category_subtree_top_authors(page, links, edits, k=2).collect()
+    totals = defaultdict(dict)
+    for r in best:
+        totals[r.page_id][r.author] = r.num_edits
+    assert totals == {**{i: {"a": 21, "b": 12} for i in range(31)}, 31: {"a": 1, "b": 1}}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_walks_on_exports(spark, folder):
     t = WikiTables(spark, data_dir(folder))

@@ -61,29 +61,48 @@ def category_depth(page: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _subtrees(nodes: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes with their ``group``, and every pair ``(src, dst)`` of groups where ``src`` is ``dst`` or beneath it.
+
+    Categories on common cycles are all beneath each other, so they have the
+    same subtree and form one group. Thus a large group costs one pair with
+    each of its ancestors, not one for every two of its members.
+    """
+    groups = strongly_connected_groups(edges).select("node", "group_id")
+    nodes = materialize(
+        nodes.join(groups, "node", "left").select("node", "title", F.coalesce("group_id", "node").alias("group")), "groups"
+    )
+    group_of = nodes.select("node", "group").distinct()
+    merged = (
+        edges.join(group_of.select(F.col("node").alias("src"), F.col("group").alias("below")), "src")
+        .join(group_of.select(F.col("node").alias("dst"), F.col("group").alias("above")), "dst")
+        .where("below <> above")
+        .select(F.col("below").alias("src"), F.col("above").alias("dst"))
+        .distinct()
+    )
+    itself = nodes.select(F.col("group").alias("src"), F.col("group").alias("dst")).distinct()
+    return nodes, itself.unionByName(transitive_closure(merged).select("src", "dst"))
+
+
 def category_subtree_page_counts(page: DataFrame, links: DataFrame, members: DataFrame) -> DataFrame:
     """Distinct articles in each category or anywhere beneath it (zero included)."""
-    nodes, edges = category_graph(page, links)
-    closure = transitive_closure(edges)
-    # (node, node) for the category itself, then every (descendant, ancestor).
-    within = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")).unionByName(
-        closure.select("src", "dst").where("src <> dst")
-    )
-    node_pages = (
+    nodes, within = _subtrees(*category_graph(page, links))
+    group_pages = (
         members.where(F.col("category").isNotNull())
         .select(F.col("category").alias("title"), "page_id")
         .distinct()
         .join(nodes, "title")
-        .select(F.col("node").alias("src"), "page_id")
+        .select(F.col("group").alias("src"), "page_id")
+        .distinct()
     )
     counts = (
-        node_pages.join(within, "src")
-        .select(F.col("dst").alias("node"), "page_id")
+        group_pages.join(within, "src")
+        .select(F.col("dst").alias("group"), "page_id")
         .distinct()
-        .groupBy("node")
+        .groupBy("group")
         .agg(F.count(F.lit(1)).alias("num_pages"))
     )
-    return nodes.join(counts, "node", "left").select(
+    return nodes.join(counts, "group", "left").select(
         F.col("node").alias("page_id"),
         F.col("title").alias("page_title"),
         F.coalesce("num_pages", F.lit(0)).cast("long").alias("num_pages"),
@@ -164,13 +183,11 @@ def category_subtree_top_authors(
     name; NULL authors and categories are left out. Returns
     ``(page_id, page_title, author, num_edits)``.
     """
-    nodes, edges = category_graph(page, links)
-    closure = transitive_closure(edges)
-    within = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst")).unionByName(
-        closure.select("src", "dst").where("src <> dst")
-    )
+    nodes, within = _subtrees(*category_graph(page, links))
     # A title that two pages beneath a category share counts once there.
-    titles = within.join(nodes.withColumnRenamed("node", "src"), "src").select("title", F.col("dst").alias("node")).distinct()
+    titles = (
+        within.join(nodes.select(F.col("group").alias("src"), "title"), "src").select("title", F.col("dst").alias("group")).distinct()
+    )
     counts = (
         lastauthor.where(F.col("author").isNotNull() & F.col("category").isNotNull())
         .groupBy(F.col("category").alias("title"), "author")
@@ -178,11 +195,11 @@ def category_subtree_top_authors(
     )
     totals = (
         counts.join(titles, "title")
-        .groupBy("node", "author")
+        .groupBy("group", "author")
         .agg(F.sum("n").alias("num_edits"))
     )
-    best = top_k_per_group(totals, ["node"], [F.col("num_edits").desc(), F.col("author")], k)
-    return best.join(nodes, "node").select(
+    best = top_k_per_group(totals, ["group"], [F.col("num_edits").desc(), F.col("author")], k)
+    return best.join(nodes, "group").select(
         F.col("node").alias("page_id"),
         F.col("title").alias("page_title"),
         "author",
