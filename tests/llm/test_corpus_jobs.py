@@ -133,6 +133,14 @@ def test_token_alignments(spark, folder, no_rows, monkeypatch, chunk):
     assert jobs.token_alignments(spark, no_rows).count() == 0
 
 
+def test_links_of_many_documents_are_counted(spark):
+    lists = {"a": [[1, 2]] * 300 + [[1]], "b": [[5, 6]] * 300 + [[7]], "a_sizes": [[1, 1]] * 300 + [[1]], "b_sizes": [[1, 1]] * 300 + [[1]]}
+    stored = alignment._stored({n: pa.array(rows, pa.list_(pa.int32())) for n, rows in lists.items()})
+    aligned = spark.createDataFrame([(list(range(301)), stored)], "doc_ids array<long>, groups binary")
+    scored = {r["doc_id"]: (r["n_links"], r["n_best"], r["count_sum"]) for r in alignment.score(aligned, alignment.count_links(aligned)).collect()}
+    assert scored == dict.fromkeys(range(300), (2, 2, 600)) | {300: (1, 0, 1)}
+
+
 def divergences(rows: list[tuple]) -> list[tuple]:
     lower = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
     docs, counts = collections.defaultdict(collections.Counter), collections.defaultdict(collections.Counter)
