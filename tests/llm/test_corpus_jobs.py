@@ -12,6 +12,7 @@ import random
 import re
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -80,6 +81,13 @@ def test_repeats_across_many_units(spark, monkeypatch, length):
     assert sorted((r.doc_id, bytes(r.kept)) for r in found) == sorted(want)
 
 
+def test_units_are_stored_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "UNIT_BYTES", 2000)
+    docs = spark.createDataFrame([(i, "x" * 1500) for i in range(20)], "doc_id long, text string").coalesce(1)
+    files = [pq.ParquetFile(f.removeprefix("file://")).metadata for f in repeats._as_units(docs, "bigint").inputFiles()]
+    assert {f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)} == {1}
+
+
 @pytest.mark.parametrize("size", repeats.COVERS)
 def test_covers_hold_every_difference(size):
     cover = repeats.COVERS[size]
