@@ -134,3 +134,13 @@ def test_exact_similarity_join_finds_every_pair(spark):
                     want[(a, b)] = j
         assert set(got) == set(want)
         assert all(abs(got[p] - want[p]) < 1e-12 for p in want)
+
+
+def test_similar_sets_are_scored_where_they_meet(spark):
+    from wikilens.operators.similarity import similar_sets_exact
+
+    rows = [(s, e) for s in range(30) for e in ("all", "many", f"own{s}")]
+    found = similar_sets_exact(spark.createDataFrame(rows, "s long, e string"), "s", "e", 0.5)
+    assert {(r.a, r.b) for r in found.collect()} == {(a, b) for b in range(30) for a in range(b)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange") <= 2  # the sets; candidate pairs are never shuffled

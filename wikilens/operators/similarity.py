@@ -11,9 +11,11 @@ probing the larger, so reported similarities are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wikilens.config import materialize
+from wikilens.operators.ranking import with_global_position
 from wikilens.operators.sketches import minhash_signatures
 
 
@@ -94,39 +96,55 @@ def _min_overlap(fraction: float, size: F.Column) -> F.Column:
     return F.ceil(F.lit(fraction) * size - F.lit(1e-9))
 
 
-def similar_sets_exact(
-    members: DataFrame, set_col: str, elem_col: str, threshold: float, min_size: int = 1
-) -> DataFrame:
-    """All pairs of sets ``(a, b)``, ``a < b``, with Jaccard at least ``threshold``, exactly.
+def similar_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """``(x, y, shared)``: all pairs of sets with Jaccard at least ``threshold``, and their common elements.
+
+    ``sets`` has ``set``, ``elems`` and any other columns; ``x`` and ``y`` are
+    such rows, the smaller set first. ``elems`` holds distinct numbers in
+    ascending order, rare elements having low ones.
 
     Prefix filtering (Chaudhuri et al. 2006; Bayardo et al. 2007; the
-    probe/index split of PPJoin, Xiao et al. 2008). Elements are ordered
-    rarest first. If ``J(x, y) >= t`` with ``|x| <= |y|``, the overlap is at
-    least ``t/(1+t) * (|x| + |y|)``, hence at least ``2t/(1+t) * |x|`` and at
-    least ``t * |y|``; then the first ``|x| - ceil(2t/(1+t)|x|) + 1`` elements
-    of ``x`` (its probe prefix) meet the first ``|y| - ceil(t|y|) + 1``
-    elements of ``y`` (its index prefix). Only such pairs are scored, so no
-    similar pair is missed. A very common element sits at the end of every
-    order and is almost never in a probe prefix, so it does not pair up the
-    many sets holding it. Suited to small sets such as an article's categories.
+    probe/index split of PPJoin, Xiao et al. 2008). If ``J(x, y) >= t`` with
+    ``|x| <= |y|``, the overlap is at least ``t/(1+t) * (|x| + |y|)``, hence at
+    least ``2t/(1+t) * |x|`` and at least ``t * |y|``; then the first
+    ``|x| - ceil(2t/(1+t)|x|) + 1`` elements of ``x`` (its probe prefix) meet
+    the first ``|y| - ceil(t|y|) + 1`` elements of ``y`` (its index prefix).
+    Only such pairs are scored, so no similar pair is missed. A very common
+    element sits at the end of every order and is almost never in a probe
+    prefix, so it does not pair up the many sets holding it. Suited to small
+    sets such as an article's categories.
+
+    Both sets are at hand where they meet, and a pair counts only at its first
+    common element. So candidates are neither stored nor shuffled.
     """
-    pairs, sizes = distinct_members(members, set_col, elem_col, min_size)
-    frequency = pairs.groupBy("elem").agg(F.count(F.lit(1)).alias("freq"))
-    w = Window.partitionBy("set").orderBy(F.col("freq"), F.col("elem"))
-    ranked = pairs.join(frequency, "elem").withColumn("pos", F.row_number().over(w)).join(sizes, "set")
     t = threshold
-    probe = ranked.where(F.col("pos") <= F.col("size") - _min_overlap(2 * t / (1 + t), F.col("size")) + 1)
-    index = ranked.where(F.col("pos") <= F.col("size") - _min_overlap(t, F.col("size")) + 1)
-    p = probe.select(F.col("set").alias("a"), F.col("size").alias("size_a"), "elem")
-    i = index.select(F.col("set").alias("b"), F.col("size").alias("size_b"), "elem")
-    smaller_first = (F.col("size_a") < F.col("size_b")) | (
-        (F.col("size_a") == F.col("size_b")) & (F.col("a") < F.col("b"))
+    size = F.size("elems")
+
+    def prefix(name: str, fraction: float) -> DataFrame:
+        first = F.slice("elems", 1, (size - _min_overlap(fraction, size) + 1).cast("int"))
+        return sets.select(F.struct(*sets.columns).alias(name), F.explode(first).alias("elem"))
+
+    x_size, y_size = F.size("x.elems"), F.size("y.elems")
+    smaller_first = (x_size < y_size) | ((x_size == y_size) & (F.col("x.set") < F.col("y.set")))
+    shared = F.array_intersect("x.elems", "y.elems")
+    similar = F.exists(  # finds the common elements once for both conditions
+        F.array(shared), lambda s: (s[0] == F.col("elem")) & (F.size(s) / (x_size + y_size - F.size(s)) >= t)
     )
     # Size filter: J >= t needs |y| <= |x| / t.
-    candidates = (
-        p.join(i, "elem")
-        .where(smaller_first & (F.col("size_b") * F.lit(t) <= F.col("size_a") + F.lit(1e-9)))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    return exact_overlap(candidates, pairs, sizes, threshold)
+    fits = smaller_first & (y_size * F.lit(t) <= x_size + F.lit(1e-9))
+    return prefix("x", 2 * t / (1 + t)).join(prefix("y", t), "elem").where(fits & similar).select("x", "y", shared.alias("shared"))
+
+
+def similar_sets_exact(
+    members: DataFrame, set_col: str, elem_col: str, threshold: float, min_size: int = 1
+) -> DataFrame:
+    """All pairs of sets ``(a, b)``, ``a < b``, with Jaccard at least ``threshold``, exactly; see ``similar_pairs``."""
+    pairs, _ = distinct_members(members, set_col, elem_col, min_size)
+    numbers = with_global_position(pairs.groupBy("elem").agg(F.count(F.lit(1)).alias("freq")), ["freq", "elem"], "number")
+    sets = pairs.join(numbers, "elem").groupBy("set").agg(F.sort_array(F.collect_list("number")).alias("elems"))
+    first = F.col("x.set") < F.col("y.set")
+    a, b = F.when(first, F.col("x")).otherwise(F.col("y")), F.when(first, F.col("y")).otherwise(F.col("x"))
+    return similar_pairs(materialize(sets, "sets"), threshold).select(
+        a["set"].alias("a"), b["set"].alias("b"), F.size(a["elems"]).cast("long").alias("size_a"), F.size(b["elems"]).cast("long").alias("size_b"),
+        F.size("shared").cast("long").alias("shared"),
+    ).withColumn("jaccard", F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared")))

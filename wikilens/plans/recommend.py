@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wikilens.config import materialize
 from wikilens.operators.ranking import top_k_per_group, with_global_position
-from wikilens.operators.similarity import similar_sets_exact
+from wikilens.operators.similarity import similar_pairs
 from wikilens.plans.links import ARTICLE_NAMESPACE
 
 DEFAULT_RECOMMENDATIONS = 5
@@ -201,36 +201,33 @@ def category_suggestions_for_pages(
         .join(articles, "page_id", "left_semi")
         .distinct()
     )
-    # Each distinct category set is named by the smallest article id holding it
-    # (found by grouping on the sorted titles), so later joins use a number.
-    article_sets = memberships.groupBy("page_id").agg(
-        F.to_json(F.sort_array(F.collect_list("category"))).alias("titles")
+    # A category's code sorts by how many articles it has, then by title; its low half is the title's place.
+    totals = memberships.groupBy("category").agg(F.count(F.lit(1)).alias("total"))
+    titles = with_global_position(totals, [F.col("category")], "place").select(
+        "category", F.shiftleft("total", 32).bitwiseOR(F.col("place")).alias("code")
     )
-    named = article_sets.groupBy("titles").agg(
-        F.min("page_id").alias("set_id"), F.count(F.lit(1)).alias("articles")
+    # Each distinct category set is named by the smallest article id holding it.
+    article_sets = materialize(
+        memberships.join(titles, "category").groupBy("page_id").agg(F.sort_array(F.collect_list("code")).alias("elems")), "article-sets"
     )
-    holders = article_sets.join(named, "titles").select("page_id", "set_id")
-    weights = named.select("set_id", "articles")
-    set_members = memberships.join(weights.select(F.col("set_id").alias("page_id")), "page_id", "left_semi").select(
-        F.col("page_id").alias("set_id"), "category"
-    )
-    similar = similar_sets_exact(set_members, "set_id", "category", threshold, 1)
-    edges = similar.select(F.col("a").alias("set_id"), F.col("b").alias("neighbour"), "jaccard").unionByName(
-        similar.select(F.col("b").alias("set_id"), F.col("a").alias("neighbour"), "jaccard")
-    )
-    weighted = edges.join(weights.withColumnRenamed("set_id", "neighbour"), "neighbour")
-    offered = weighted.join(set_members.withColumnRenamed("set_id", "neighbour"), "neighbour")
-    fresh = offered.join(set_members, ["set_id", "category"], "left_anti")
+    sets = materialize(article_sets.groupBy("elems").agg(F.min("page_id").alias("set"), F.count(F.lit(1)).alias("articles")), "category-sets")
+    holders = article_sets.join(sets, "elems").select("page_id", F.col("set").alias("set_id"))
     # Scores are summed as decimals, so equal scores stay equal whatever the
     # order of summation and ties always fall to the category title.
-    exact_jaccard = F.col("jaccard").cast("decimal(20,18)")
-    votes = fresh.groupBy("set_id", "category").agg(
-        F.sum(exact_jaccard * F.col("articles")).alias("exact_score"),
-        F.sum("articles").alias("num_neighbours"),
-    )
-    best = top_k_per_group(
-        votes, ["set_id"], [F.col("exact_score").desc(), F.col("category")], k, rank_col="position"
+    shared = F.size("shared")
+    exact_jaccard = (shared / (F.size("x.elems") + F.size("y.elems") - shared)).cast("decimal(20,18)")
+
+    def offer(to: str, by: str) -> Column:
+        return F.struct(F.col(f"{to}.set").alias("set_id"), F.array_except(f"{by}.elems", f"{to}.elems").alias("codes"), F.col(f"{by}.articles").alias("articles"))
+
+    offers = similar_pairs(sets, threshold).select(exact_jaccard.alias("jaccard"), F.explode(F.array(offer("x", "y"), offer("y", "x"))).alias("offer"))
+    votes = (
+        offers.select("offer.set_id", F.explode("offer.codes").alias("code"), "jaccard", "offer.articles")
+        .groupBy("set_id", "code")
+        .agg(F.sum(F.col("jaccard") * F.col("articles")).alias("exact_score"), F.sum("articles").alias("num_neighbours"))
     )
+    title_place = F.col("code").bitwiseAND(F.lit(0xFFFFFFFF))
+    best = top_k_per_group(votes, ["set_id"], [F.col("exact_score").desc(), title_place], k, rank_col="position").join(titles, "code")
     return holders.join(best, "set_id").select(
         "page_id",
         "category",
