@@ -40,7 +40,7 @@ def test_current_last_author_keeps_an_export_that_was_replaced(spark, tmp_dir):
 def test_author_category_churn_equals_sql(spark):
     folder = data_dir("odd")
     con = duck(folder)
-    con.execute(f"CREATE VIEW lastauthor_previous AS SELECT * FROM '{folder}/lastauthor_previous.parquet'")
+    con.execute(f"CREATE OR REPLACE VIEW lastauthor_previous AS SELECT * FROM '{folder}/lastauthor_previous.parquet'")
     assert same_rows(tables.author_category_churn(spark, folder).collect(), con.execute(AUTHOR_CATEGORY_CHURN_SQL).fetchall())
 
 
