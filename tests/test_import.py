@@ -64,6 +64,14 @@ def test_small_import(spark):
     assert reasons[2, None] == "no category" and reasons[99, "Arte"] == "no such page" and reasons[1, "Laghi"] == "no matching category"
 
 
+def test_titles_meet_without_broadcasting_their_forms(spark):
+    own = spark.createDataFrame([(1, "arte"), (2, "fiumi"), (3, "")], "own_id long, own_normal string")
+    imported = spark.createDataFrame([(1, "arti"), (2, "fiume"), (3, "fium"), (4, "laghi"), (5, "a")], "imported_id long, imported_normal string")
+    alike = cleaning.titles_alike(own, imported)
+    assert {tuple(r) for r in alike.collect()} == {(1, 1), (2, 2), (2, 3), (3, 5)}
+    assert "Broadcast" not in alike._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_import_on_exports(spark, folder):
     t = WikiTables(spark, data_dir(folder))

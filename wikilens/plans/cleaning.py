@@ -167,33 +167,45 @@ FROM groups g JOIN titles USING (category) GROUP BY g.grp
 """
 
 
+def titles_alike(own: DataFrame, imported: DataFrame) -> DataFrame:
+    """``(own_id, imported_id)`` of all titles at most one character apart, and of some others.
+
+    Two such titles are equal once one character, or none, is left out of
+    each. Titles meet by the hashes of these forms. The tables have
+    ``own_id`` and ``own_normal``, ``imported_id`` and ``imported_normal``.
+    """
+
+    def forms(titles: DataFrame, name: str) -> DataFrame:
+        t = F.col(f"{name}_normal")
+        without = F.transform(
+            F.sequence(F.lit(1), F.length(t) + 1),
+            lambda i: F.xxhash64(F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t)))),
+        )
+        return titles.select(f"{name}_id", F.explode(F.array_distinct(without)).alias("form"))
+
+    # The planner doesn't know how many forms a title has and would broadcast them all.
+    return forms(own, "own").join(forms(imported, "imported").hint("merge"), "form").select("own_id", "imported_id").distinct()
+
+
 def matching_titles(own: DataFrame, imported: DataFrame, min_overlap: float = 0.5) -> DataFrame:
     """``(title, category)``: the own category that each imported title stands for, where there is one.
 
     Both tables have distinct ``(page_id, category)``. The normalised titles
     may differ by one character, and at least ``min_overlap`` of the smaller
     category's articles must be in both. The highest overlap wins, then the
-    own category with most articles, then the first title. Two titles at most
-    one character apart are equal once one character, or none, is left out of
-    each, so only titles that share such a form are compared.
+    own category with most articles, then the first title.
     """
 
     def sized(members: DataFrame, name: str) -> DataFrame:
         sizes = members.groupBy("category").agg(F.count("*").alias(f"{name}_pages"))
-        return materialize(sizes.withColumn(f"{name}_normal", normal_title(F.col("category"))).withColumnRenamed("category", name), name)
-
-    def forms(titles: DataFrame, name: str) -> DataFrame:
-        t = F.col(f"{name}_normal")
-        without = F.transform(
-            F.sequence(F.lit(1), F.length(t) + 1),
-            lambda i: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, F.length(t))),
-        )
-        return titles.withColumn("form", F.explode(F.array_distinct(without)))
+        named = sizes.withColumn(f"{name}_normal", normal_title(F.col("category"))).withColumnRenamed("category", name)
+        return materialize(named.withColumn(f"{name}_id", F.monotonically_increasing_id()), name)
 
+    own_titles, imported_titles = sized(own, "own"), sized(imported, "imported")
     close = F.levenshtein("own_normal", "imported_normal", 1) >= 0
     pairs = materialize(
-        forms(sized(own, "own"), "own").join(forms(sized(imported, "imported"), "imported"), "form").where(close)
-        .select("own", "imported", "own_pages", "imported_pages").distinct(),
+        titles_alike(own_titles, imported_titles).join(own_titles, "own_id").join(imported_titles, "imported_id").where(close)
+        .select("own", "imported", "own_pages", "imported_pages"),
         "title-pairs",
     )
     shared = (
@@ -212,7 +224,7 @@ def judged_import(own: DataFrame, imported: DataFrame, page: DataFrame, min_over
     pages = page.select("page_id", F.lit(True).alias("exists")).distinct()
     known = materialize(imported.join(pages, "page_id", "left"), "import")
     usable = known.where("exists AND category IS NOT NULL").select("page_id", "category").distinct()
-    held = own.where("category IS NOT NULL").select("page_id", "category").distinct()
+    held = materialize(own.where("category IS NOT NULL").select("page_id", "category").distinct(), "own-memberships")
     matches = matching_titles(held, usable, min_overlap).select(F.col("title").alias("category"), F.col("category").alias("match"))
     reason = (
         F.when(F.col("category").isNull(), "no category")
