@@ -151,3 +151,12 @@ def test_best_unseen_equals_scoring_everything():
         for u in range(60):
             want = [i for i in np.lexsort((np.arange(n_items), -scores[u]))[:5] if scores[u, i] > -np.inf]
             assert places[u][places[u] >= 0].tolist() == want
+
+
+def test_near_groups_part_items_by_place():
+    rng = np.random.default_rng(6)
+    corners = np.array([[0, 0, 5], [0, 5, 0], [5, 0, 0], [5, 5, 5]])
+    items = corners[rng.permutation(np.repeat(np.arange(4), 250))] + rng.random((1000, 3)) / 10
+    groups = recommend._near_groups(items, np.arange(1000), 250)
+    assert sorted(np.concatenate(groups).tolist()) == list(range(1000))
+    assert all(len(g) <= 250 and np.ptp(items[g], axis=0).max() < 0.2 for g in groups)

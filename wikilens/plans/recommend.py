@@ -23,9 +23,11 @@ from wikilens.operators.similarity import similar_pairs
 from wikilens.plans.links import ARTICLE_NAMESPACE
 
 DEFAULT_RECOMMENDATIONS = 5
-CELL_AUTHORS = 8_192  # authors and categories that one task scores against each other
-CELL_CATEGORIES = 16_384
-STEP = 512  # categories scored at once
+CELL_AUTHORS = 16_384  # authors and categories that one task scores against each other, at most
+CELL_CATEGORIES = 131_072
+FEW_AUTHORS = 2_048  # authors in a task while there are few tasks
+FEW_GROUPS = 32
+STEP = 512  # categories scored at once, at most
 
 
 def _dense_ids(values: DataFrame, order: list[Column], id_col: str) -> DataFrame:
@@ -33,40 +35,61 @@ def _dense_ids(values: DataFrame, order: list[Column], id_col: str) -> DataFrame
     return with_global_position(values, order, id_col).withColumn(id_col, (F.col(id_col) - 1).cast("int"))
 
 
+def _near_groups(items: np.ndarray, places: np.ndarray, size: int) -> list[np.ndarray]:
+    """``places`` in groups of at most ``size`` whose items lie close together: halves along the widest axis, again and again."""
+    if len(places) <= size:
+        return [places]
+    own = items[places]
+    half = len(places) // 2
+    order = np.argpartition(own[:, np.argmax(np.ptp(own, axis=0))], half)
+    return _near_groups(items, places[order[:half]], size) + _near_groups(items, places[order[half:]], size)
+
+
 def best_unseen(users: np.ndarray, items: np.ndarray, seen: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
     """Each user's ``k`` items with the highest inner product, as places and scores; place -1 marks a free rank.
 
-    ``seen`` holds the users and items of pairs to leave out. Items are taken by
-    falling length of their factors. A score is at most the product of both
-    lengths, so a user is done once that falls below the user's k-th best.
+    ``seen`` holds the users and items of pairs to leave out. The items with the
+    longest factors are scored first, the others in groups that lie close
+    together. A group's scores are at most that of its centre plus its radius
+    times the user's length, so a user skips it if that is below the user's k-th best.
     """
     lengths = np.linalg.norm(items, axis=1)
     order = np.argsort(-lengths, kind="stable")
+    groups = [order[:STEP], *(_near_groups(items, order[STEP:], STEP // 2) if len(order) > STEP else [])]
+    groups[1:] = sorted(groups[1:], key=lambda g: -lengths[g].max())
+    starts = np.cumsum([0, *map(len, groups)])
+    centres = np.stack([items[g].mean(axis=0) if len(g) else np.zeros(items.shape[1]) for g in groups])
+    radii = np.array([np.linalg.norm(items[g] - c, axis=1).max(initial=0) for g, c in zip(groups, centres, strict=True)])
+    slack = 1e-9 * (np.linalg.norm(centres, axis=1) + radii)  # more than rounding can take away
     place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
+    place[np.concatenate(groups)] = np.arange(len(order))
     seen_user, seen_place = seen[0], place[seen[1]]
     by_place = np.argsort(seen_place, kind="stable")
     seen_user, seen_place = seen_user[by_place], seen_place[by_place]
     scores = np.full((len(users), k), -np.inf)
     found = np.full((len(users), k), -1)
-    reach = np.linalg.norm(users, axis=1) * (1 + 1e-9)  # more than rounding can take away
+    user_lengths = np.linalg.norm(users, axis=1)
     row = np.empty(len(users), np.int64)
-    for start in range(0, len(order), STEP):
-        active = np.flatnonzero(reach * lengths[order[start]] >= scores[:, -1])
+    for own, start, centre, radius in zip(groups, starts, centres, radii + slack, strict=False):
+        active = np.flatnonzero(users @ centre + user_lengths * radius >= scores[:, -1])
         if not len(active):
-            break
-        own = order[start : start + STEP]
+            continue
         new = users[active] @ items[own].T
         row[:] = -1
         row[active] = np.arange(len(active))
-        cut = slice(*np.searchsorted(seen_place, [start, start + STEP]))
+        cut = slice(*np.searchsorted(seen_place, [start, start + len(own)]))
         hidden = row[seen_user[cut]]
         new[hidden[hidden >= 0], seen_place[cut][hidden >= 0] - start] = -np.inf
-        least = scores[active, -1]
-        if new.shape[1] > k:
-            least = np.maximum(least, np.partition(new, -k, axis=1)[:, -k])
-        at, column = np.nonzero((new >= least[:, None]) & np.isfinite(new))  # few, ties with the k-th best included
-        old, rank = np.nonzero(found[active] >= 0)
+        better = new >= np.maximum(scores[active, -1], np.finfo(float).min)[:, None]  # leaves out the hidden ones
+        many = np.flatnonzero(np.count_nonzero(better, axis=1) > k)  # all users at first, few later
+        if len(many):
+            better[many] &= new[many] >= np.partition(new[many], -k, axis=1)[:, -k, None]
+        at, column = np.nonzero(better)  # few, ties with the k-th best included
+        if not len(at):
+            continue
+        changed = np.unique(at)
+        old, rank = np.nonzero(found[active[changed]] >= 0)
+        old = changed[old]
         user = np.concatenate((at, old))
         score = np.concatenate((new[at, column], scores[active[old], rank]))
         item = np.concatenate((own[column], found[active[old], rank]))
@@ -85,7 +108,8 @@ def _score_all(users: DataFrame, items: DataFrame, seen: DataFrame, k: int) -> D
     Users and items are dealt out by number, so that every group of users meets
     every share of the items in one task of bounded size.
     """
-    groups = -(-users.count() // CELL_AUTHORS)
+    n = users.count()
+    groups = max(-(-n // CELL_AUTHORS), min(-(-n // FEW_AUTHORS), FEW_GROUPS))
     shares = -(-items.count() // CELL_CATEGORIES)
 
     def every(n: int) -> Column:
