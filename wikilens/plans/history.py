author_worklists: shuffle each author's candidate articles once

Symptom: author_worklists shuffled 243 MB to read a 50 MB export.
Evidence: candidates were shuffled by author and article to drop repeats (30 MB), then again by author to pick the oldest (20 MB).
Fix: rank with dense_rank, where repeats share a place, so the cut runs before the only shuffle and repeats go after it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 490 -> 328 s, shuffle 2.57 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 353 -> 353 MB; at 6 GB of input CPU 1960 -> 1528 s, shuffle 16.66 -> 13.49 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 2.54 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 774 -> 774 MB; with hot keys, at 1 GB of input CPU 458 -> 453 s, shuffle 2.42 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 353 -> 353 MB.

@@ -112,9 +112,10 @@ def author_worklists(lastauthor: DataFrame, page: DataFrame, page_props: DataFra
     short = held.withColumn("i", F.row_number().over(Window.partitionBy("category", "editor").orderBy(*age))).where(F.col("i") <= k)
     # At most k of the author's own lie between them, so they are among the first 2k of what is left.
     short = short.withColumn("i", F.row_number().over(Window.partitionBy("category").orderBy(*age))).where(F.col("i") <= 2 * k)
-    candidates = main.join(short, "category").where(~F.col("editor").eqNullSafe(F.col("author"))).select("author", "page_id", "last_edited").distinct()
+    candidates = main.join(short, "category").where(~F.col("editor").eqNullSafe(F.col("author"))).select("author", "page_id", "last_edited")
+    # An article found in several of the author's categories holds one rank, so repeats can go once the few kept rows are together.
     first = Window.partitionBy("author").orderBy(*age)
-    return candidates.withColumn("i", F.row_number().over(first)).where(F.col("i") <= k).drop("i")
+    return candidates.withColumn("i", F.dense_rank().over(first)).where(F.col("i") <= k).drop("i").distinct()
 
 
 AUTHOR_WORKLISTS_SQL = """
