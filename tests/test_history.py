@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import re
 
+from tests.conftest import same_rows
 from wikilens.plans import history
 
 EDITS = "page_id long, category string, rev_id long, author string, rev_timestamp timestamp"
@@ -44,3 +45,33 @@ def test_worklists_shuffle_candidates_once(spark, capsys):
     found = shuffles(worklists(spark, 3), capsys)
     assert "hashpartitioning(author, 8)" in found
     assert not [x for x in found if "author, page_id" in x]
+
+
+def linked(spark):
+    links = [
+        # Each of the first three links came twice, not always in a row.
+        (1, "A", day(3), "page"), (1, None, day(3), "page"), (1, "A", None, "page"), (1, "B", day(3), "page"),
+        (1, "A", day(3), "page"), (1, None, day(3), "page"), (1, "A", None, "page"),
+        (1, "A", day(5), "page"), (1, "A", day(1), "page"), (2, "A", day(3), "page"), (1, "C", day(3), "subcat"),
+    ]
+    earlier = [(1, "A", 10, "Ada", day(1)), (1, "B", 10, "Ada", day(1)), (1, "A", 20, "Bob", day(3))]
+    later = [(1, "A", 10, "Ada", day(1)), (1, "A", 21, None, day(3)), (3, "A", 30, "Cy", day(1))]
+    return history.last_editor_when_linked(
+        spark.createDataFrame(links, "cl_from long, cl_to string, cl_timestamp timestamp, cl_type string"),
+        [spark.createDataFrame(later, EDITS), spark.createDataFrame(earlier, EDITS)],
+    )
+
+
+def test_repeated_links_count_once_and_take_the_revision_before_them(spark):
+    ada = (10, "Ada", day(1))
+    expected = [
+        (1, "A", day(3), *ada), (1, "B", day(3), *ada), (1, None, day(3), *ada), (1, "A", day(5), 21, None, day(3)),
+        (1, "A", day(1), None, None, None), (1, "A", None, None, None, None), (2, "A", day(3), None, None, None),
+    ]
+    assert same_rows(linked(spark).collect(), expected)
+
+
+def test_links_are_shuffled_once(spark, capsys):
+    found = shuffles(linked(spark), capsys)
+    assert "hashpartitioning(page_id, 8)" in found
+    assert not [x for x in found if "cl_from" in x]

last_editor_when_linked: shuffle each category link once

Symptom: last_editor_when_linked shuffled 146 MB to read 80 MB of exports.
Evidence: links were shuffled once to drop repeats (42 MB) and again to meet their article's revisions; rows carried each revision twice.
Fix: repeated links are dropped in the sort by article that the query needs anyway, and a revision travels as one column.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 312 -> 282 s, shuffle 1.49 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 1064 -> 741 s, shuffle 9.03 -> 5.84 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 336 -> 201 MB; with hot keys, at 1 GB of input CPU 387 -> 292 s, shuffle 1.94 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -52,22 +52,22 @@ def last_editor_when_linked(links: DataFrame, exports: list[DataFrame]) -> DataF
 
     An as-of join by one sort of each article's links and revisions: a link takes
     the nearest revision above it. At one moment links come first, so a revision
-    counts only for later ones. Links without a time get none.
+    counts only for later ones. Links without a time get none. Of repeated links,
+    which the sort brings together, the first is kept.
     """
-    columns = ["page_id", "at", "kind", "rev_id", "author", "category"]
     revisions = reduce(DataFrame.unionByName, (e.select("page_id", "rev_id", "author", "rev_timestamp") for e in exports)).where(
         "rev_timestamp IS NOT NULL"
     ).distinct()
-    added = links.where("cl_type = 'page'").select("cl_from", "cl_to", "cl_timestamp").distinct()
+    added = links.where("cl_type = 'page'").select(
+        F.col("cl_from").alias("page_id"), F.col("cl_timestamp").alias("at"), F.col("cl_to").alias("category")
+    )
     events = revisions.select(
-        "page_id", F.col("rev_timestamp").alias("at"), F.lit(1).alias("kind"), "rev_id", "author", F.lit(None).cast("string").alias("category")
-    ).unionByName(added.select(
-        F.col("cl_from").alias("page_id"), F.col("cl_timestamp").alias("at"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("rev_id"),
-        F.lit(None).cast("string").alias("author"), F.col("cl_to").alias("category"),
-    )).select(columns)
-    above = Window.partitionBy("page_id").orderBy("at", "kind", "rev_id", "author").rowsBetween(Window.unboundedPreceding, -1)
-    revision = F.last(F.when(F.col("kind") == 1, F.struct("rev_id", "author", F.col("at").alias("rev_timestamp"))), ignorenulls=True)
-    return events.withColumn("last", revision.over(above)).where("kind = 0").select(
+        "page_id", F.col("rev_timestamp").alias("at"), F.struct("rev_id", "author", "rev_timestamp").alias("revision")
+    ).unionByName(added, allowMissingColumns=True)
+    order = Window.partitionBy("page_id").orderBy("at", "revision", "category")  # links have no revision, and nulls come first
+    last = F.last("revision", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    first = F.row_number().over(order) == F.rank().over(order)  # equal rows share a rank
+    return events.withColumns({"last": last, "first": first}).where("revision IS NULL AND first").select(
         "page_id", "category", F.col("at").alias("added_at"), "last.rev_id", "last.author", "last.rev_timestamp"
     )
 
