@@ -6,7 +6,7 @@ import datetime
 import re
 
 from tests.conftest import same_rows
-from wikilens.plans import history
+from wikilens.plans import authors, history
 
 EDITS = "page_id long, category string, rev_id long, author string, rev_timestamp timestamp"
 
@@ -75,3 +75,27 @@ def test_links_are_shuffled_once(spark, capsys):
     found = shuffles(linked(spark), capsys)
     assert "hashpartitioning(page_id, 8)" in found
     assert not [x for x in found if "cl_from" in x]
+
+
+def churn(spark):
+    before = [
+        (1, "A", 10, "Ada", day(1)), (2, "A", 20, "Bob", day(1)), (2, "A", 20, "Bob", day(1)), (3, "A", 30, "", day(1)),
+        (4, "A", 40, None, day(1)), (5, None, 50, "Ada", day(1)), (1, "B", 10, "Ada", day(1)), (6, "C", 60, "Ada", day(1)),
+    ]
+    after = [
+        (1, "A", 11, "Ada", day(2)), (2, "A", 20, "Bob", day(1)), (2, "A", 21, "bob", day(2)), (3, "A", 30, "", day(1)),
+        (4, "A", 41, "Ada", day(2)), (5, None, 51, "Bob", day(2)), (1, "B", 11, "Bob", day(2)), (1, "B", 11, "Cy", day(1)), (7, "C", 70, "Ada", day(1)),
+    ]
+    return authors.author_category_churn(spark.createDataFrame(before, EDITS), spark.createDataFrame(after, EDITS))
+
+
+def test_churn_compares_named_last_editors_of_articles_in_both_exports(spark):
+    assert same_rows(churn(spark).collect(), [("A", 3, 1, 1 / 3), ("B", 1, 1, 1.0)])
+
+
+def test_churn_shuffles_rows_sorted_by_category(spark, capsys):
+    churn(spark).explain("formatted")
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert plan.count("Arguments: hashpartitioning(category, page_id, 8)") == 2
+    assert "Arguments: [category ASC NULLS FIRST, page_id ASC NULLS FIRST], false" in plan
+    assert "[page_id ASC NULLS FIRST, category" not in plan

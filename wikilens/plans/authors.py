@@ -375,9 +375,10 @@ def author_category_churn(previous: DataFrame, current: DataFrame) -> DataFrame:
 
     def last(edits: DataFrame, name: str) -> DataFrame:
         newest = F.max(F.struct("rev_id", "rev_timestamp", "author"))["author"]
-        return edits.where("category IS NOT NULL").groupBy("page_id", "category").agg(newest.alias(name))
+        # Rows are sorted by these columns before the shuffle; with equal titles side by side it compresses better.
+        return edits.where("category IS NOT NULL").groupBy("category", "page_id").agg(newest.alias(name))
 
-    both = last(previous, "before").join(last(current, "after"), ["page_id", "category"]).where(
+    both = last(previous, "before").join(last(current, "after"), ["category", "page_id"]).where(
         "before IS NOT NULL AND after IS NOT NULL"
     )
     counts = both.groupBy("category").agg(
